@@ -171,3 +171,246 @@ SELECT desertionNo, noticeSdt, noticeEdt,
        CASE WHEN s IS NULL THEN 'start_invalid' WHEN e IS NULL THEN 'end_invalid' ELSE 'negative_stay' END AS reason
 FROM t WHERE s IS NULL OR e IS NULL OR e < s
 """
+
+REGION_STATS_TEXT_SQL = f"""
+WITH r AS ({REGION_STATS_SQL})
+SELECT orgNm, total_cases,
+       CAST(adoption_rate AS DECIMAL(18, 2))::VARCHAR AS adoption_rate,
+       CAST(euthanasia_rate AS DECIMAL(18, 2))::VARCHAR AS euthanasia_rate,
+       CAST(return_owner_rate AS DECIMAL(18, 2))::VARCHAR AS return_owner_rate,
+       CASE WHEN euthanasia_to_natural_ratio IS NULL THEN NULL
+            WHEN euthanasia_to_natural_ratio = floor(euthanasia_to_natural_ratio)
+              THEN CAST(euthanasia_to_natural_ratio AS DECIMAL(18, 1))::VARCHAR
+            WHEN euthanasia_to_natural_ratio * 10 = floor(euthanasia_to_natural_ratio * 10)
+              THEN CAST(euthanasia_to_natural_ratio AS DECIMAL(18, 1))::VARCHAR
+            ELSE CAST(euthanasia_to_natural_ratio AS DECIMAL(18, 2))::VARCHAR END AS euthanasia_to_natural_ratio
+FROM r
+"""
+
+# Events once per update_id; copies are decided like the Spark job does.
+EVENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY received_at, desertionNo NULLS FIRST,
+         processState NULLS FIRST, changed_at NULLS FIRST, source NULLS FIRST, memo NULLS FIRST) AS rn
+  FROM notice_updates)
+WHERE rn = 1
+"""
+
+UPDATE_DELIVERY_LAG_SQL = f"""
+WITH e AS ({EVENTS_SQL})
+SELECT source, count(*)::BIGINT AS n_events,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(changed_at) > 86400000000)::BIGINT AS n_late,
+       max(epoch_us(received_at) - epoch_us(changed_at)) / 3600000000.0 AS max_lag_hours
+FROM e GROUP BY source
+"""
+
+MERGE_NOTICE_UPDATES_SQL = f"""
+WITH c AS ({CLEAN_NOTICES_SQL}),
+e AS (SELECT * FROM ({EVENTS_SQL}) WHERE processState IS NOT NULL),
+l AS (SELECT desertionNo, arg_max(processState, (changed_at, update_id)) AS st, max(changed_at) AS at,
+             count(*)::BIGINT AS n FROM e GROUP BY desertionNo)
+SELECT c.desertionNo, coalesce(l.st, c.processState) AS processState, l.at AS last_changed_at,
+       coalesce(l.n, 0)::BIGINT AS n_updates
+FROM c LEFT JOIN l ON c.desertionNo = l.desertionNo
+"""
+
+NOTICE_STATE_HISTORY_SQL = f"""
+WITH e AS (SELECT * FROM ({EVENTS_SQL}) WHERE processState IS NOT NULL),
+k AS (
+  SELECT * FROM (
+    SELECT desertionNo, changed_at, update_id, processState,
+           lag(processState) OVER (PARTITION BY desertionNo ORDER BY changed_at, update_id) AS prev
+    FROM e)
+  WHERE prev IS NULL OR prev <> processState)
+SELECT desertionNo,
+       CAST(row_number() OVER (PARTITION BY desertionNo ORDER BY changed_at, update_id) AS INTEGER) AS seq,
+       processState, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY desertionNo ORDER BY changed_at, update_id) AS valid_to,
+       lead(changed_at) OVER (PARTITION BY desertionNo ORDER BY changed_at, update_id) IS NULL AS is_current
+FROM k
+"""
+
+OPEN_NOTICES_AS_OF_SQL = f"""
+WITH c AS ({CLEAN_NOTICES_SQL}),
+e AS (SELECT * FROM ({EVENTS_SQL})
+      WHERE processState IS NOT NULL AND changed_at <= TIMESTAMP '2026-01-01 00:00:00'),
+l AS (SELECT desertionNo, arg_max(processState, (changed_at, update_id)) AS st FROM e GROUP BY desertionNo),
+s AS (SELECT c.*, coalesce(l.st, c.processState) AS state_as_of
+      FROM c LEFT JOIN l ON c.desertionNo = l.desertionNo)
+SELECT desertionNo, state_as_of, orgNm, careRegNo,
+       CAST(DATE '2026-01-01' - start_date AS INTEGER) AS days_open
+FROM s WHERE contains(state_as_of, '보호중')
+"""
+
+TIME_TO_OUTCOME_SQL = f"""
+WITH c AS ({CLEAN_NOTICES_SQL}),
+e AS (SELECT * FROM ({EVENTS_SQL}) WHERE contains(processState, '종료')),
+f AS (SELECT desertionNo, arg_min(processState, (changed_at, update_id)) AS st, min(changed_at) AS at
+      FROM e GROUP BY desertionNo)
+SELECT c.desertionNo, f.st AS outcome_state, f.at AS outcome_at,
+       CAST(CAST(f.at AS DATE) - c.start_date AS INTEGER) AS days_to_outcome
+FROM c JOIN f ON c.desertionNo = f.desertionNo
+"""
+
+FOUND_DATE_SQL = ("CASE WHEN regexp_full_match(happenDt, '[0-9]{8}') "
+                  "THEN TRY_STRPTIME(happenDt, '%Y%m%d')::DATE END")
+
+DAILY_INTAKE_CALENDAR_SQL = over_clean(f"""
+, f AS (SELECT {FOUND_DATE_SQL} AS day, count(*) AS n FROM c GROUP BY 1)
+SELECT d.day, coalesce(f.n, 0)::BIGINT AS n_found, d.is_holiday, d.holiday_name, d.is_vacation, d.weekday
+FROM calendar_days d LEFT JOIN f ON d.day = f.day
+""")
+
+HOLIDAY_SURGE_SUMMARY_SQL = f"""
+WITH d AS ({DAILY_INTAKE_CALENDAR_SQL}),
+s AS (SELECT CASE WHEN is_holiday THEN 'holiday' WHEN is_vacation THEN 'vacation' ELSE 'other' END AS day_type,
+             count(*)::BIGINT AS n_days, sum(n_found)::BIGINT AS n_found
+      FROM d GROUP BY 1)
+SELECT day_type, n_days, n_found, n_found / n_days AS mean_per_day,
+       (n_found / n_days) / nullif((SELECT n_found / n_days FROM s WHERE day_type = 'other'), 0) AS ratio_to_other
+FROM s
+"""
+
+PROVINCE_INCIDENCE_ADOPTION_SQL = over_clean("""
+, o AS (SELECT orgNm, count(*) AS n, count(*) FILTER (WHERE contains(processState, '입양')) AS a
+        FROM c GROUP BY orgNm),
+p AS (SELECT a.uprNm, sum(a.population)::BIGINT AS population, coalesce(sum(o.n), 0)::BIGINT AS n_cases,
+             coalesce(sum(o.a), 0) AS adopted
+      FROM authorities a LEFT JOIN o ON a.orgNm = o.orgNm
+      WHERE a.population IS NOT NULL GROUP BY a.uprNm)
+SELECT uprNm, population, n_cases, 10000.0 * n_cases / population AS cases_per_10k,
+       100.0 * adopted / nullif(n_cases, 0) AS adoption_rate
+FROM p
+""")
+
+INCIDENCE_ADOPTION_CORRELATION_SQL = f"""
+WITH p AS ({PROVINCE_INCIDENCE_ADOPTION_SQL})
+SELECT count(*)::BIGINT AS n_provinces,
+       CASE WHEN count(*) >= 2 AND stddev_samp(cases_per_10k) > 0 AND stddev_samp(adoption_rate) > 0
+            THEN corr(cases_per_10k, adoption_rate) END AS pearson_r
+FROM p WHERE adoption_rate IS NOT NULL
+"""
+
+AUTHORITY_RANK_IN_PROVINCE_SQL = over_clean("""
+, o AS (SELECT orgNm, count(*)::BIGINT AS n_cases FROM c GROUP BY orgNm),
+j AS (SELECT o.orgNm, a.uprNm, o.n_cases FROM o JOIN authorities a ON o.orgNm = a.orgNm)
+SELECT orgNm, uprNm, n_cases,
+       CAST(rank() OVER (PARTITION BY uprNm ORDER BY n_cases DESC) AS INTEGER) AS rank_in_province,
+       100.0 * n_cases / sum(n_cases) OVER (PARTITION BY uprNm) AS share_pct
+FROM j
+""")
+
+AUTHORITY_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT orgNm, count(*)::BIGINT AS n_rows FROM notice_raw WHERE orgNm IS NOT NULL GROUP BY orgNm),
+u AS (SELECT * FROM n WHERE orgNm NOT IN (SELECT orgNm FROM authorities))
+SELECT u.orgNm, u.n_rows, a.orgNm AS matched_orgNm
+FROM u LEFT JOIN authorities a
+  ON regexp_replace(regexp_replace(u.orgNm, '^[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g'),
+                    '[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+', ' ', 'g') = a.orgNm
+"""
+
+BREED_OUTCOMES_SQL = over_clean(f"""
+, b AS (SELECT *, trim(regexp_replace(kindNm, '^\\s*\\[[^\\]]*\\]', '')) AS breed FROM c)
+SELECT upKindNm, breed, count(*)::BIGINT AS total_cases, {rate('입양')} AS adoption_rate,
+       {rate('안락사')} AS euthanasia_rate, {mean1('stay_days')} AS avg_stay_days
+FROM b GROUP BY ALL
+""")
+
+WEIGHT_BAND_OUTCOMES_SQL = over_clean(f"""
+, b AS (SELECT *, CASE WHEN cleaned_weight IS NULL THEN 'unknown' WHEN cleaned_weight < 5 THEN '0-5kg'
+                       WHEN cleaned_weight < 10 THEN '5-10kg' WHEN cleaned_weight < 20 THEN '10-20kg'
+                       ELSE '20kg+' END AS weight_band FROM c)
+SELECT upKindNm, weight_band, count(*)::BIGINT AS total_cases, {rate('입양')} AS adoption_rate,
+       {rate('안락사')} AS euthanasia_rate
+FROM b GROUP BY ALL
+""")
+
+SEX_NEUTER_OUTCOMES_SQL = over_clean(f"""
+SELECT sexCd, neuterYn, count(*)::BIGINT AS total_cases, {rate('입양')} AS adoption_rate,
+       {rate('안락사')} AS euthanasia_rate, {rate('반환')} AS return_owner_rate,
+       {mean1('stay_days')} AS avg_stay_days
+FROM c GROUP BY ALL
+""")
+
+AGE_OUTCOME_CURVE_SQL = over_clean(f"""
+SELECT calculated_age, count(*)::BIGINT AS total_cases, {rate('입양')} AS adoption_rate,
+       {rate('안락사')} AS euthanasia_rate
+FROM c GROUP BY ALL
+""")
+
+TOP_HAPPEN_PLACES_SQL = over_clean("""
+SELECT * FROM (
+  SELECT happenPlace, count(*)::BIGINT AS n_found,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, happenPlace) AS INTEGER) AS rank
+  FROM c WHERE happenPlace IS NOT NULL GROUP BY happenPlace)
+WHERE rank <= 20
+""")
+
+SHELTER_VOLUMES_SQL = over_clean(f"""
+, s AS (SELECT careRegNo, count(*)::BIGINT AS total_cases,
+               count(*) FILTER (WHERE contains(processState, '보호중'))::BIGINT AS in_care,
+               {rate('입양')} AS adoption_rate, {mean1('stay_days')} AS avg_stay_days
+        FROM c WHERE careRegNo IS NOT NULL GROUP BY careRegNo),
+n AS (SELECT careRegNo, careNm FROM (
+        SELECT careRegNo, careNm, row_number() OVER (PARTITION BY careRegNo ORDER BY count(*) DESC, careNm) AS rk
+        FROM c WHERE careRegNo IS NOT NULL AND careNm IS NOT NULL GROUP BY careRegNo, careNm)
+      WHERE rk = 1)
+SELECT s.careRegNo, n.careNm, total_cases, in_care, adoption_rate, avg_stay_days
+FROM s LEFT JOIN n ON s.careRegNo = n.careRegNo
+""")
+
+SHELTER_DAILY_LOAD_SQL = over_clean("""
+, d AS (SELECT careRegNo, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
+        FROM c WHERE careRegNo IS NOT NULL)
+SELECT careRegNo, day, count(*)::BIGINT AS n_open FROM d GROUP BY ALL
+""")
+
+MONTHLY_SPECIES_TREND_SQL = over_clean(f"""
+SELECT strftime({FOUND_DATE_SQL}, '%Y-%m') AS year_month, upKindNm, count(*)::BIGINT AS n_found
+FROM c WHERE {FOUND_DATE_SQL} IS NOT NULL GROUP BY ALL
+""")
+
+AUTHORITY_YEARLY_CHANGE_SQL = over_clean("""
+, y AS (SELECT orgNm, happenYear, count(*)::BIGINT AS n_cases FROM c WHERE happenYear IS NOT NULL GROUP BY ALL),
+j AS (SELECT y.*, p.n_cases AS prev_cases FROM y LEFT JOIN y p
+      ON y.orgNm IS NOT DISTINCT FROM p.orgNm AND y.happenYear = p.happenYear + 1)
+SELECT orgNm, happenYear, n_cases, prev_cases,
+       sign(n_cases - prev_cases) * ((20000 * abs(n_cases - prev_cases) + prev_cases) // (2 * prev_cases)) / 100.0
+         AS change_pct
+FROM j
+""")
+
+STAY_DAYS_PERCENTILES_SQL = over_clean("""
+, r AS (SELECT upKindNm, stay_days, row_number() OVER (PARTITION BY upKindNm ORDER BY stay_days) AS pos,
+               count(*) OVER (PARTITION BY upKindNm) AS n FROM c)
+SELECT upKindNm, max(n)::BIGINT AS n,
+       CAST(max(stay_days) FILTER (WHERE pos = ceil(0.5 * n)) AS INTEGER) AS p50,
+       CAST(max(stay_days) FILTER (WHERE pos = ceil(0.9 * n)) AS INTEGER) AS p90,
+       CAST(max(stay_days) AS INTEGER) AS max_days
+FROM r GROUP BY upKindNm
+""")
+
+KEYWORD_HIT_COUNTS_SQL = over_clean("""
+, k(keyword, trait_class) AS (VALUES
+  ('사나움', 'Behavioral_Issue'), ('입질', 'Behavioral_Issue'), ('경계', 'Behavioral_Issue'),
+  ('짖음', 'Behavioral_Issue'), ('피부병', 'Medical_Issue'), ('골절', 'Medical_Issue'),
+  ('외상', 'Medical_Issue'), ('질병', 'Medical_Issue'), ('온순', 'Socialized'), ('애교', 'Socialized'),
+  ('친화', 'Socialized'), ('사람좋아', 'Socialized'))
+SELECT k.keyword, k.trait_class, (SELECT count(*) FROM c WHERE contains(c.specialMark, k.keyword))::BIGINT AS n_rows
+FROM k
+""")
+
+CONFLICTING_STATE_NOTICES_SQL = """
+WITH r AS (
+  SELECT desertionNo, processState,
+         row_number() OVER (PARTITION BY desertionNo
+                            ORDER BY load_id, fetch_year, page_no, item_no, processState NULLS FIRST) AS first_pos,
+         row_number() OVER (PARTITION BY desertionNo
+                            ORDER BY load_id DESC, fetch_year DESC, page_no DESC, item_no DESC,
+                                     processState DESC NULLS LAST) AS last_pos
+  FROM notice_raw WHERE desertionNo IS NOT NULL)
+SELECT desertionNo, count(*)::BIGINT AS n_rows, count(DISTINCT processState)::BIGINT AS n_states,
+       max(processState) FILTER (WHERE first_pos = 1) AS first_state,
+       max(processState) FILTER (WHERE last_pos = 1) AS last_state
+FROM r GROUP BY desertionNo HAVING count(DISTINCT processState) >= 2
+"""
