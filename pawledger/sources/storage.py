@@ -33,6 +33,12 @@ def _jvm_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file-system scheme, as Spark reports file paths."""
+    p, fs = _jvm_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _jvm_path(spark, path)
     return bool(fs.exists(p))
