@@ -89,6 +89,15 @@ def filter_to_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> D
     return df.join(F.broadcast(keys), on=on, how="left_semi")
 
 
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Concatenates batches by column name; a column missing from a batch
+    is NULL in its rows."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def profile_shape(df: DataFrame) -> DataFrame:
     """One row: the table's row count and its number of columns."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(df.columns)))

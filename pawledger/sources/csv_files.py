@@ -113,6 +113,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Exploratory read with type inference. Inference turns ids such as
+    ``000123`` into numbers (123); use the text readers for real work."""
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+
+
 def read_written_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads CSV written by :func:`write_csv` with every column as text;
     the header must name ``columns`` (a mismatch fails instead of shifting
