@@ -1,41 +1,73 @@
 """Keeping one row per key.
 
-``first_per_key`` and ``last_per_key`` are aggregates (``min`` / ``max`` of
-the whole row as a struct), not ranking windows: Spark combines rows per
-key inside each map task before the shuffle, so a key that holds a large
-share of the rows (the NULL id, a busy authority) is reduced where it lies
-instead of being sorted in one task.
+Batch jobs rank rows per key with window functions filtered to the first
+rank. Spark plans such a filter as a group limit that also runs in every
+map task before the shuffle (``WindowGroupLimit``), so a key holding a
+large share of the rows (the NULL id, a busy authority) sends at most one
+row per map task, not all its rows, to the task that ranks it.
+
+Rows tied in the ordering (re-landed copies) are decided by their values in
+column order, NULL lowest, so the survivor never depends on partitioning or
+arrival. The tie-break runs over the tied rows only.
+
+Streaming jobs cannot rank; they use the aggregate forms (``min``/``max``
+of the row as a struct led by the ordering), which keep one row per key in
+the state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW = "_row"
 
 
-def _pick(df: DataFrame, key: str | Sequence[str], order: Sequence[str], fn) -> DataFrame:
-    keys = [key] if isinstance(key, str) else list(key)
-    cols = df.columns
-    # The row travels as one struct led by the ordering columns, so that rows
-    # tied in ``order`` are decided by their own values (NULL lowest) and
-    # the survivor never depends on partitioning or arrival.
-    rest = [c for c in cols if c not in order]
-    picked = df.groupBy(*keys).agg(fn(F.struct(*order, *rest)).alias(_ROW))
-    return picked.select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols])
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _pick(df: DataFrame, key: str | Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
+    keys = _keys(key)
+    rest = [c for c in df.columns if c not in order]
+
+    def by(c: str) -> Column:
+        return F.col(c).desc_nulls_last() if largest else F.col(c).asc_nulls_first()
+
+    first_rank = Window.partitionBy(*keys).orderBy(*[by(c) for c in order])
+    tied = df.withColumn("_rank", F.rank().over(first_rank)).where(F.col("_rank") == 1).drop("_rank")
+    by_value = Window.partitionBy(*keys).orderBy(*[by(c) for c in [*order, *rest]])
+    return tied.withColumn("_rn", F.row_number().over(by_value)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct key (NULL is one group): the row that is smallest
     in ``order``, ties going to the smallest row in column order. Values and
     columns are unchanged."""
-    return _pick(df, key, order, F.min)
+    return _pick(df, key, order, largest=False)
 
 
 def last_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct key (NULL is one group): the row that is largest
     in ``order``, ties going to the largest row in column order."""
-    return _pick(df, key, order, F.max)
+    return _pick(df, key, order, largest=True)
+
+
+def _pick_agg(df: DataFrame, key: str | Sequence[str], order: Sequence[str], fn) -> DataFrame:
+    keys = _keys(key)
+    cols = df.columns
+    rest = [c for c in cols if c not in order]
+    picked = df.groupBy(*keys).agg(fn(F.struct(*order, *rest)).alias(_ROW))
+    return picked.select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols])
+
+
+def first_per_key_agg(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`first_per_key` as an aggregation, for streaming state."""
+    return _pick_agg(df, key, order, F.min)
+
+
+def last_per_key_agg(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`last_per_key` as an aggregation, for streaming state."""
+    return _pick_agg(df, key, order, F.max)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.text import contains_any
 from pawledger.operators.classify import age_band, mixed_flag, trait_class
 from pawledger.plans.notices import cleaned
+from pawledger.sources.storage import materialize
 from pawledger.vocabulary import ADOPTION, CLOSED, EUTHANASIA, NATURAL_DEATH, RETURNED
 
 SEED = 42
@@ -77,6 +78,16 @@ def _log_loss(p: Column, y: Column) -> Column:
     return -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
 
 
+def _featurized(train: DataFrame, test: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Fits the feature stages on the training rows (no label is used) and
+    writes both sides' feature vectors once, so that candidate models are
+    fitted without recomputing the cleaned notices."""
+    stages = Pipeline(stages=_feature_stages()).fit(train)
+    keep = ["desertionNo", "label", "features"]
+    return (materialize(stages.transform(train).select(*keep), f"{name}-train"),
+            materialize(stages.transform(test).select(*keep), f"{name}-test"))
+
+
 def adoption_model_of(clean: DataFrame, reg_params=(0.01, 0.1, 1.0)) -> DataFrame:
     """Probability of adoption for held-out closed notices.
 
@@ -86,14 +97,14 @@ def adoption_model_of(clean: DataFrame, reg_params=(0.01, 0.1, 1.0)) -> DataFram
     """
     data = (notice_features(clean).where(contains_any("processState", [CLOSED]))
             .withColumn("label", contains_any("processState", [ADOPTION]).cast("double")))
-    train, test = data.where(~held_out(data) | F.col("desertionNo").isNull()), data.where(held_out(data))
+    train, test = _featurized(data.where(~held_out(data) | F.col("desertionNo").isNull()),
+                              data.where(held_out(data)), "adoption")
     fit_rows, check_rows = train.randomSplit([0.8, 0.2], seed=SEED)
     share = fit_rows.agg(F.avg("label")).first()[0]
     best_loss = check_rows.agg(F.avg(_log_loss(F.lit(share), F.col("label")))).first()[0]
     best = None
     for reg in reg_params:
-        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
-        model = Pipeline(stages=[*_feature_stages(), lr]).fit(fit_rows)
+        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50).fit(fit_rows)
         loss = (model.transform(check_rows)
                 .agg(F.avg(_log_loss(vector_to_array("probability")[1], F.col("label")))).first()[0])
         if loss is not None and best_loss is not None and loss < best_loss:
@@ -101,8 +112,7 @@ def adoption_model_of(clean: DataFrame, reg_params=(0.01, 0.1, 1.0)) -> DataFram
     if best is None:
         full_share = train.agg(F.avg("label")).first()[0]
         return test.select("desertionNo", F.lit(full_share).cast("double").alias("p_adoption"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=best, maxIter=50)
-    model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=best, maxIter=50).fit(train)
     return model.transform(test).select("desertionNo", vector_to_array("probability")[1].alias("p_adoption"))
 
 
@@ -115,17 +125,16 @@ def stay_model_of(clean: DataFrame) -> DataFrame:
     on the other notices. If the model does worse than the training mean on
     a validation share of the training rows, the mean is used instead."""
     data = notice_features(clean).withColumn("label", F.col("stay_days").cast("double"))
-    train, test = data.where(~held_out(data) | F.col("desertionNo").isNull()), data.where(held_out(data))
+    train, test = _featurized(data.where(~held_out(data) | F.col("desertionNo").isNull()),
+                              data.where(held_out(data)), "stay")
     fit_rows, check_rows = train.randomSplit([0.8, 0.2], seed=SEED)
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0)
-    model = Pipeline(stages=[*_feature_stages(), lr]).fit(fit_rows)
     mean = fit_rows.agg(F.avg("label")).first()[0]
-    check = model.transform(check_rows).agg(
+    check = lr.fit(fit_rows).transform(check_rows).agg(
         F.avg((F.col("prediction") - F.col("label")) ** 2).alias("model"),
         F.avg((F.lit(mean) - F.col("label")) ** 2).alias("baseline")).first()
     if check["model"] is not None and check["baseline"] is not None and check["model"] <= check["baseline"]:
-        model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
-        predicted = model.transform(test).select("desertionNo", F.col("prediction"))
+        predicted = lr.fit(train).transform(test).select("desertionNo", "prediction")
     else:
         full_mean = train.agg(F.avg("label")).first()[0]
         predicted = test.select("desertionNo", F.lit(full_mean).alias("prediction"))

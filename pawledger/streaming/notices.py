@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pawledger.operators.cleaning import clean_records
-from pawledger.operators.dedup import first_per_key
+from pawledger.operators.dedup import first_per_key, first_per_key_agg
 from pawledger.sources.storage import work_dir, write_version
 from pawledger.streaming.sinks import (
     BATCH, batch_log_writer, read_log, run_to_end, table_stream,
@@ -36,7 +36,7 @@ def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | No
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """Streaming state per notice id: its earliest row in arrival order so
     far. In update mode each batch emits the ids whose earliest row it saw."""
-    return first_per_key(raw, "desertionNo", ARRIVAL_ORDER)
+    return first_per_key_agg(raw, "desertionNo", ARRIVAL_ORDER)
 
 
 def run_first_arrivals(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
