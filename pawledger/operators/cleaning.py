@@ -22,23 +22,27 @@ DERIVED_COLUMNS = (
 )
 
 
+def _source(df: DataFrame, name: str) -> Column:
+    """A source field, NULL text when the input lacks it; a missing
+    ``happenYear`` column is derived from the first four characters of
+    ``happenDt``."""
+    if name in df.columns:
+        return F.col(name)
+    if name == "happenYear":
+        return F.substring(F.col("happenDt"), 1, 4)
+    return F.lit(None).cast("string")
+
+
 def ensure_source_fields(df: DataFrame) -> DataFrame:
-    """Adds any missing source field as NULL text. A missing ``happenYear``
-    column is derived from the first four characters of ``happenDt``."""
-    present = set(df.columns)
-    extra = {}
-    for name in SOURCE_FIELDS:
-        if name in present:
-            continue
-        if name == "happenYear":
-            extra[name] = F.substring(F.col("happenDt"), 1, 4)
-        else:
-            extra[name] = F.lit(None).cast("string")
-    return df.withColumns(extra) if extra else df
-
-
-def dedup_notices(raw: DataFrame, key: str = "desertionNo", order=ARRIVAL_ORDER) -> DataFrame:
-    """The first-arriving row of every notice id (NULL ids are one group)."""
+    """Adds any missing source field (see :func:`_source`)."""
+    missing = {name: _source(df, name) for name in SOURCE_FIELDS if name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def dedup_notices(raw: DataFrame, key: str = "desertionNo", order=(*ARRIVAL_ORDER, "fetched_at")) -> DataFrame:
+    """The first-arriving row of every notice id (NULL ids are one group).
+    Rows tied in arrival position are re-landed copies; the earliest fetch
+    is kept."""
     return first_per_key(raw, key, order)
 
 
@@ -52,25 +56,28 @@ def age_at_event(event_year: Column, birth_year: Column) -> Column:
     return F.coalesce(F.try_subtract(event_year, birth_year), F.lit(0))
 
 
-def derive_columns(df: DataFrame) -> DataFrame:
-    """Types ``happenYear`` and adds month, birth year, age, weight, notice
-    dates and notice length. Expects defaults to be filled already."""
-    df = df.withColumns({
-        "desertionNo": F.col("desertionNo").cast("string"),
-        "careRegNo": F.col("careRegNo").cast("string"),
-        "happenYear": integer_part("happenYear"),
-    })
-    df = df.withColumns({
-        "happenMonth": month_of("happenDt"),
-        "birthYear": first_integer("age"),
-        "cleaned_weight": first_decimal("weight"),
-        "start_date": compact_date("noticeSdt"),
-        "end_date": compact_date("noticeEdt"),
-    })
-    return df.withColumns({
-        "calculated_age": age_at_event(F.col("happenYear"), F.col("birthYear")),
-        "stay_days": F.datediff("end_date", "start_date"),
-    })
+def cleaned_columns(df: DataFrame, defaults: Mapping[str, str] = NULL_DEFAULTS) -> dict[str, Column]:
+    """The cleaned layout as expressions over the raw text columns: the 25
+    source fields (NULL defaults filled, ``happenYear`` typed) followed by
+    month, birth year, age, weight, notice dates and notice length."""
+    src = {name: _source(df, name) for name in SOURCE_FIELDS}
+    for name, value in defaults.items():
+        src[name] = F.coalesce(src[name], F.lit(value))
+    src["desertionNo"] = src["desertionNo"].cast("string")
+    src["careRegNo"] = src["careRegNo"].cast("string")
+    src["happenYear"] = integer_part(src["happenYear"])
+    birth = first_integer(src["age"])
+    start, end = compact_date(src["noticeSdt"]), compact_date(src["noticeEdt"])
+    derived = {
+        "happenMonth": month_of(src["happenDt"]),
+        "birthYear": birth,
+        "calculated_age": age_at_event(src["happenYear"], birth),
+        "cleaned_weight": first_decimal(src["weight"]),
+        "start_date": start,
+        "end_date": end,
+        "stay_days": F.datediff(end, start),
+    }
+    return {**src, **derived}
 
 
 def valid_duration(stay_days: Column | str = "stay_days") -> Column:
@@ -80,10 +87,10 @@ def valid_duration(stay_days: Column | str = "stay_days") -> Column:
 
 
 def clean_columns(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
-    """Cleans every row (no deduplication, no filter) and returns the cleaned
-    layout: ``leading`` columns, the 25 source fields, then the derived ones."""
-    df = derive_columns(fill_defaults(ensure_source_fields(df)))
-    return df.select(*leading, *SOURCE_FIELDS, *DERIVED_COLUMNS)
+    """Cleans every row (no deduplication, no filter), in one projection:
+    ``leading`` columns, the 25 source fields, then the derived ones."""
+    exprs = cleaned_columns(df)
+    return df.select(*leading, *[e.alias(n) for n, e in exprs.items()])
 
 
 def clean_records(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:

@@ -1,14 +1,16 @@
 """Keeping one row per key.
 
-Batch jobs rank rows per key with window functions filtered to the first
-rank. Spark plans such a filter as a group limit that also runs in every
-map task before the shuffle (``WindowGroupLimit``), so a key holding a
-large share of the rows (the NULL id, a busy authority) sends at most one
-row per map task, not all its rows, to the task that ranks it.
-
-Rows tied in the ordering (re-landed copies) are decided by their values in
-column order, NULL lowest, so the survivor never depends on partitioning or
-arrival. The tie-break runs over the tied rows only.
+Batch jobs rank rows per key with ``row_number()`` filtered to the first
+row. Spark plans that filter as a group limit that also runs in every map
+task before the shuffle (``WindowGroupLimit``), so a key holding a large
+share of the rows (the NULL id, a busy authority) sends at most one row per
+map task, not all its rows, to the task that ranks it. The window needs
+only the key and the ordering columns, so a query that uses a few columns
+of the surviving rows reads only those columns from storage.
+
+Callers order by enough columns that rows still tied are interchangeable
+(for raw notices: arrival position, then fetch time; tied rows are
+re-landed copies).
 
 Streaming jobs cannot rank; they use the aggregate forms (``min``/``max``
 of the row as a struct led by the ordering), which keep one row per key in
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW = "_row"
@@ -30,28 +32,21 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def _pick(df: DataFrame, key: str | Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
-    keys = _keys(key)
-    rest = [c for c in df.columns if c not in order]
-
-    def by(c: str) -> Column:
-        return F.col(c).desc_nulls_last() if largest else F.col(c).asc_nulls_first()
-
-    first_rank = Window.partitionBy(*keys).orderBy(*[by(c) for c in order])
-    tied = df.withColumn("_rank", F.rank().over(first_rank)).where(F.col("_rank") == 1).drop("_rank")
-    by_value = Window.partitionBy(*keys).orderBy(*[by(c) for c in [*order, *rest]])
-    return tied.withColumn("_rn", F.row_number().over(by_value)).where(F.col("_rn") == 1).drop("_rn")
+    by = [F.col(c).desc_nulls_last() if largest else F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(*_keys(key)).orderBy(*by)
+    cols = df.columns
+    return df.select(*cols, F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1).select(*cols)
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct key (NULL is one group): the row that is smallest
-    in ``order``, ties going to the smallest row in column order. Values and
-    columns are unchanged."""
+    in ``order`` (NULL lowest). Values and columns are unchanged."""
     return _pick(df, key, order, largest=False)
 
 
 def last_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct key (NULL is one group): the row that is largest
-    in ``order``, ties going to the largest row in column order."""
+    in ``order`` (NULL lowest)."""
     return _pick(df, key, order, largest=True)
 
 

@@ -26,18 +26,20 @@ def outcome_summary(
     int_means: Mapping[str, str] = {},
     float_means: Mapping[str, str] = {},
     extra: Mapping[str, Column] = {},
+    post: Mapping[str, Column] = {},
     state: str = "processState",
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows per group with outcome rates and means, in one aggregation.
+    """Rows per group with outcome rates and means: one aggregation and one
+    projection.
 
     ``rates`` maps an output name to a word: 100 x (rows whose ``state``
     contains the word) / (all rows), half up to 2 places. ``int_means`` maps
     an output name to an integer column: its mean, half up to 1 place.
     ``float_means`` maps a name to a fractional column: ``round(avg, 2)``.
-    ``extra`` adds further aggregate columns as given. Output columns follow
-    the order of the arguments: keys, count, then each mapping in turn,
-    unless ``order`` names them.
+    ``extra`` adds aggregate columns as given; ``post`` adds expressions
+    over the aggregated columns. Output columns are keys, count, rates,
+    means, extra and post in that order, unless ``order`` names them.
     """
     st = F.col(state)
     aggs = [F.count(F.lit(1)).alias(count_name)]
@@ -53,16 +55,22 @@ def outcome_summary(
     grouped = df.groupBy(*keys).agg(*aggs)
 
     n = F.col(count_name)
-    out = {}
+    out: dict[str, Column] = {}
+    for k in keys:
+        if isinstance(k, str):
+            out[k] = F.col(k)
+    out[count_name] = n
     for name in rates:
         out[name] = half_up_ratio(F.col(f"__n_{name}"), n, scale=2, factor=100)
     for name in int_means:
         out[name] = half_up_mean(F.col(f"__s_{name}"), F.col(f"__c_{name}"), scale=1)
-    key_names = [k if isinstance(k, str) else None for k in keys]
-    grouped = grouped.withColumns(out) if out else grouped
-    default_order = [*(k for k in key_names if k), count_name, *rates, *int_means, *float_means, *extra]
-    names = list(order) if order else default_order
-    return grouped.select(*names)
+    for name in float_means:
+        out[name] = F.col(name)
+    for name in extra:
+        out[name] = F.col(name)
+    out.update(post)
+    names = list(order) if order else list(out)
+    return grouped.select(*[out[name].alias(name) for name in names])
 
 
 def top_k_groups(df: DataFrame, key: str, k: int, count_name: str = "case_count",

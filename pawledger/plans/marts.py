@@ -22,18 +22,17 @@ TOP_REGIONS = 15
 
 def region_stats_of(clean: DataFrame) -> DataFrame:
     """Outcomes per authority, largest first."""
-    counts = outcome_summary(
+    return outcome_summary(
         clean, ["orgNm"],
         rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA, "return_owner_rate": RETURNED},
         extra={
             "__n_euth": F.count_if(contains_any("processState", [EUTHANASIA])),
             "__n_natural": F.count_if(contains_any("processState", [NATURAL_DEATH])),
         },
-    )
-    ratio = half_up_ratio(F.col("__n_euth"), F.col("__n_natural"), scale=2)
-    return (counts.withColumn("euthanasia_to_natural_ratio", ratio)
-            .drop("__n_euth", "__n_natural")
-            .orderBy(F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last()))
+        post={"euthanasia_to_natural_ratio": half_up_ratio(F.col("__n_euth"), F.col("__n_natural"), scale=2)},
+        order=["orgNm", "total_cases", "adoption_rate", "euthanasia_rate", "return_owner_rate",
+               "euthanasia_to_natural_ratio"],
+    ).orderBy(F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last())
 
 
 def top_authorities_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:

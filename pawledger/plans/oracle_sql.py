@@ -5,18 +5,12 @@ and serve as independent checks of the Spark jobs. Ties are rounded with an
 integer formula, because DuckDB and Spark round binary doubles differently.
 """
 
-_RAW_FIELDS = ("desertionNo", "filename", "happenDt", "happenPlace", "kindNm", "colorNm", "age", "weight",
-               "noticeNo", "noticeSdt", "noticeEdt", "popfile", "processState", "sexCd", "neuterYn",
-               "specialMark", "careNm", "careTel", "careAddr", "orgNm", "chargeNm", "officetel", "careRegNo",
-               "happenYear", "upKindNm", "fetched_at")
-
 # The deduplicated raw notices: first row per id in arrival order; rows tied
-# in arrival order are decided by their values in column order, NULL lowest.
-DEDUP_FIRST_NOTICES_SQL = f"""
+# in arrival order are re-landed copies, of which the earliest fetch is kept.
+DEDUP_FIRST_NOTICES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY desertionNo
-                               ORDER BY load_id, fetch_year, page_no, item_no,
-                               {", ".join(f"{c} ASC NULLS FIRST" for c in _RAW_FIELDS)}) AS rn
+                               ORDER BY load_id, fetch_year, page_no, item_no, fetched_at) AS rn
   FROM notice_raw)
 WHERE rn = 1
 """
@@ -187,11 +181,10 @@ SELECT orgNm, total_cases,
 FROM r
 """
 
-# Events once per update_id; copies are decided like the Spark job does.
+# Events once per update_id (repeats are identical copies).
 EVENTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY received_at, desertionNo NULLS FIRST,
-         processState NULLS FIRST, changed_at NULLS FIRST, source NULLS FIRST, memo NULLS FIRST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY received_at) AS rn
   FROM notice_updates)
 WHERE rn = 1
 """

@@ -36,7 +36,7 @@ def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | No
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """Streaming state per notice id: its earliest row in arrival order so
     far. In update mode each batch emits the ids whose earliest row it saw."""
-    return first_per_key_agg(raw, "desertionNo", ARRIVAL_ORDER)
+    return first_per_key_agg(raw, "desertionNo", (*ARRIVAL_ORDER, "fetched_at"))
 
 
 def run_first_arrivals(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def run_first_arrivals(spark: SparkSession, folder: str, root: str, max_files_pe
                batch_log_writer(log), output_mode="update")
     # A later batch can only lower an id's arrival position; the smallest
     # logged row per id is its current first arrival.
-    return first_per_key(read_log(spark, log, RAW_SCHEMA).drop(BATCH), "desertionNo", ARRIVAL_ORDER)
+    return first_per_key(read_log(spark, log, RAW_SCHEMA).drop(BATCH), "desertionNo", (*ARRIVAL_ORDER, "fetched_at"))
 
 
 def stream_dedup_notices(spark: SparkSession, source_dir: str) -> DataFrame:

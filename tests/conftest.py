@@ -20,6 +20,34 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+_TIE_FREE: dict[str, str] = {}
+
+
+def tie_free(name: str) -> str:
+    """The test-data folder ``name``, except that raw rows tied in arrival
+    position and fetch time keep one row per tie. The tables promise that
+    such rows are identical copies; the odd tables break the promise, and
+    then either row is a right answer, so comparisons with SQL use this copy.
+    """
+    if name in _TIE_FREE:
+        return _TIE_FREE[name]
+    import shutil
+
+    import numpy as np
+    import pyarrow.parquet as pq
+    source = f"{data_root()}/{name}"
+    target = tempfile.mkdtemp(prefix=f"pawledger-{name}-")
+    for f in os.listdir(source):
+        if f != "notice_raw.parquet":
+            shutil.copyfile(os.path.join(source, f), os.path.join(target, f))
+    raw = pq.read_table(os.path.join(source, "notice_raw.parquet"))
+    keys = raw.select(["desertionNo", "load_id", "fetch_year", "page_no", "item_no", "fetched_at"]).to_pandas()
+    keep = ~keys.fillna({"desertionNo": "\u0000"}).duplicated(keep="first")
+    pq.write_table(raw.take(np.flatnonzero(keep.to_numpy())), os.path.join(target, "notice_raw.parquet"))
+    _TIE_FREE[name] = target
+    return target
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="pawledger-test-")

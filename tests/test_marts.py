@@ -26,7 +26,25 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,statement,tol", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, job, statement, tol, folder):
-    from tests.conftest import data_root
-    source = f"{data_root()}/{folder}"
+    from tests.conftest import data_root, tie_free
+    source = tie_free(folder) if folder == "odd" else f"{data_root()}/{folder}"
     expected = duck_for(source).execute(statement).df()
     assert_same_rows(job(spark, source), expected, tol)
+
+
+def test_dedup_keeps_a_row_of_each_tie(spark):
+    """On raw rows tied in arrival position and fetch time that differ in
+    other values, the survivor is one of the tied rows."""
+    from tests.conftest import data_root, rows_of
+    import pandas as pd
+    source = f"{data_root()}/odd"
+    got = notices.dedup_first_notices(spark, source).toPandas()
+    raw = pd.read_parquet(f"{source}/notice_raw.parquet")
+    order = ["load_id", "fetch_year", "page_no", "item_no", "fetched_at"]
+    raw = raw.sort_values(order)
+    first = raw.drop_duplicates("desertionNo", keep="first")[["desertionNo", *order]]
+    assert len(got) == raw["desertionNo"].nunique(dropna=False)
+    assert rows_of(got[["desertionNo", *order]], ["desertionNo", *order]) == rows_of(first, ["desertionNo", *order])
+    members = set(map(tuple, raw.astype(object).where(raw.notna(), None).itertuples(index=False)))
+    assert all(tuple(r) in members for r in got[raw.columns].astype(object).where(got[raw.columns].notna(), None)
+               .itertuples(index=False))
