@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.operators.cleaning import clean_notices
 from pawledger.plans.marts import MARTS
 from pawledger.sources.catalog import publish_table
-from pawledger.sources.storage import input_fingerprint, work_dir, write_version
+from pawledger.sources.storage import input_fingerprint, work_dir, write_counted
 from pawledger.sources.tables import read_table
 
 CLEAN_TABLE = "notices_clean"
@@ -47,19 +47,31 @@ def refresh(
 ) -> dict[str, str]:
     """Writes the cleaned table and each mart, publishes the marts as
     ``hive_<mart>`` SQL tables and returns table name -> written folder."""
+    return {name: path for name, (path, _) in refresh_counted(spark, raw, out_root, marts, publish).items()}
+
+
+def refresh_counted(
+    spark: SparkSession,
+    raw: DataFrame,
+    out_root: str,
+    marts: Mapping[str, Callable[[DataFrame], DataFrame]] = MARTS,
+    publish: bool = True,
+) -> dict[str, tuple[str, int]]:
+    """:func:`refresh`, returning table name -> (folder, row count); the
+    counts are observed while each table is written."""
     version = input_fingerprint(spark, raw, "refresh")
 
     def folder(name: str) -> str:
         return f"{out_root.rstrip('/')}/{name}/v={version}"
 
-    written = {CLEAN_TABLE: _step(CLEAN_TABLE, lambda: write_version(clean_notices(raw), folder(CLEAN_TABLE)))}
+    written = {CLEAN_TABLE: _step(CLEAN_TABLE, lambda: write_counted(clean_notices(raw), folder(CLEAN_TABLE)))}
     # Marts read the committed cleaned table, not its lineage.
-    clean = spark.read.parquet(written[CLEAN_TABLE])
+    clean = spark.read.parquet(written[CLEAN_TABLE][0])
     for name, build in marts.items():
-        written[name] = _step(name, lambda: write_version(build(clean), folder(name)))
+        written[name] = _step(name, lambda: write_counted(build(clean), folder(name)))
     if publish:
         for name in marts:
-            _step(f"publish {name}", lambda: publish_table(spark, PUBLISHED_PREFIX + name, written[name]) or "")
+            _step(f"publish {name}", lambda: publish_table(spark, PUBLISHED_PREFIX + name, written[name][0]) or "")
     return written
 
 
@@ -82,8 +94,9 @@ def published_shapes(spark: SparkSession, names) -> DataFrame:
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the whole refresh over ``notice_raw`` and reports the row count
     of each written table."""
-    written = refresh(spark, read_table(spark, source_dir, "notice_raw"), work_dir(spark, "warehouse"))
-    return written_counts(spark, written)
+    written = refresh_counted(spark, read_table(spark, source_dir, "notice_raw"), work_dir(spark, "warehouse"))
+    return spark.createDataFrame([(name, rows) for name, (_, rows) in written.items()],
+                                 "table_name string, row_count bigint")
 
 
 def resume_refresh_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:

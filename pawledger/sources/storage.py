@@ -17,14 +17,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+NAMESPACE_CONF = "spark.pawledger.namespace"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's shared checkpoint folder."""
+    """A folder under the session's shared checkpoint folder, optionally in
+    the namespace named by ``spark.pawledger.namespace`` (separate
+    environments or runs sharing one checkpoint folder)."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set: it must name a folder shared by the cluster")
-    return "/".join([base.rstrip("/"), "pawledger", *parts])
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    return "/".join([base.rstrip("/"), "pawledger", *([namespace] if namespace else []), *parts])
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -82,6 +88,20 @@ def write_version(df: DataFrame, path: str, *, reuse: bool = True) -> str:
     return path
 
 
+def write_counted(df: DataFrame, path: str) -> tuple[str, int]:
+    """Like :func:`write_version`, also returning the table's row count:
+    observed during the write itself, or read from the Parquet footers of
+    a version committed earlier."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    spark = df.sparkSession
+    if is_committed(spark, path):
+        return path, spark.read.parquet(path).count()
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return path, int(seen.get["rows"])
+
+
 def replace_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
     """Writes a new version of table ``name`` under ``root`` and returns its
     folder. ``version`` defaults to a fresh id; pass an input fingerprint to
