@@ -89,17 +89,10 @@ def write_version(df: DataFrame, path: str, *, reuse: bool = True) -> str:
 
 
 def write_counted(df: DataFrame, path: str) -> tuple[str, int]:
-    """Like :func:`write_version`, also returning the table's row count:
-    observed during the write itself, or read from the Parquet footers of
-    a version committed earlier."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-    spark = df.sparkSession
-    if is_committed(spark, path):
-        return path, spark.read.parquet(path).count()
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return path, int(seen.get["rows"])
+    """Like :func:`write_version`, also returning the table's row count,
+    read from the written Parquet files (their footers hold the counts)."""
+    write_version(df, path)
+    return path, df.sparkSession.read.parquet(path).count()
 
 
 def replace_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
