@@ -63,15 +63,34 @@ def unknown_notice_events(clean: DataFrame, updates: DataFrame) -> DataFrame:
 def state_history(updates: DataFrame) -> DataFrame:
     """Validity intervals of each notice's state: events in event order,
     repeats of the state just before dropped; ``valid_to`` is the next kept
-    change, NULL (and ``is_current``) on the last."""
-    events = state_events(updates).select("desertionNo", *EVENT_ORDER, "processState")
-    by_time = Window.partitionBy("desertionNo").orderBy(*EVENT_ORDER)
-    kept = (events.withColumn("_prev", F.lag("processState").over(by_time))
+    change, NULL (and ``is_current``) on the last.
+
+    Events are ordered within (notice, day) partitions; the links across
+    days (the state that ends the previous day, kept changes before a day,
+    the first kept change after it) come from one summary row per notice
+    and day, so no window holds a notice's whole history, however busy.
+    """
+    day_key = ["desertionNo", "_day"]
+    events = (state_events(updates).select("desertionNo", *EVENT_ORDER, "processState")
+              .withColumn("_day", F.to_date("changed_at")))
+    in_day = Window.partitionBy(*day_key).orderBy(*EVENT_ORDER)
+    by_day = Window.partitionBy("desertionNo").orderBy("_day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+
+    day_ends = (events.groupBy(*day_key).agg(F.max(_ordered("processState")).alias("_last"))
+                .select(*day_key, F.lag("_last.processState").over(by_day).alias("_prev_day_state")))
+    prev = F.coalesce(F.lag("processState").over(in_day), F.col("_prev_day_state"))
+    kept = (events.join(day_ends, day_key).withColumn("_prev", prev)
             .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("processState"))))
-    nxt = F.lead("changed_at").over(by_time)
-    return kept.select(
-        "desertionNo", F.row_number().over(by_time).cast("int").alias("seq"), "processState",
-        F.col("changed_at").alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+
+    kept_days = (kept.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_k"), F.min("changed_at").alias("_first"))
+                 .select(*day_key,
+                         F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_before"),
+                         F.lead("_first").over(by_day).alias("_next_day_first")))
+    valid_to = F.coalesce(F.lead("changed_at").over(in_day), F.col("_next_day_first"))
+    return kept.join(kept_days, day_key).select(
+        "desertionNo", (F.col("_before") + F.row_number().over(in_day)).cast("int").alias("seq"), "processState",
+        F.col("changed_at").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 def states_as_of(clean: DataFrame, updates: DataFrame, as_of: str) -> DataFrame:

@@ -48,3 +48,30 @@ def test_matches_sql(spark, name, job, statement, tol, folder):
     source = tie_free(folder) if folder == "odd" else f"{data_root()}/{folder}"
     expected = duck_for(source).execute(statement).df()
     assert_same_rows(job(spark, source), expected, tol)
+
+
+def test_state_history_links_changes_across_days(spark):
+    import datetime as dt
+
+    from pawledger.operators.updates import state_history
+    t = dt.datetime(2024, 5, 1, 9)
+    # Made-up events for the test: (update_id, notice, state, changed_at); id 3 is delivered twice.
+    events = [
+        (1, "n1", "보호중", t), (2, "n1", "보호중", t + dt.timedelta(hours=2)),
+        (3, "n1", "종료(입양)", t + dt.timedelta(days=1)), (3, "n1", "종료(입양)", t + dt.timedelta(days=1)),
+        (4, "n1", "종료(입양)", t + dt.timedelta(days=2)), (6, "n1", "보호중", t + dt.timedelta(days=4)),
+        (5, "n1", "종료(반환)", t + dt.timedelta(days=4)), (7, "n2", None, t), (8, "n2", "보호중", t),
+    ]
+    rows = [(i, n, s, c, c, "api", None) for i, n, s, c in events]
+    df = spark.createDataFrame(rows, "update_id long, desertionNo string, processState string, "
+                                     "changed_at timestamp_ntz, received_at timestamp_ntz, source string, memo string")
+    got = sorted((r.desertionNo, r.seq, r.processState, r.valid_from, r.valid_to, r.is_current)
+                 for r in state_history(df).collect())
+    d = dt.timedelta
+    assert got == [
+        ("n1", 1, "보호중", t, t + d(days=1), False),
+        ("n1", 2, "종료(입양)", t + d(days=1), t + d(days=4), False),
+        ("n1", 3, "종료(반환)", t + d(days=4), t + d(days=4), False),
+        ("n1", 4, "보호중", t + d(days=4), None, True),
+        ("n2", 1, "보호중", t, None, True),
+    ]
