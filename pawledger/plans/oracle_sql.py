@@ -407,3 +407,38 @@ SELECT desertionNo, count(*)::BIGINT AS n_rows, count(DISTINCT processState)::BI
        max(processState) FILTER (WHERE last_pos = 1) AS last_state
 FROM r GROUP BY desertionNo HAVING count(DISTINCT processState) >= 2
 """
+
+# Unicode white space (the White_Space property) as an RE2 class.
+_WHITE_SQL = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_SOURCE_FIELDS_SQL = ("desertionNo", "filename", "happenDt", "happenPlace", "kindNm", "colorNm", "age", "weight",
+                      "noticeNo", "noticeSdt", "noticeEdt", "popfile", "processState", "sexCd", "neuterYn",
+                      "specialMark", "careNm", "careTel", "careAddr", "orgNm", "chargeNm", "officetel",
+                      "careRegNo", "happenYear", "upKindNm")
+
+
+def _invalid_sql(c: str) -> str | None:
+    """Predicate of a malformed value of field ``c``; None when it has no rule."""
+    date = f"NOT coalesce(regexp_full_match({c}, '[0-9]{{8}}') AND TRY_STRPTIME({c}, '%Y%m%d') IS NOT NULL, false)"
+    rules = {
+        "happenDt": date, "noticeSdt": date, "noticeEdt": date,
+        "happenYear": f"NOT regexp_full_match({c}, '[0-9]+(\\.0)?')",
+        "age": f"NOT regexp_matches({c}, '[0-9]')",
+        "weight": f"TRY_CAST(regexp_extract({c}, '([0-9.]+)', 1) AS FLOAT) IS NULL",
+        "sexCd": f"{c} NOT IN ('M', 'F', 'Q')",
+        "neuterYn": f"{c} NOT IN ('Y', 'N', 'U')",
+    }
+    return rules.get(c)
+
+
+def _field_quality_sql(c: str) -> str:
+    blank = f"regexp_full_match({c}, '{_WHITE_SQL}*')"
+    rule = _invalid_sql(c)
+    invalid = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {blank} AND {rule})::BIGINT" if rule
+               else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{c}' AS column_name, count(*)::BIGINT AS n_rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+            f"count(*) FILTER (WHERE {blank})::BIGINT AS n_blank, {invalid} AS n_invalid FROM notice_raw")
+
+
+VALIDATE_NOTICE_FIELDS_SQL = "\nUNION ALL\n".join(_field_quality_sql(c) for c in _SOURCE_FIELDS_SQL)

@@ -13,6 +13,7 @@ CASES = [
     ("clean_notices", notices.clean_notices, sql.CLEAN_NOTICES_SQL, {"cleaned_weight": 1e-5}),
     ("quarantine_invalid_notices", notices.quarantine_invalid_notices, sql.QUARANTINE_INVALID_NOTICES_SQL, {}),
     ("classify_notices", notices.classify_notices, sql.CLASSIFY_NOTICES_SQL, {}),
+    ("validate_notice_fields", notices.validate_notice_fields, sql.VALIDATE_NOTICE_FIELDS_SQL, {}),
     ("region_stats", marts.region_stats, sql.REGION_STATS_SQL, {}),
     ("top_authorities", marts.top_authorities, sql.TOP_AUTHORITIES_SQL, {}),
     ("region_heatmap", marts.region_heatmap, sql.REGION_HEATMAP_SQL, {}),
