@@ -57,7 +57,8 @@ def merge_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
 
 def unknown_notice_events(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """Distinct events naming a notice that the cleaned table lacks."""
-    return distinct_events(updates).join(clean.select("desertionNo"), "desertionNo", "left_anti")
+    events = distinct_events(updates)
+    return events.join(clean.select("desertionNo"), "desertionNo", "left_anti").select(*events.columns)
 
 
 def state_history(updates: DataFrame) -> DataFrame:

@@ -442,3 +442,26 @@ def _field_quality_sql(c: str) -> str:
 
 
 VALIDATE_NOTICE_FIELDS_SQL = "\nUNION ALL\n".join(_field_quality_sql(c) for c in _SOURCE_FIELDS_SQL)
+
+STREAM_DEDUP_NOTICES_SQL = f"SELECT {', '.join(_SOURCE_FIELDS_SQL)} FROM ({DEDUP_FIRST_NOTICES_SQL})"
+
+STREAM_AUTHORITY_COUNTS_SQL = """
+SELECT orgNm, count(*)::BIGINT AS n_rows, count(DISTINCT desertionNo)::BIGINT AS n_notices
+FROM notice_raw GROUP BY orgNm
+"""
+
+STREAM_HOURLY_FETCH_COUNTS_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, count(*)::BIGINT AS n_rows
+FROM notice_raw GROUP BY 1
+"""
+
+STREAM_APPLY_UPDATES_SQL = f"""
+SELECT desertionNo, arg_max(processState, (changed_at, update_id)) AS processState, max(changed_at) AS changed_at
+FROM ({EVENTS_SQL}) WHERE processState IS NOT NULL GROUP BY desertionNo
+"""
+
+UNKNOWN_NOTICE_UPDATES_SQL = f"""
+WITH c AS ({CLEAN_NOTICES_SQL})
+SELECT e.* FROM ({EVENTS_SQL}) e
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.desertionNo = e.desertionNo)
+"""

@@ -39,6 +39,7 @@ CASES = [
     ("stay_days_percentiles", an.stay_days_percentiles, sql.STAY_DAYS_PERCENTILES_SQL, {}),
     ("keyword_hit_counts", an.keyword_hit_counts, sql.KEYWORD_HIT_COUNTS_SQL, {}),
     ("conflicting_state_notices", an.conflicting_state_notices, sql.CONFLICTING_STATE_NOTICES_SQL, {}),
+    ("unknown_notice_updates", up.unknown_notice_updates, sql.UNKNOWN_NOTICE_UPDATES_SQL, {}),
 ]
 
 

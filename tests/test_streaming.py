@@ -173,3 +173,21 @@ def test_daily_changes_drop_events_behind_the_watermark(spark):
     assert got[day] == 2
     assert day + dt.timedelta(days=3) in got
     assert day + dt.timedelta(days=5) not in got
+
+
+@pytest.mark.parametrize("name,statement", [
+    ("stream_dedup_notices", "STREAM_DEDUP_NOTICES_SQL"),
+    ("stream_clean_notices", "CLEAN_NOTICES_SQL"),
+    ("stream_authority_counts", "STREAM_AUTHORITY_COUNTS_SQL"),
+    ("stream_hourly_fetch_counts", "STREAM_HOURLY_FETCH_COUNTS_SQL"),
+    ("stream_apply_updates", "STREAM_APPLY_UPDATES_SQL"),
+])
+def test_stream_jobs_match_sql(spark, name, statement):
+    from pawledger.plans import oracle_sql
+    from pawledger.streaming import notices as sn
+    from pawledger.streaming import updates as su
+    from tests.conftest import assert_same_rows, duck_for
+    source = f"{data_root()}/{SOURCE}"
+    job = getattr(sn, name, None) or getattr(su, name)
+    expected = duck_for(source).execute(getattr(oracle_sql, statement)).df()
+    assert_same_rows(job(spark, source), expected, {"cleaned_weight": 1e-5})
