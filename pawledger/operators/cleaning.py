@@ -1,7 +1,6 @@
 """Cleaning of raw notice text into typed notice rows.
 
-The steps keep the published numbers of the original pipeline, quirks
-included: NULL defaults are filled *before* parsing (a missing age becomes
+These steps define the published numbers, quirks included: NULL defaults are filled *before* parsing (a missing age becomes
 birth year 0, so the animal is about 2024 years old), bad text becomes NULL,
 and rows without a usable notice period are dropped. No step shuffles.
 """
