@@ -1,8 +1,10 @@
 """Cleaning of raw notice text into typed notice rows.
 
-These steps define the published numbers, quirks included: NULL defaults are filled *before* parsing (a missing age becomes
-birth year 0, so the animal is about 2024 years old), bad text becomes NULL,
-and rows without a usable notice period are dropped. No step shuffles.
+These steps define the published numbers, quirks included: NULL defaults
+are filled *before* parsing (a missing age becomes birth year 0, so the
+animal is about 2024 years old), bad text becomes NULL, and rows without a
+usable notice period are dropped. Cleaning is one projection and one
+filter; only the deduplication before it shuffles.
 """
 
 from __future__ import annotations
