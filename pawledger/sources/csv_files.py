@@ -109,8 +109,8 @@ def profile_csv_files(files: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replaces the CSV files at ``path`` with headed UTF-8 CSV of ``df``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Writes ``df`` as headed UTF-8 CSV to the new folder ``path``."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

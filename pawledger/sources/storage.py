@@ -1,12 +1,14 @@
 """Where jobs keep their tables, and how a table is replaced atomically.
 
 Jobs write under a work folder taken from the session: the shared folder
-the cluster names in ``spark.checkpoint.dir``. A table is never rewritten in
-place. Each version goes to its own folder, named by a fingerprint of the
-job's inputs; it counts as written only once Spark's job commit has left
-its ``_SUCCESS`` marker, and readers are pointed at it only after that. A
-rerun over the same inputs finds finished versions and skips them, and
-rewrites a version that a stopped run left half written.
+the cluster names in ``spark.checkpoint.dir``. Nothing is ever rewritten or
+deleted. Each version of a table has its own folder, named by a fingerprint
+of the job's inputs, and every attempt to write it goes to a new
+``attempt=<id>`` folder inside; an attempt counts only once Spark's job
+commit has left its ``_SUCCESS`` marker, and readers are pointed at
+committed attempts only. A rerun over the same inputs finds the committed
+attempt and reuses it; an attempt that a stopped run left half written is
+ignored.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 NAMESPACE_CONF = "spark.pawledger.namespace"
+# Version of the folder layout below the work folder; state written under
+# another layout is never read.
+LAYOUT = "layout-2"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -30,7 +35,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set: it must name a folder shared by the cluster")
     namespace = spark.conf.get(NAMESPACE_CONF, None)
-    return "/".join([base.rstrip("/"), "pawledger", *([namespace] if namespace else []), *parts])
+    return "/".join([base.rstrip("/"), "pawledger", LAYOUT, *([namespace] if namespace else []), *parts])
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -50,11 +55,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True once a Spark write to ``path`` has committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def input_fingerprint(spark: SparkSession, df: DataFrame, *salt: str) -> str:
     """A short digest of the files a DataFrame reads (path, length and
     modification time, one listing call per folder), plus ``salt``."""
@@ -79,34 +79,54 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, *salt: str) -> str:
     return h.hexdigest()[:16]
 
 
-def write_version(df: DataFrame, path: str, *, reuse: bool = True) -> str:
-    """Writes ``df`` as Parquet to ``path`` unless a committed write is
-    already there (``reuse``); a half-written folder is overwritten."""
+def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``<pattern>/attempt=*`` whose write has committed,
+    found with one listing call; sorted by path."""
+    p, fs = _jvm_path(spark, f"{pattern.rstrip('/')}/attempt=*/_SUCCESS")
+    found = fs.globStatus(p) or []
+    return sorted(st.getPath().getParent().toString() for st in found)
+
+
+def new_attempt(base: str) -> str:
+    return f"{base.rstrip('/')}/attempt={uuid.uuid4().hex[:16]}"
+
+
+def write_version(df: DataFrame, base: str, *, reuse: bool = True, fmt: str = "parquet",
+                  options: dict | None = None) -> str:
+    """Writes ``df`` to a new attempt folder under ``base`` and returns it;
+    with ``reuse``, a committed attempt already under ``base`` is returned
+    instead and nothing is written."""
     spark = df.sparkSession
-    if not (reuse and is_committed(spark, path)):
-        df.write.mode("overwrite").parquet(path)
-    return path
+    if reuse:
+        done = committed_attempts(spark, base)
+        if done:
+            return done[0]
+    path = new_attempt(base)
+    df.write.format(fmt).options(**(options or {})).save(path)
+    return qualified_path(spark, path)
 
 
-def write_counted(df: DataFrame, path: str) -> tuple[str, int]:
+def write_counted(df: DataFrame, base: str) -> tuple[str, int]:
     """Like :func:`write_version`, also returning the table's row count,
     read from the written Parquet files (their footers hold the counts)."""
-    write_version(df, path)
+    path = write_version(df, base)
     return path, df.sparkSession.read.parquet(path).count()
 
 
 def replace_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Writes a new version of table ``name`` under ``root`` and returns its
-    folder. ``version`` defaults to a fresh id; pass an input fingerprint to
-    make reruns over the same inputs reuse finished versions."""
+    """Writes a new version of table ``name`` under ``root`` and returns the
+    folder of its committed attempt. ``version`` defaults to a fresh id;
+    pass an input fingerprint to make reruns over the same inputs reuse the
+    committed attempt."""
     version = version or uuid.uuid4().hex[:16]
     return write_version(df, f"{root.rstrip('/')}/{name}/v={version}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` once under the work folder and reads it back, cutting
-    its lineage so that a lost executor recomputes from the written files."""
+    """Writes ``df`` once to a new folder under the work folder and reads it
+    back, cutting its lineage so that a lost executor recomputes from the
+    written files."""
     spark = df.sparkSession
     path = work_dir(spark, "stage", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pawledger.plans.ingest import clean_landed_records
 from pawledger.sources.csv_files import parse_csv_files
-from pawledger.sources.storage import path_exists, qualified_path
-from pawledger.streaming.sinks import BATCH, batch_log_writer, run_to_end
+from pawledger.sources.storage import qualified_path
+from pawledger.streaming.sinks import BATCH, batch_log_writer, read_log, run_to_end
 
 
 def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,6 +37,4 @@ def clean_landed_stream(spark: SparkSession, folder: str, root: str,
     cleaned = clean_landed_records(parse_csv_files(landed_files(spark, folder, max_files_per_trigger),
                                                    keep_header_flag=True))
     run_to_end(cleaned, f"{root}/checkpoint", batch_log_writer(log), output_mode="append")
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], cleaned.schema)
-    return spark.read.parquet(log).drop(BATCH)
+    return read_log(spark, log, cleaned.schema).drop(BATCH)

@@ -8,19 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawledger.sources.storage import path_exists
+from pawledger.sources.storage import committed_attempts, new_attempt, qualified_path
 
 BATCH = "batch"
 _EPOCH = "1970-01-01 00:00:00"
 
 
 def batch_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to
-    ``<path>/batch=<id>``; a replayed batch overwrites its own folder."""
+    """A ``foreachBatch`` function writing each micro-batch to a new attempt
+    folder under ``<path>/batch=<id>``. A batch replayed after a failure
+    writes nothing if an earlier attempt committed (its rows are the same),
+    and otherwise a new attempt; readers take one committed attempt per
+    batch, so no row is lost or repeated."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        base = f"{path.rstrip('/')}/{BATCH}={batch_id}"
+        if committed_attempts(batch.sparkSession, base):
+            return
         out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+        out.write.parquet(new_attempt(base))
 
     return write
 
@@ -37,11 +43,18 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink, output_mode: str = "app
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows a batch-log sink wrote (empty when nothing was written)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(with_batch).parquet(path)
+    """All rows a batch-log sink wrote, one committed attempt per batch
+    (empty when nothing was written)."""
+    chosen: dict[str, str] = {}
+    for attempt in committed_attempts(spark, f"{path.rstrip('/')}/{BATCH}=*"):
+        chosen.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    if not chosen:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    batch_root = qualified_path(spark, path)
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()),
+                               T.StructField("attempt", T.StringType())])
+    return (spark.read.schema(with_batch).option("basePath", batch_root).parquet(*sorted(chosen.values()))
+            .drop("attempt"))
 
 
 def resolve(log: DataFrame, key: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:

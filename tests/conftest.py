@@ -64,6 +64,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    # Tables and stream state of earlier test runs are not reused.
+    session.conf.set("spark.pawledger.namespace", os.path.basename(scratch))
     yield session
     session.stop()
 

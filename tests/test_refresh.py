@@ -35,9 +35,9 @@ def test_rerun_after_a_stop_equals_an_uninterrupted_run(spark):
     assert err.value.step == "kind_stats"
     # Tables after the failed step were not written, nor anything published.
     assert not os.path.exists(os.path.join(root, "keyword_stats"))
-    # A half-written folder left by the stop, without a commit marker.
+    # A half-written attempt left by the stop, without a commit marker.
     version = os.listdir(os.path.join(root, "region_stats"))[0]
-    half = os.path.join(root, "kind_stats", version)
+    half = os.path.join(root, "kind_stats", version, "attempt=stale")
     os.makedirs(half)
     open(os.path.join(half, "part-00000-partial.parquet"), "wb").write(b"PAR1 truncated")
 
@@ -54,7 +54,10 @@ def test_refresh_reuses_committed_versions(spark):
     raw = read_table(spark, source, "notice_raw")
     root = tempfile.mkdtemp(prefix="pawledger-refresh-c-")
     first = refresh(spark, raw, root)
-    stamps = {n: os.path.getmtime(os.path.join(p, "_SUCCESS")) for n, p in first.items()}
+    def local(path):
+        return path[len("file:"):] if path.startswith("file:") else path
+
+    stamps = {n: os.path.getmtime(os.path.join(local(p), "_SUCCESS")) for n, p in first.items()}
     second = refresh(spark, raw, root)
     assert first == second
-    assert stamps == {n: os.path.getmtime(os.path.join(p, "_SUCCESS")) for n, p in second.items()}
+    assert stamps == {n: os.path.getmtime(os.path.join(local(p), "_SUCCESS")) for n, p in second.items()}
