@@ -278,3 +278,53 @@ def conflicting_states_of(raw: DataFrame) -> DataFrame:
 def conflicting_state_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Notices landed more than once with different states."""
     return conflicting_states_of(read_table(spark, source_dir, "notice_raw"))
+
+
+# Holiday windows -----------------------------------------------------------------
+
+def holiday_periods(calendar: DataFrame) -> DataFrame:
+    """Runs of consecutive holiday days with the same name, as (holiday_name,
+    first_day, last_day). The calendar has one row per day, so the window
+    runs over a fixed-size table."""
+    days = calendar.where(F.col("is_holiday")).select("day", F.coalesce("holiday_name", F.lit("")).alias("name"))
+    by_day = Window.partitionBy("name").orderBy("day")
+    starts = days.withColumn("_new", F.when(
+        F.coalesce(F.datediff("day", F.lag("day").over(by_day)), F.lit(2)) > 1, 1).otherwise(0))
+    runs = starts.withColumn("_run", F.sum("_new").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy("name", "_run").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .select(F.col("name").alias("holiday_name"), "first_day", "last_day"))
+
+
+def holiday_window_intake_of(daily: DataFrame, margin: int = 3) -> DataFrame:
+    """Per holiday period: finds in the ``margin`` days before it, during it
+    and in the ``margin`` days after it, against the mean finds of ordinary
+    days (neither holiday nor vacation) with the same weekdays as the
+    period's days."""
+    periods = holiday_periods(daily)
+    ordinary = daily.where(~F.col("is_holiday") & ~F.col("is_vacation"))
+    by_weekday = ordinary.groupBy("weekday").agg(F.avg("n_found").alias("_weekday_mean"))
+    # One row per (period, calendar day within the margins): a range join of
+    # a few dozen periods with the fixed-size calendar.
+    days = daily.select("day", "n_found", "weekday")
+    near = F.broadcast(periods).join(
+        days, (days["day"] >= F.date_sub(periods["first_day"], margin))
+        & (days["day"] <= F.date_add(periods["last_day"], margin)))
+    phase = (F.when(F.col("day") < F.col("first_day"), "before")
+              .when(F.col("day") > F.col("last_day"), "after").otherwise("during"))
+    rows = near.withColumn("_phase", phase).join(F.broadcast(by_weekday), "weekday", "left")
+    during = F.col("_phase") == "during"
+    out = rows.groupBy("holiday_name", "first_day", "last_day").agg(
+        F.sum(F.when(during, 1).otherwise(0)).cast("long").alias("n_days"),
+        F.sum(F.when(F.col("_phase") == "before", F.col("n_found")).otherwise(0)).cast("long").alias("finds_before"),
+        F.sum(F.when(during, F.col("n_found")).otherwise(0)).cast("long").alias("finds_during"),
+        F.sum(F.when(F.col("_phase") == "after", F.col("n_found")).otherwise(0)).cast("long").alias("finds_after"),
+        F.avg(F.when(during, F.col("_weekday_mean"))).alias("baseline_per_day"))
+    mean_during = F.col("finds_during") / F.col("n_days")
+    return out.select("holiday_name", "first_day", "last_day", "n_days", "finds_before", "finds_during",
+                      "finds_after", mean_during.alias("mean_during_per_day"), "baseline_per_day",
+                      (mean_during / F.nullif(F.col("baseline_per_day"), F.lit(0.0))).alias("ratio_to_baseline"))
+
+
+def holiday_window_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finds around each holiday period against ordinary days."""
+    return holiday_window_intake_of(daily_intake_calendar(spark, source_dir))

@@ -465,3 +465,27 @@ WITH c AS ({CLEAN_NOTICES_SQL})
 SELECT e.* FROM ({EVENTS_SQL}) e
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.desertionNo = e.desertionNo)
 """
+
+HOLIDAY_WINDOW_INTAKE_SQL = f"""
+WITH d AS ({DAILY_INTAKE_CALENDAR_SQL}),
+h AS (SELECT day, coalesce(holiday_name, '') AS name FROM d WHERE is_holiday),
+s AS (SELECT *, CASE WHEN coalesce(day - lag(day) OVER (PARTITION BY name ORDER BY day), 2) > 1
+                     THEN 1 ELSE 0 END AS new FROM h),
+r AS (SELECT *, sum(new) OVER (PARTITION BY name ORDER BY day ROWS UNBOUNDED PRECEDING) AS run FROM s),
+p AS (SELECT name AS holiday_name, min(day) AS first_day, max(day) AS last_day FROM r GROUP BY name, run),
+w AS (SELECT weekday, avg(n_found) AS m FROM d WHERE NOT is_holiday AND NOT is_vacation GROUP BY weekday),
+x AS (SELECT p.*, d.day, d.n_found, w.m,
+             CASE WHEN d.day < p.first_day THEN 'before' WHEN d.day > p.last_day THEN 'after' ELSE 'during' END AS ph
+      FROM p JOIN d ON d.day BETWEEN p.first_day - 3 AND p.last_day + 3 LEFT JOIN w ON d.weekday = w.weekday),
+g AS (SELECT holiday_name, first_day, last_day,
+             count(*) FILTER (WHERE ph = 'during')::BIGINT AS n_days,
+             coalesce(sum(n_found) FILTER (WHERE ph = 'before'), 0)::BIGINT AS finds_before,
+             coalesce(sum(n_found) FILTER (WHERE ph = 'during'), 0)::BIGINT AS finds_during,
+             coalesce(sum(n_found) FILTER (WHERE ph = 'after'), 0)::BIGINT AS finds_after,
+             avg(m) FILTER (WHERE ph = 'during') AS baseline_per_day
+      FROM x GROUP BY ALL)
+SELECT holiday_name, first_day, last_day, n_days, finds_before, finds_during, finds_after,
+       finds_during / n_days AS mean_during_per_day, baseline_per_day,
+       (finds_during / n_days) / nullif(baseline_per_day, 0) AS ratio_to_baseline
+FROM g
+"""
