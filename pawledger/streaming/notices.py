@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 
 from pawledger.operators.cleaning import clean_records
 from pawledger.operators.dedup import first_per_key, first_per_key_agg
-from pawledger.sources.storage import work_dir, write_version
+from pawledger.sources.storage import work_dir
 from pawledger.streaming.sinks import (
-    BATCH, batch_log_writer, read_log, run_to_end, table_stream,
+    BATCH, batch_log_writer, read_log, run_to_end, snapshot, table_stream,
 )
 from pawledger.vocabulary import ARRIVAL_ORDER, SOURCE_FIELDS
 
@@ -62,9 +62,7 @@ def stream_clean_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     per processed batch, reused when nothing new landed)."""
     root = stream_root(spark, "clean_notices", source_dir)
     firsts = run_first_arrivals(spark, source_dir, root)
-    last_batch = read_log(spark, f"{root}/log", RAW_SCHEMA).agg(F.max(BATCH)).first()[0]
-    snapshot = write_version(clean_records(firsts), f"{root}/table/v={last_batch}")
-    return spark.read.parquet(snapshot)
+    return snapshot(clean_records(firsts), root, f"{root}/log")
 
 
 def authority_counts(raw: DataFrame) -> DataFrame:
@@ -85,8 +83,9 @@ def stream_authority_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("orgNm", T.StringType()), T.StructField("desertionNo", T.StringType()),
                            T.StructField("n", T.LongType())])
     current = read_log(spark, log, schema).groupBy("orgNm", "desertionNo").agg(F.max("n").alias("n"))
-    return current.groupBy("orgNm").agg(F.sum("n").cast("long").alias("n_rows"),
-                                        F.count("desertionNo").alias("n_notices"))
+    totals = current.groupBy("orgNm").agg(F.sum("n").cast("long").alias("n_rows"),
+                                          F.count("desertionNo").alias("n_notices"))
+    return snapshot(totals, root, log)
 
 
 def hourly_counts(raw: DataFrame) -> DataFrame:

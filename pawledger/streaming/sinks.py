@@ -57,6 +57,24 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .drop("attempt"))
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest micro-batch id with a committed write in a batch log."""
+    ids = [int(a.rsplit("/", 2)[-2].split("=", 1)[1])
+           for a in committed_attempts(spark, f"{path.rstrip('/')}/{BATCH}=*")]
+    return max(ids) if ids else None
+
+
+def snapshot(current: DataFrame, root: str, log: str) -> DataFrame:
+    """Writes the current table resolved from a batch log as a version named
+    by the log's last committed batch, and returns it as written; a rerun
+    with no new batch reuses that version."""
+    from pawledger.sources.storage import write_version
+    spark = current.sparkSession
+    batch = last_batch(spark, log)
+    path = write_version(current, f"{root.rstrip('/')}/table/v={'none' if batch is None else batch}")
+    return spark.read.parquet(path)
+
+
 def resolve(log: DataFrame, key: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:
     """The current table of an upsert log: per key, the row that is largest
     in ``order`` (by default the latest batch). A partial aggregation."""

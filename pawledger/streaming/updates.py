@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from pawledger.streaming.notices import stream_root
 from pawledger.streaming.sinks import (
-    BATCH, batch_log_writer, instant_to_ntz, ntz_to_instant, read_log, run_to_end, table_stream,
+    BATCH, batch_log_writer, instant_to_ntz, ntz_to_instant, read_log, run_to_end, snapshot, table_stream,
 )
 
 UPDATE_SCHEMA = T.StructType([
@@ -46,8 +46,10 @@ def apply_updates(spark: SparkSession, folder: str, root: str, max_files_per_tri
 
 
 def stream_apply_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current state per notice from the event stream, in event time."""
-    return apply_updates(spark, source_dir, stream_root(spark, "apply_updates", source_dir))
+    """Current state per notice from the event stream, in event time,
+    written as the current-state table."""
+    root = stream_root(spark, "apply_updates", source_dir)
+    return snapshot(apply_updates(spark, source_dir, root), root, f"{root}/log")
 
 
 WINDOW_SCHEMA = T.StructType([
