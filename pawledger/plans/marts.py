@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.numbers import half_up_ratio, render_fixed, render_shortest
 from pawledger.functions.text import contains_any
 from pawledger.operators.classify import age_band, duration_zone, mixed_flag, outcome_group, trait_class
-from pawledger.operators.measures import filter_to_keys, outcome_summary, top_k_groups
+from pawledger.operators.measures import filter_to_keys, outcome_summary, sort_small, top_k_groups
 from pawledger.plans.notices import cleaned
 from pawledger.vocabulary import ADOPTION, EUTHANASIA, NATURAL_DEATH, RETURNED
 
@@ -32,12 +32,12 @@ def region_stats_of(clean: DataFrame) -> DataFrame:
         post={"euthanasia_to_natural_ratio": half_up_ratio(F.col("__n_euth"), F.col("__n_natural"), scale=2)},
         order=["orgNm", "total_cases", "adoption_rate", "euthanasia_rate", "return_owner_rate",
                "euthanasia_to_natural_ratio"],
-    ).orderBy(F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last())
+    ).transform(lambda df: sort_small(df, F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last()))
 
 
 def top_authorities_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     """The ``k`` authorities with the most notices, ranked (ties by name, NULL last)."""
-    return top_k_groups(clean, "orgNm", k, count_name="case_count", rank_name="rank").orderBy("rank")
+    return sort_small(top_k_groups(clean, "orgNm", k, count_name="case_count", rank_name="rank"), "rank")
 
 
 def region_heatmap_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
@@ -66,7 +66,7 @@ def kind_stats_of(clean: DataFrame) -> DataFrame:
         float_means={"avg_weight": "cleaned_weight"},
         order=["upkindnm", "is_mixed", "age_group", "total_cases", "avg_weight", "avg_stay_days",
                "adoption_rate", "euthanasia_rate", "natural_death_rate"],
-    ).orderBy("upkindnm", "is_mixed", "age_group")
+    ).transform(lambda df: sort_small(df, "upkindnm", "is_mixed", "age_group"))
 
 
 def keyword_stats_of(clean: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def keyword_stats_of(clean: DataFrame) -> DataFrame:
         rates={"adoption_rate": ADOPTION, "euthanasia_probability": EUTHANASIA},
         int_means={"avg_stay_days": "stay_days"},
         order=["detailed_trait", "total_cases", "avg_stay_days", "adoption_rate", "euthanasia_probability"],
-    ).orderBy("avg_stay_days", "detailed_trait")
+    ).transform(lambda df: sort_small(df, "avg_stay_days", "detailed_trait"))
 
 
 def timeline_stats_of(clean: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def timeline_stats_of(clean: DataFrame) -> DataFrame:
     decided = clean.where(contains_any("processState", [ADOPTION, EUTHANASIA]))
     return (decided.groupBy("stay_days", outcome_group().alias("status_group"))
             .agg(F.count(F.lit(1)).alias("animal_count"))
-            .orderBy("stay_days", "status_group"))
+            .transform(lambda df: sort_small(df, "stay_days", "status_group")))
 
 
 def legal_zone_stats_of(clean: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def legal_zone_stats_of(clean: DataFrame) -> DataFrame:
     return outcome_summary(
         labelled, ["legal_period_zone"], count_name="zone_total_cases",
         rates={"zone_adoption_rate": ADOPTION, "zone_euthanasia_rate": EUTHANASIA},
-    ).orderBy("legal_period_zone")
+    ).transform(lambda df: sort_small(df, "legal_period_zone"))
 
 
 def region_stats_text_of(region: DataFrame) -> DataFrame:

@@ -57,3 +57,13 @@ def test_results_do_not_depend_on_ansi_mode(spark, raw):
         assert got["true"] == got["false"]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_marts_are_presented_in_their_order(raw):
+    clean = clean_notices(raw)
+    region = [(r.total_cases, r.orgNm) for r in marts.region_stats_of(clean).collect()]
+    assert region == sorted(region, key=lambda r: (-r[0], r[1] is None, r[1] or ""))
+    kinds = [(r.upkindnm, r.is_mixed, r.age_group) for r in marts.kind_stats_of(clean).collect()]
+    assert kinds == sorted(kinds, key=lambda r: tuple((x is not None, x or "") for x in r))
+    traits = [(r.avg_stay_days, r.detailed_trait) for r in marts.keyword_stats_of(clean).collect()]
+    assert traits == sorted(traits)
