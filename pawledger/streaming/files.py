@@ -38,3 +38,10 @@ def clean_landed_stream(spark: SparkSession, folder: str, root: str,
                                                    keep_header_flag=True))
     run_to_end(cleaned, f"{root}/checkpoint", batch_log_writer(log), output_mode="append")
     return read_log(spark, log, cleaned.schema).drop(BATCH)
+
+
+def stream_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Cleaned records of every raw CSV file landed under ``landing_dir``,
+    each file processed once across runs."""
+    from pawledger.streaming.notices import stream_root
+    return clean_landed_stream(spark, landing_dir, stream_root(spark, "landed_files", landing_dir))
