@@ -1,6 +1,6 @@
 """Command line: run one job over a landing folder.
 
-    spark-submit -m pawledger region_stats hdfs:///landing/notices --show 20
+    spark-submit --py-files pawledger.zip pawledger/__main__.py region_stats hdfs:///landing/notices
     python -m pawledger refresh_marts /data/landing --out /data/reports/refresh-2026-01
 
 ``--out`` writes the result as Parquet to a new folder (an existing folder
