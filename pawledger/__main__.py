@@ -18,6 +18,7 @@ from pawledger.jobs import JOBS
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parses the command line, runs the job and prints or writes its result."""
     parser = argparse.ArgumentParser(prog="pawledger", description="Run a notice job over a landing folder.")
     parser.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("source_dir", help="folder holding notice_raw.parquet, notice_pages.parquet, ...")

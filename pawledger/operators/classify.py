@@ -62,18 +62,22 @@ def mixed_flag(breed: Column | str = "kindNm", marker: str = MIXED_MARKER) -> Co
 
 
 def age_band(age: Column | str = "calculated_age") -> Column:
+    """``Baby(0-2)``, ``Adult(3-7)`` or ``Senior(8+)`` from ``calculated_age``; NULL is Senior."""
     return upper_bands(age, AGE_BANDS, AGE_BAND_REST)
 
 
 def duration_zone(days: Column | str = "stay_days") -> Column:
+    """The notice-length zone of ``stay_days`` around the ten-day legal notice period."""
     return upper_bands(days, DURATION_ZONES, DURATION_ZONE_REST)
 
 
 def weight_band(weight: Column | str = "cleaned_weight") -> Column:
+    """``unknown``, ``0-5kg``, ``5-10kg``, ``10-20kg`` or ``20kg+`` from ``cleaned_weight``."""
     return lower_bands(weight, WEIGHT_BANDS, WEIGHT_BAND_REST, WEIGHT_BAND_UNKNOWN)
 
 
 def trait_class(text: Column | str = "specialMark") -> Column:
+    """The trait class of ``specialMark`` by the ordered keyword rules."""
     return keyword_class(text, TRAIT_RULES, DEFAULT_TRAIT)
 
 

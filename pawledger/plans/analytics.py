@@ -27,6 +27,8 @@ def _authorities(spark: SparkSession, source_dir: str) -> DataFrame:
 # Calendar -------------------------------------------------------------------
 
 def daily_intake_of(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per calendar day: cleaned notices found that day (valid ``happenDt``), 0 if none, with the day's
+    flags."""
     found = clean.select(compact_date("happenDt").alias("day")).where(F.col("day").isNotNull())
     per_day = found.groupBy("day").agg(F.count(F.lit(1)).alias("n_found"))
     return calendar.join(per_day, "day", "left").select(
@@ -40,6 +42,8 @@ def daily_intake_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holiday_surge_of(daily: DataFrame) -> DataFrame:
+    """Days, finds and mean finds per day for holidays, vacation days and other days, with each mean's
+    ratio to that of other days."""
     day_type = F.when(F.col("is_holiday"), "holiday").when(F.col("is_vacation"), "vacation").otherwise("other")
     summary = daily.groupBy(day_type.alias("day_type")).agg(
         F.count(F.lit(1)).alias("n_days"), F.sum("n_found").cast("long").alias("n_found"))
@@ -57,6 +61,8 @@ def holiday_surge_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # Population -----------------------------------------------------------------
 
 def province_incidence_of(clean: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Per province: population of listed authorities, notices matched to them by exact name, notices per
+    10,000 residents and adoption rate."""
     per_org = clean.groupBy("orgNm").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(contains_any("processState", [ADOPTION])).alias("_a"))
     kept = authorities.where(F.col("population").isNotNull()).select("orgNm", "uprNm", "population")
@@ -77,6 +83,8 @@ def province_incidence_adoption(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def incidence_correlation_of(provinces: DataFrame) -> DataFrame:
+    """Sample Pearson correlation across provinces of notices per 10,000 residents and adoption rate; NULL
+    for fewer than two provinces or a constant column."""
     rows = provinces.where(F.col("adoption_rate").isNotNull())
     x, y = F.col("cases_per_10k"), F.col("adoption_rate")
     return rows.agg(F.count(F.lit(1)).alias("n_provinces"), F.corr(x, y).alias("_r"),
@@ -92,6 +100,8 @@ def incidence_adoption_correlation(spark: SparkSession, source_dir: str) -> Data
 
 
 def authority_rank_of(clean: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Per listed authority with notices: its province, notices, rank within the province (ties share a
+    rank) and share of the province's notices."""
     per_org = clean.groupBy("orgNm").agg(F.count(F.lit(1)).alias("n_cases"))
     joined = per_org.join(F.broadcast(authorities.select("orgNm", "uprNm")), "orgNm")
     by_province = Window.partitionBy("uprNm")
@@ -107,6 +117,8 @@ def authority_rank_in_province(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def name_variants_of(raw: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Authority names in raw notices that are not in the list, with their row count and the listed name
+    they equal after white-space cleanup."""
     names = authorities.select("orgNm")
     per_name = raw.where(F.col("orgNm").isNotNull()).groupBy("orgNm").agg(F.count(F.lit(1)).alias("n_rows"))
     unmatched = per_name.join(F.broadcast(names), "orgNm", "left_anti")
@@ -131,6 +143,7 @@ def breed_of(kind: str = "kindNm"):
 
 
 def breed_outcomes_of(clean: DataFrame) -> DataFrame:
+    """Outcome rates and mean notice length per species and breed (bracketed species tag removed, trimmed)."""
     rows = clean.select("upKindNm", breed_of().alias("breed"), "stay_days", "processState")
     return outcome_summary(rows, ["upKindNm", "breed"],
                            rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA},
@@ -138,20 +151,24 @@ def breed_outcomes_of(clean: DataFrame) -> DataFrame:
 
 
 def breed_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes and mean notice length per species and breed over the cleaned notices."""
     return breed_outcomes_of(cleaned(spark, source_dir))
 
 
 def weight_band_outcomes_of(clean: DataFrame) -> DataFrame:
+    """Adoption and euthanasia rates per species and body-weight band."""
     rows = clean.select("upKindNm", weight_band().alias("weight_band"), "processState")
     return outcome_summary(rows, ["upKindNm", "weight_band"],
                            rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA})
 
 
 def weight_band_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes per species and body-weight band over the cleaned notices."""
     return weight_band_outcomes_of(cleaned(spark, source_dir))
 
 
 def sex_neuter_outcomes_of(clean: DataFrame) -> DataFrame:
+    """Outcome rates and mean notice length per sex code and neutering status."""
     return outcome_summary(
         clean, ["sexCd", "neuterYn"],
         rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA, "return_owner_rate": RETURNED},
@@ -159,30 +176,37 @@ def sex_neuter_outcomes_of(clean: DataFrame) -> DataFrame:
 
 
 def sex_neuter_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes per sex code and neutering status over the cleaned notices."""
     return sex_neuter_outcomes_of(cleaned(spark, source_dir))
 
 
 def age_outcome_curve_of(clean: DataFrame) -> DataFrame:
+    """Adoption and euthanasia rates per computed age in years, odd ages included."""
     return outcome_summary(clean, ["calculated_age"],
                            rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA})
 
 
 def age_outcome_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adoption and euthanasia rates by computed age over the cleaned notices."""
     return age_outcome_curve_of(cleaned(spark, source_dir))
 
 
 # Places and shelters ----------------------------------------------------------
 
 def top_happen_places_of(clean: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` places with the most finds, ranked by count then text."""
     places = clean.where(F.col("happenPlace").isNotNull())
     return top_k_groups(places, "happenPlace", k, count_name="n_found", rank_name="rank")
 
 
 def top_happen_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty places where most animals were found."""
     return top_happen_places_of(cleaned(spark, source_dir))
 
 
 def shelter_volumes_of(clean: DataFrame) -> DataFrame:
+    """Per shelter: its most frequent name, notices, notices still in care, adoption rate and mean notice
+    length."""
     shelters = clean.where(F.col("careRegNo").isNotNull())
     summary = outcome_summary(
         shelters, ["careRegNo"], rates={"adoption_rate": ADOPTION}, int_means={"avg_stay_days": "stay_days"},
@@ -198,10 +222,12 @@ def shelter_volumes_of(clean: DataFrame) -> DataFrame:
 
 
 def shelter_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notices handled, still in care, adoption rate and mean notice length per shelter."""
     return shelter_volumes_of(cleaned(spark, source_dir))
 
 
 def shelter_daily_load_of(clean: DataFrame) -> DataFrame:
+    """Per shelter and day: notices whose notice period covers that day."""
     return daily_coverage(clean, "careRegNo", "start_date", "end_date", "n_open")
 
 
@@ -213,16 +239,19 @@ def shelter_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # Trends and order statistics -------------------------------------------------
 
 def monthly_species_trend_of(clean: DataFrame) -> DataFrame:
+    """Finds per calendar month (``yyyy-MM`` of a valid ``happenDt``) and species."""
     found = compact_date("happenDt")
     rows = clean.where(found.isNotNull()).select(F.date_format(found, "yyyy-MM").alias("year_month"), "upKindNm")
     return rows.groupBy("year_month", "upKindNm").agg(F.count(F.lit(1)).alias("n_found"))
 
 
 def monthly_species_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animals found per calendar month and species."""
     return monthly_species_trend_of(cleaned(spark, source_dir))
 
 
 def authority_yearly_change_of(clean: DataFrame) -> DataFrame:
+    """Notices per authority and year, the previous year's count and the change in percent."""
     per_year = (clean.where(F.col("happenYear").isNotNull()).groupBy("orgNm", "happenYear")
                 .agg(F.count(F.lit(1)).alias("n_cases")))
     prev = per_year.select(F.col("orgNm").alias("_org"), (F.col("happenYear") + 1).alias("_year"),
@@ -234,10 +263,12 @@ def authority_yearly_change_of(clean: DataFrame) -> DataFrame:
 
 
 def authority_yearly_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change in notices per authority."""
     return authority_yearly_change_of(cleaned(spark, source_dir))
 
 
 def stay_days_percentiles_of(clean: DataFrame) -> DataFrame:
+    """Per species: notices, nearest-rank median and 90th percentile of notice length, and the maximum."""
     out = exact_percentiles(clean, ["upKindNm"], "stay_days", {"p50": 0.5, "p90": 0.9}, max_name="max_days")
     return out.select("upKindNm", F.col("n").cast("long").alias("n"), F.col("p50").cast("int").alias("p50"),
                       F.col("p90").cast("int").alias("p90"), F.col("max_days").cast("int").alias("max_days"))
@@ -249,6 +280,7 @@ def stay_days_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keyword_hit_counts_of(clean: DataFrame) -> DataFrame:
+    """Per trait keyword: notes that contain it, whatever the rule order."""
     pairs = [(word, label) for label, words in TRAIT_RULES for word in words]
     wide = clean.agg(*[F.count_if(contains_any("specialMark", [w])).alias(f"_k{i}")
                        for i, (w, _) in enumerate(pairs)])
@@ -265,6 +297,8 @@ def keyword_hit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # Raw landing -------------------------------------------------------------------
 
 def conflicting_states_of(raw: DataFrame) -> DataFrame:
+    """Notices landed with at least two different states: rows, distinct states, and the states of the
+    first and last rows in arrival order."""
     order = F.struct("load_id", "fetch_year", "page_no", "item_no", "processState")
     rows = raw.where(F.col("desertionNo").isNotNull())
     per_id = rows.groupBy("desertionNo").agg(

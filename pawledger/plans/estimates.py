@@ -81,6 +81,8 @@ REPOST_KEYS = ("careRegNo", "upKindNm", "kindNm", "colorNm", "sexCd")
 
 
 def repost_clusters_of(clean: DataFrame) -> DataFrame:
+    """Cleaned notices linked to others of the same shelter, species, breed, colour and sex found at most a
+    day apart, with the component's smallest id and size."""
     rows = clean.select("desertionNo", *REPOST_KEYS, compact_date("happenDt").alias("_found"))
     out = date_islands(rows, REPOST_KEYS, "_found", "desertionNo", max_gap=1, min_size=2)
     return out.select("desertionNo", "cluster_id", F.col("cluster_size").cast("long").alias("cluster_size"))

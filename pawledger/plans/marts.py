@@ -119,32 +119,40 @@ MARTS = {
 
 
 def region_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome rates per authority over the cleaned notices of ``notice_raw``."""
     return region_stats_of(cleaned(spark, source_dir))
 
 
 def top_authorities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen authorities with the most cleaned notices, ranked."""
     return top_authorities_of(cleaned(spark, source_dir))
 
 
 def region_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly notice counts of the fifteen busiest authorities."""
     return region_heatmap_of(cleaned(spark, source_dir))
 
 
 def kind_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes, mean weight and mean notice length per species, breed type and age band."""
     return kind_stats_of(cleaned(spark, source_dir))
 
 
 def keyword_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes and mean notice length per trait class."""
     return keyword_stats_of(cleaned(spark, source_dir))
 
 
 def timeline_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adoptions and euthanasias per notice length in days."""
     return timeline_stats_of(cleaned(spark, source_dir))
 
 
 def legal_zone_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes per notice-length zone over all cleaned notices."""
     return legal_zone_stats_of(cleaned(spark, source_dir))
 
 
 def region_stats_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The regional mart with rates and ratio rendered as text."""
     return region_stats_text_of(region_stats(spark, source_dir))

@@ -42,6 +42,7 @@ def outcome_clusters_of(clean: DataFrame, k: int = 4) -> DataFrame:
 
 
 def authority_outcome_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authorities grouped by their outcome shares (k-means)."""
     return outcome_clusters_of(cleaned(spark, source_dir))
 
 
@@ -117,6 +118,7 @@ def adoption_model_of(clean: DataFrame, reg_params=(0.01, 0.1, 1.0)) -> DataFram
 
 
 def adoption_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adoption probability of held-out closed notices."""
     return adoption_model_of(cleaned(spark, source_dir))
 
 
@@ -142,4 +144,5 @@ def stay_model_of(clean: DataFrame) -> DataFrame:
 
 
 def stay_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted notice length of held-out notices."""
     return stay_model_of(cleaned(spark, source_dir))

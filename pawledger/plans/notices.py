@@ -17,6 +17,7 @@ RAW_COLUMNS = (*SOURCE_FIELDS, "load_id", "fetch_year", "page_no", "item_no", "f
 
 
 def raw_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw landing table ``notice_raw`` of a landing folder."""
     return read_table(spark, source_dir, "notice_raw")
 
 
@@ -54,6 +55,7 @@ def quarantine_invalid_notices(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def classify_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels and outcome flags of every cleaned notice."""
     return _classify(cleaned(spark, source_dir))
 
 
@@ -95,4 +97,5 @@ def field_quality(raw: DataFrame) -> DataFrame:
 
 
 def validate_notice_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank and malformed values per raw notice field."""
     return field_quality(raw_notices(spark, source_dir))

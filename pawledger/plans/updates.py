@@ -34,16 +34,20 @@ def unknown_notice_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def notice_state_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each notice's state from its change events."""
     return ops.state_history(_updates(spark, source_dir))
 
 
 def open_notices_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Notices still in care at ``as_of`` with the days their notice has run."""
     return ops.open_as_of(cleaned(spark, source_dir), _updates(spark, source_dir), as_of)
 
 
 def time_to_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from notice start to the first final outcome of each cleaned notice."""
     return ops.first_outcomes(cleaned(spark, source_dir), _updates(spark, source_dir))
 
 
 def update_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, late events and largest delivery delay per source system."""
     return ops.delivery_lag(_updates(spark, source_dir))

@@ -51,6 +51,7 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     p, fs = _jvm_path(spark, path)
     return bool(fs.exists(p))
 
@@ -88,6 +89,7 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def new_attempt(base: str) -> str:
+    """A new, unused attempt folder under ``base``."""
     return f"{base.rstrip('/')}/attempt={uuid.uuid4().hex[:16]}"
 
 

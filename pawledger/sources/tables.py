@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in a landing folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -30,6 +30,7 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
 
 
 def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New ``notice_raw*.parquet`` files of a landing folder as a stream of raw rows."""
     return table_stream(spark, folder, "notice_raw", RAW_SCHEMA, max_files_per_trigger)
 
 
@@ -96,6 +97,7 @@ def hourly_counts(raw: DataFrame) -> DataFrame:
 
 
 def stream_hourly_fetch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows landed per clock hour of ``fetched_at``, late rows included."""
     root = stream_root(spark, "hourly_fetch_counts", source_dir)
     log = f"{root}/log"
     run_to_end(hourly_counts(raw_stream(spark, source_dir)), f"{root}/checkpoint",

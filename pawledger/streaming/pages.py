@@ -99,4 +99,5 @@ def ingest_pages(spark: SparkSession, folder: str, root: str, max_files_per_trig
 
 
 def stream_ingest_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records appended from stored replies as their pages become admissible."""
     return ingest_pages(spark, source_dir, stream_root(spark, "ingest_pages", source_dir))

@@ -23,6 +23,7 @@ CURRENT_SCHEMA = T.StructType([
 
 
 def update_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New ``notice_updates*.parquet`` files of a landing folder as a stream of events."""
     return table_stream(spark, folder, "notice_updates", UPDATE_SCHEMA, max_files_per_trigger)
 
 
@@ -71,6 +72,7 @@ def daily_changes(events: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 def run_daily_changes(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None,
                       lateness: str = "1 day") -> DataFrame:
+    """Runs the watermarked daily count stream and returns the days it closed so far."""
     log = f"{root}/log"
     run_to_end(daily_changes(update_stream(spark, folder, max_files_per_trigger), lateness),
                f"{root}/checkpoint", batch_log_writer(log), output_mode="append")
