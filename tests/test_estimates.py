@@ -14,7 +14,6 @@ from pawledger.operators.sampling import exact_sample_per_group
 from pawledger.operators.sketches import frequent_items
 from pawledger.plans import estimates, models
 from pawledger.plans.notices import cleaned
-from pawledger.sources.tables import read_table
 from tests.conftest import data_root
 
 

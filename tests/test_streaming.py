@@ -20,7 +20,6 @@ from pawledger.streaming import files as sfiles
 from pawledger.streaming import notices as snotices
 from pawledger.streaming import pages as spages
 from pawledger.streaming import updates as supdates
-from pawledger.vocabulary import SOURCE_FIELDS
 from tests.conftest import data_root, rows_of
 
 SOURCE = "sf0.01"
