@@ -362,3 +362,21 @@ def holiday_window_intake_of(daily: DataFrame, margin: int = 3) -> DataFrame:
 def holiday_window_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finds around each holiday period against ordinary days."""
     return holiday_window_intake_of(daily_intake_calendar(spark, source_dir))
+
+
+def shelter_overload_days_of(clean: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Shelter days whose open notices exceed ``factor`` times the shelter's
+    median daily load (nearest-rank median over the days with open notices),
+    with that median and the ratio to it."""
+    load = shelter_daily_load_of(clean)
+    medians = exact_percentiles(load, ["careRegNo"], "n_open", {"median_open": 0.5}, count_name="_days")
+    joined = load.join(medians.select("careRegNo", "median_open"), "careRegNo")
+    ratio = F.col("n_open") / F.col("median_open")
+    return (joined.where(F.col("n_open") > F.lit(factor) * F.col("median_open"))
+            .select("careRegNo", "day", "n_open", F.col("median_open").cast("long").alias("median_open"),
+                    ratio.alias("ratio_to_median")))
+
+
+def shelter_overload_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a shelter held more than twice its usual number of open notices."""
+    return shelter_overload_days_of(cleaned(spark, source_dir))

@@ -489,3 +489,13 @@ SELECT holiday_name, first_day, last_day, n_days, finds_before, finds_during, fi
        (finds_during / n_days) / nullif(baseline_per_day, 0) AS ratio_to_baseline
 FROM g
 """
+
+SHELTER_OVERLOAD_DAYS_SQL = f"""
+WITH l AS ({SHELTER_DAILY_LOAD_SQL}),
+r AS (SELECT careRegNo, n_open, row_number() OVER (PARTITION BY careRegNo ORDER BY n_open) AS pos,
+             count(*) OVER (PARTITION BY careRegNo) AS n FROM l),
+m AS (SELECT careRegNo, max(n_open) FILTER (WHERE pos = ceil(0.5 * n)) AS median_open FROM r GROUP BY careRegNo)
+SELECT l.careRegNo, l.day, l.n_open, m.median_open::BIGINT AS median_open, l.n_open / m.median_open AS ratio_to_median
+FROM l JOIN m ON l.careRegNo = m.careRegNo
+WHERE l.n_open > 2 * m.median_open
+"""

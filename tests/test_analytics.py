@@ -40,6 +40,7 @@ CASES = [
     ("keyword_hit_counts", an.keyword_hit_counts, sql.KEYWORD_HIT_COUNTS_SQL, {}),
     ("conflicting_state_notices", an.conflicting_state_notices, sql.CONFLICTING_STATE_NOTICES_SQL, {}),
     ("unknown_notice_updates", up.unknown_notice_updates, sql.UNKNOWN_NOTICE_UPDATES_SQL, {}),
+    ("shelter_overload_days", an.shelter_overload_days, sql.SHELTER_OVERLOAD_DAYS_SQL, {"ratio_to_median": 1e-9}),
     ("holiday_window_intake", an.holiday_window_intake, sql.HOLIDAY_WINDOW_INTAKE_SQL,
      {"mean_during_per_day": 1e-9, "baseline_per_day": 1e-9, "ratio_to_baseline": 1e-9}),
 ]
