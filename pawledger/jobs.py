@@ -41,7 +41,7 @@ JOBS: dict[str, Job] = _named(
     (analytics, ["daily_intake_calendar", "holiday_surge_summary", "holiday_window_intake",
                  "province_incidence_adoption", "incidence_adoption_correlation", "authority_rank_in_province",
                  "authority_name_variants", "breed_outcomes", "weight_band_outcomes", "sex_neuter_outcomes",
-                 "age_outcome_curve", "top_happen_places", "shelter_volumes", "shelter_daily_load", "shelter_overload_days",
+                 "age_outcome_curve", "top_happen_places", "shelter_volumes", "shelter_daily_load", "shelter_overload_days", "repeat_finder_places",
                  "monthly_species_trend", "authority_yearly_change", "stay_days_percentiles",
                  "keyword_hit_counts", "conflicting_state_notices"]),
     (estimates, ["audit_sample_per_authority", "approx_distinct_notices_by_authority",

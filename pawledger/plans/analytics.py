@@ -380,3 +380,22 @@ def shelter_overload_days_of(clean: DataFrame, factor: float = 2.0) -> DataFrame
 def shelter_overload_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a shelter held more than twice its usual number of open notices."""
     return shelter_overload_days_of(cleaned(spark, source_dir))
+
+
+def repeat_finder_places_of(clean: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Runs of finds at one place of the same breed and colour, each within
+    ``max_gap_days`` of the previous one: a sign of repeated abandonment.
+    One row per run of at least two finds, with its first and last day."""
+    from pawledger.operators.components import date_islands
+    keys = ["happenPlace", "kindNm", "colorNm"]
+    rows = clean.select("desertionNo", *keys, compact_date("happenDt").alias("found"))
+    linked = date_islands(rows, keys, "found", "desertionNo", max_gap=max_gap_days, min_size=2)
+    runs = rows.join(linked, "desertionNo")
+    return (runs.groupBy(*keys, "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_finds"), F.min("found").alias("first_found"), F.max("found").alias("last_found"))
+        .select(*keys, "n_finds", "first_found", "last_found"))
+
+
+def repeat_finder_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places where the same breed and colour are found again within a month."""
+    return repeat_finder_places_of(cleaned(spark, source_dir))

@@ -79,3 +79,30 @@ def test_state_history_links_changes_across_days(spark):
         ("n1", 4, "보호중", t + d(days=4), None, True),
         ("n2", 1, "보호중", t, None, True),
     ]
+
+
+def test_repeat_finder_places_match_brute_force(spark):
+    import pandas as pd
+
+    from tests.conftest import data_root
+    from pawledger.plans.notices import cleaned
+    source = tie_free("odd")
+    got = sorted(tuple(r) for r in an.repeat_finder_places(spark, source).collect())
+    clean = cleaned(spark, source).select("desertionNo", "happenPlace", "kindNm", "colorNm", "happenDt").toPandas()
+    clean["found"] = pd.to_datetime(clean["happenDt"].where(clean["happenDt"].str.fullmatch(r"[0-9]{8}", na=False)),
+                                    format="%Y%m%d", errors="coerce")
+    clean = clean.dropna(subset=["happenPlace", "kindNm", "colorNm", "found"])
+    want = []
+    for key, grp in clean.groupby(["happenPlace", "kindNm", "colorNm"]):
+        days = sorted(grp["found"])
+        run = [days[0]]
+        for d in days[1:]:
+            if (d - run[-1]).days <= 30:
+                run.append(d)
+            else:
+                if len(run) >= 2:
+                    want.append((*key, len(run), run[0].date(), run[-1].date()))
+                run = [d]
+        if len(run) >= 2:
+            want.append((*key, len(run), run[0].date(), run[-1].date()))
+    assert got == sorted(want)

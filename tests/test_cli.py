@@ -11,7 +11,7 @@ from tests.conftest import data_root
 
 
 def test_every_job_is_registered_once():
-    assert len(JOBS) == len(set(JOBS.values())) == 68
+    assert len(JOBS) == len(set(JOBS.values())) == 69
 
 
 def test_cli_writes_a_job_result(spark):
