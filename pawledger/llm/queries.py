@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm import simhash
+from pawledger.llm import decontamination, language_id, line_dedup, mixing, sharding, simhash, toxicity
 from pawledger.sources.tables import read_table
 
 
@@ -14,3 +14,55 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, source_dir, "documents"))
     return groups.select(F.col("doc").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit_language_model(docs.where(~held_out))
+    found = language_id.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.score").alias("score"), F.col("language.accepted").alias("accepted"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"), F.col("toxic"))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark passage."""
+    found = decontamination.benchmark_matches(read_table(spark, source_dir, "documents"),
+                                              read_table(spark, source_dir, "benchmark"))
+    return found.withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+
+
+def shard_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard and slot of every document, in 24 shards of the same mixture."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, source_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.interleaved_shards(docs, 24, keys=["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document the mixture of sources takes."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix_sources(docs)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The passages that an earlier document has too, and that document."""
+    return line_dedup.repeated_passages(read_table(spark, source_dir, "documents")).withColumnsRenamed(
+        {"doc": "doc_id", "kept_in": "kept_doc_id"})
