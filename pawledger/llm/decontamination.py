@@ -44,11 +44,11 @@ def qgram_codes(data: np.ndarray) -> np.ndarray:
     n = len(data) - Q + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    codes, width, k = data.astype(np.uint64), 1, np.uint64(0x9E3779B97F4A7C15)
-    while width < 4:
-        codes = codes[:-width] * k + codes[width:]
-        width, k = 2 * width, k * k
-    codes = codes[:n] * (k * k) + codes[4:4 + n] * k + codes[8:8 + n]
+    once, twice, four_times = (np.uint64(pow(0x9E3779B97F4A7C15, i, 1 << 64)) for i in (1, 2, 4))
+    codes = data.astype(np.uint64)
+    codes = codes[:-1] * once + codes[1:]
+    codes = codes[:-2] * twice + codes[2:]
+    codes = (codes[:n] * four_times + codes[4:4 + n]) * four_times + codes[8:8 + n]
     return codes ^ (codes >> np.uint64(31))
 
 
