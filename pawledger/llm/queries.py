@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm import decontamination, language_id, line_dedup, mixing, sharding, simhash, toxicity
+from pawledger.llm import (
+    decontamination, language_id, line_dedup, mixing, sharding, simhash, token_files, toxicity, warc,
+)
 from pawledger.sources.tables import read_table
 
 
@@ -66,3 +72,25 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The passages that an earlier document has too, and that document."""
     return line_dedup.repeated_passages(read_table(spark, source_dir, "documents")).withColumnsRenamed(
         {"doc": "doc_id", "kept_in": "kept_doc_id"})
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every web page as its WARC record tells, found by its URL."""
+    pages = read_table(spark, source_dir, "pages")
+    index = warc.CaptureIndex.build(warc.write_archives(pages))
+    records = warc.read_records(index.lookup(pages))
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_file_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the files."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    segments = token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer_file, end_id=2)
+
+    @F.pandas_udf("long")
+    def crc32_of_ids(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda i: zlib.crc32(i.astype("<u4").tobytes()))
+
+    found = token_files.read_token_files(segments)
+    return found.select(F.col("doc").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"),
+                        crc32_of_ids("ids").alias("ids_crc32"))
