@@ -104,18 +104,22 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, labels: np.ndarray, names: tuple, dim: int = 8,
-          epochs: int = 20, rate: float = 0.5, batch: int = 128, seed: int = 0) -> SubwordModel:
+          epochs: int = 10, rate: float = 0.5, batch: int = 128, least_texts: int = 1, decay: float = 0.0, seed: int = 0) -> SubwordModel:
     """Trains embeddings and output weights on the n-grams of labelled texts.
 
     ``rows`` is sorted; ``labels`` holds the index of each text's name. Step
     sizes shrink for n-grams that were updated often (Adagrad), so rare but
-    telling n-grams learn as fast as common ones.
+    telling n-grams learn as fast as common ones. N-grams of fewer than
+    ``least_texts`` texts are left out, so that single texts aren't learned by
+    heart, and ``decay`` shrinks embeddings that no longer help.
     """
     rng = np.random.default_rng(seed)
-    known, column = np.unique(buckets, return_inverse=True)
     n_texts, n_labels = len(labels), len(names)
     size = np.bincount(rows, counts, n_texts)
-    share = (counts / np.maximum(size[rows], 1)).astype(np.float32)
+    common = np.bincount(buckets, minlength=BUCKETS)[buckets] >= least_texts
+    rows, buckets, counts = rows[common], buckets[common], counts[common]
+    known, column = np.unique(buckets, return_inverse=True)
+    share = (counts / size[rows]).astype(np.float32)
     ends = np.searchsorted(rows, np.arange(n_texts + 1))
     embed = rng.normal(0, 0.1, (dim, len(known))).astype(np.float32)
     weight, bias = rng.normal(0, 0.5, (dim, n_labels)), np.zeros(n_labels)
@@ -136,6 +140,7 @@ def train(rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, labels: np.
             touched, slot = np.unique(cols, return_inverse=True)
             grads = np.stack([np.bincount(slot, back[local, d] * part, len(touched)) for d in range(dim)])
             seen_embed[touched] += (grads ** 2).mean(axis=0)
+            embed[:, touched] *= 1 - decay
             embed[:, touched] -= (step * grads / np.sqrt(seen_embed[touched])).astype(np.float32)
             grad = hidden.T @ error
             seen_weight += grad ** 2
