@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pawledger.llm.subwords import SubwordModel, labelled_features, softmax, train, with_scores
+from pawledger.llm.subwords import SubwordModel, labelled_features, softmax, text_logits, train, with_scores
 
 UNDETERMINED = "und"
 # Labelled texts of each language that are read for training and calibration.
@@ -61,8 +61,7 @@ def fit_language_model(docs: DataFrame, lang: Column | None = None, text: str =
     model = train(place[rows[use]], buckets[use], counts[use], labels[~held], names, seed=seed)
     if len(names) < 2 or not held.any():
         return LanguageModel(model, 1.0)
-    size = np.maximum(np.bincount(rows, counts, len(labels)), 1)
-    logits = np.stack([np.bincount(rows, counts * t[buckets], len(labels)) / size for t in model.table], axis=1) + model.bias
+    logits = text_logits(model.table, rows, buckets, counts, len(labels)) + model.bias
     return LanguageModel(model, best_temperature(logits[held], labels[held]))
 
 

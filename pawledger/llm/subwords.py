@@ -197,3 +197,37 @@ def with_scores(docs: DataFrame, text: str, name: str, kind: DataType,
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     scored = rows.mapInArrow(run, StructType([rows.schema["row"], StructField("score", kind)]))
     return scored.select("row.*", F.col("score").alias(name))
+
+
+def text_logits(table: np.ndarray, rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, n_texts: int) -> np.ndarray:
+    """The mean of ``table`` over the n-grams of each text, without the bias."""
+    size = np.maximum(np.bincount(rows, counts, n_texts), 1)
+    return np.stack([np.bincount(rows, counts * t[buckets], n_texts) / size for t in table], axis=1)
+
+
+def sharpened(model: SubwordModel, rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, labels: np.ndarray
+              ) -> SubwordModel:
+    """A model of two labels without the small weights that only add noise.
+
+    Weights are moved towards zero by a common amount, and the logit is then
+    scaled and shifted by logistic regression. The amount under which
+    ``labels``, of texts kept out of the training, are likeliest is taken.
+    """
+    weight = model.table[1] - model.table[0]
+    best = (np.inf, None)
+    for cut in (0.0, *np.quantile(np.abs(weight[weight != 0]), (0.5, 0.8, 0.9, 0.95, 0.98, 0.99, 0.995))):
+        kept = np.sign(weight) * np.maximum(np.abs(weight) - cut, 0)
+        x = text_logits(kept[None], rows, buckets, counts, len(labels))[:, 0]
+        inputs = np.stack([x / max(x.std(), 1e-9), np.ones(len(x))], axis=1)
+        line = np.zeros(2)
+        for _ in range(30):
+            chance = 1 / (1 + np.exp(-np.clip(inputs @ line, -30, 30)))
+            # A slight penalty keeps the slope finite where the labels separate.
+            slope = inputs.T @ (chance - labels) + 0.01 * line
+            line -= np.linalg.solve((inputs.T * (chance * (1 - chance))) @ inputs + 0.01 * np.eye(2), slope)
+        chance = np.clip(1 / (1 + np.exp(-np.clip(inputs @ line, -30, 30))), 1e-9, 1 - 1e-9)
+        loss = -(labels * np.log(chance) + (1 - labels) * np.log(1 - chance)).mean()
+        if loss < best[0]:
+            best = (loss, (kept * line[0] / max(x.std(), 1e-9), line[1]))
+    table, bias = best[1]
+    return SubwordModel(model.labels, np.stack([np.zeros_like(table), table]).astype(np.float32), np.array([0.0, bias]))
