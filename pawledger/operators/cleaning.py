@@ -34,12 +34,6 @@ def _source(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
-def ensure_source_fields(df: DataFrame) -> DataFrame:
-    """Adds any missing source field (see :func:`_source`)."""
-    missing = {name: _source(df, name) for name in SOURCE_FIELDS if name not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
 def dedup_notices(raw: DataFrame, key: str = "desertionNo", order=(*ARRIVAL_ORDER, "fetched_at")) -> DataFrame:
     """The first-arriving row of every notice id (NULL ids are one group).
     Rows tied in arrival position are re-landed copies; the earliest fetch
@@ -47,11 +41,6 @@ def dedup_notices(raw: DataFrame, key: str = "desertionNo", order=(*ARRIVAL_ORDE
     return first_per_key(raw, key, order)
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = NULL_DEFAULTS) -> DataFrame:
-    """Replaces NULL with the given text defaults; blank text is left alone."""
-    return df.na.fill(dict(defaults))
-
-
 def age_at_event(event_year: Column, birth_year: Column) -> Column:
     """``event_year - birth_year``, or 0 when either is NULL; not clamped."""
     return F.coalesce(F.try_subtract(event_year, birth_year), F.lit(0))

@@ -73,13 +73,6 @@ def outcome_summary(
     return grouped.select(*[out[name].alias(name) for name in names])
 
 
-def sort_small(df: DataFrame, *order: str | Column) -> DataFrame:
-    """Sorts a result whose size is bounded by its key domain (a mart with
-    one row per authority, species band or zone) in a single task, which
-    skips the sampling job and range shuffle of a global sort."""
-    return df.coalesce(1).sortWithinPartitions(*order)
-
-
 def top_k_groups(df: DataFrame, key: str, k: int, count_name: str = "case_count",
                  rank_name: str = "rank", nulls_last: bool = True) -> DataFrame:
     """The ``k`` largest groups of ``key`` by row count, with a 1-based rank:

@@ -1,48 +1,22 @@
-"""Bounded-memory summaries: distinct counts, quantiles, frequent items.
-
-Distinct counts and quantiles use Spark's built-in sketches (HyperLogLog++
-and Greenwald-Khanna), which aggregate partially per task. Frequent items
-use Misra-Gries summaries: each task keeps at most ``k`` counters over its
-rows, the summaries are merged by adding counters and cutting at the
-(k+1)-th largest, and every estimate is within N / (k + 1) of the truth,
-N being the number of rows (Agarwal et al., "Mergeable Summaries", 2012).
-"""
+"""Bounded-memory summaries from Spark's own sketches, which aggregate
+partially in each task: distinct counts (HyperLogLog), quantiles
+(Greenwald-Khanna) and frequent items."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pawledger.sources.storage import materialize
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, name: str,
-                    relative_sd: float = 0.01, count_name: str = "n_rows", exact_below: int = 2000) -> DataFrame:
+def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, name: str, lg_registers: int = 14,
+                    count_name: str = "n_rows") -> DataFrame:
     """Per group: exact row count and an estimate of the distinct non-NULL
-    values of ``column``.
-
-    Large groups use HyperLogLog++ with the given relative error. Below
-    ``exact_below`` distinct values a single register collision is already
-    a visible error (one in 19 is 5%), so groups whose row count or
-    estimate is that small are counted exactly, from distinct (group,
-    value) pairs of those groups only: a partial aggregation whose size is
-    bounded by ``exact_below`` per group.
-    """
-    keys = list(keys)
-    sketch = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name),
-                                   F.approx_count_distinct(column, relative_sd).alias("_approx"))
-    small = sketch.where(F.least(F.col(count_name), F.col("_approx")) < F.lit(exact_below)).select(*keys)
-    pairs = df.where(F.col(column).isNotNull()).select(*keys, column)
-    exact = (pairs.join(small, [pairs[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-             .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
-    estimate = F.when(F.least(F.col(count_name), F.col("_approx")) < F.lit(exact_below),
-                      F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_approx"))
-    return joined.select(*[sketch[k] for k in keys], count_name, estimate.cast("long").alias(name))
+    values of ``column``. The sketch is exact for small groups and has a
+    relative standard error of about 0.8% with 2**14 registers."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(lg_registers)))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.coalesce(sketch, F.lit(0)).cast("long").alias(name))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float],
@@ -56,54 +30,13 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, quantiles:
     return agg.select(*keys, count_name, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-_SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType()),
-                         T.StructField("cut", T.LongType()), T.StructField("rows", T.LongType())])
-
-
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        cut = rows = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            rows += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                t = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters[counters > t] - t
-                cut += t
-        out = pd.DataFrame({"item": counters.index.astype(str), "count": counters.values.astype("int64"),
-                            "cut": 0, "rows": 0})
-        meta = pd.DataFrame({"item": [None], "count": [0], "cut": [cut], "rows": [rows]})
-        yield pd.concat([out, meta], ignore_index=True)
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, column: str, k: int, min_share: float, name: str = "est_count") -> DataFrame:
+def frequent_items(df: DataFrame, column: str, min_share: float, name: str = "est_count",
+                   counters: int = 50_000) -> DataFrame:
     """Items of ``column`` whose estimated count reaches ``min_share`` of the
-    non-NULL rows, with estimates ``f <= est <= f + N / (k + 1)``.
-
-    Each task summarizes its rows in at most ``k`` counters (Arrow batches
-    of bounded size, so memory is bounded); the per-task summaries are
-    merged with one aggregation, and only the merged cut and row count (two
-    numbers) reach the driver.
-    """
-    # The summaries (at most k + 1 rows per task) are written once, so the
-    # data is read in a single pass whatever is derived from them.
-    summaries = materialize(
-        df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(column, k), _SUMMARY),
-        "frequent-items")
-    merged = (summaries.where(F.col("item").isNotNull()).groupBy("item")
-              .agg(F.sum("count").alias("count")))
-    meta = summaries.where(F.col("item").isNull()).agg(F.sum("cut").alias("cut"), F.sum("rows").alias("rows"))
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("kth"))
-    cut, rows = meta.first()
-    n_top, kth = top.first()
-    t = int(kth) if n_top and n_top > k else 0
-    total_cut = int(cut or 0) + t
-    threshold = min_share * int(rows or 0)
-    est = F.col("count") - F.lit(t) + F.lit(total_cut)
-    return (merged.where(F.col("count") > F.lit(t)).select(F.col("item").alias(column), est.alias(name))
-            .where(F.col(name) >= F.lit(threshold)))
+    non-NULL rows. One pass keeps at most ``counters`` items for each task;
+    counts are never too low, and too high by a few rows in ``counters``."""
+    most = int(1 / min_share) + 1
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {2 * most}, {counters})").alias("top"), F.count(column).alias("n"))
+    items = top.select("n", F.explode("top").alias("i")).where(F.col("i.item").isNotNull())
+    return items.where(F.col("i.count") >= min_share * F.col("n")).select(
+        F.col("i.item").alias(column), F.col("i.count").alias(name))

@@ -41,6 +41,25 @@ def latest_states(events: DataFrame) -> DataFrame:
                       F.col("_last.changed_at").alias("changed_at"), "n_updates")
 
 
+def apply_deliveries(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored notices after ``events`` that were not applied before. A
+    notice takes the state of its latest event in event time, so deliveries
+    give the same table in any order and in any number of steps.
+
+    ``stored`` has ``last_changed_at``, ``last_update_id`` and ``n_updates``.
+    """
+    new = events.where(F.col("processState").isNotNull()).groupBy(F.col("desertionNo").alias("_notice")).agg(
+        F.max(_ordered("processState")).alias("_new"), F.count(F.lit(1)).alias("_n"))
+    joined = stored.join(new, F.col("desertionNo") == F.col("_notice"), "left")
+    last = F.struct(F.col("last_changed_at").alias("changed_at"), F.col("last_update_id").alias("update_id"))
+    newer = F.col("_new").isNotNull() & (F.col("last_update_id").isNull() | (
+        F.struct("_new.changed_at", "_new.update_id") > last))
+    changed = {"processState": "_new.processState", "last_changed_at": "_new.changed_at", "last_update_id": "_new.update_id"}
+    return joined.select(*[
+        F.when(newer, F.col(changed[c])).otherwise(F.col(c)).alias(c) if c in changed
+        else (F.col(c) + F.coalesce("_n", F.lit(0))).alias(c) if c == "n_updates" else F.col(c) for c in stored.columns])
+
+
 def merge_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """The cleaned rows with ``processState`` replaced by each notice's
     latest state, plus ``last_changed_at`` and ``n_updates``. Events naming

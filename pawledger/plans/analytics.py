@@ -66,7 +66,7 @@ def province_incidence_of(clean: DataFrame, authorities: DataFrame) -> DataFrame
     per_org = clean.groupBy("orgNm").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(contains_any("processState", [ADOPTION])).alias("_a"))
     kept = authorities.where(F.col("population").isNotNull()).select("orgNm", "uprNm", "population")
-    joined = F.broadcast(kept).join(per_org, "orgNm", "left")
+    joined = kept.join(per_org, "orgNm", "left")
     prov = joined.groupBy("uprNm").agg(
         F.sum("population").cast("long").alias("population"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_cases"),
@@ -103,7 +103,7 @@ def authority_rank_of(clean: DataFrame, authorities: DataFrame) -> DataFrame:
     """Per listed authority with notices: its province, notices, rank within the province (ties share a
     rank) and share of the province's notices."""
     per_org = clean.groupBy("orgNm").agg(F.count(F.lit(1)).alias("n_cases"))
-    joined = per_org.join(F.broadcast(authorities.select("orgNm", "uprNm")), "orgNm")
+    joined = per_org.join(authorities.select("orgNm", "uprNm"), "orgNm")
     by_province = Window.partitionBy("uprNm")
     return joined.select(
         "orgNm", "uprNm", "n_cases",
@@ -121,9 +121,9 @@ def name_variants_of(raw: DataFrame, authorities: DataFrame) -> DataFrame:
     they equal after white-space cleanup."""
     names = authorities.select("orgNm")
     per_name = raw.where(F.col("orgNm").isNotNull()).groupBy("orgNm").agg(F.count(F.lit(1)).alias("n_rows"))
-    unmatched = per_name.join(F.broadcast(names), "orgNm", "left_anti")
+    unmatched = per_name.join(names, "orgNm", "left_anti")
     listed = names.select(F.col("orgNm").alias("matched_orgNm"))
-    return unmatched.join(F.broadcast(listed), squeeze_spaces("orgNm") == F.col("matched_orgNm"), "left") \
+    return unmatched.join(listed, squeeze_spaces("orgNm") == F.col("matched_orgNm"), "left") \
         .select("orgNm", "n_rows", "matched_orgNm")
 
 
@@ -254,7 +254,7 @@ def authority_yearly_change_of(clean: DataFrame) -> DataFrame:
     """Notices per authority and year, the previous year's count and the change in percent."""
     per_year = (clean.where(F.col("happenYear").isNotNull()).groupBy("orgNm", "happenYear")
                 .agg(F.count(F.lit(1)).alias("n_cases")))
-    prev = per_year.select(F.col("orgNm").alias("_org"), (F.col("happenYear") + 1).alias("_year"),
+    prev = per_year.select(F.col("orgNm").alias("_org"), F.try_add("happenYear", F.lit(1)).alias("_year"),
                            F.col("n_cases").alias("prev_cases"))
     joined = per_year.join(prev, F.col("orgNm").eqNullSafe(F.col("_org")) & (F.col("happenYear") == F.col("_year")),
                            "left")
@@ -390,7 +390,9 @@ def repeat_finder_places_of(clean: DataFrame, max_gap_days: int = 30) -> DataFra
     keys = ["happenPlace", "kindNm", "colorNm"]
     rows = clean.select("desertionNo", *keys, compact_date("happenDt").alias("found"))
     linked = date_islands(rows, keys, "found", "desertionNo", max_gap=max_gap_days, min_size=2)
-    runs = rows.join(linked, "desertionNo")
+    # One cleaned notice may lack its id; it belongs to its run like any other.
+    ids = linked.select(F.col("desertionNo").alias("_id"), "cluster_id")
+    runs = rows.join(ids, F.col("desertionNo").eqNullSafe(F.col("_id")))
     return (runs.groupBy(*keys, "cluster_id").agg(
         F.count(F.lit(1)).alias("n_finds"), F.min("found").alias("first_found"), F.max("found").alias("last_found"))
         .select(*keys, "n_finds", "first_found", "last_found"))

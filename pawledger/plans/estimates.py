@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.text import compact_date, contains_any
-from pawledger.operators.cleaning import clean_notices
 from pawledger.operators.components import date_islands
 from pawledger.operators.sampling import bernoulli_sample, exact_sample_per_group
 from pawledger.operators.sketches import approx_distinct, approx_quantiles, frequent_items
-from pawledger.plans.notices import cleaned
+from pawledger.plans.notices import cleaned, write_clean_notices
+from pawledger.sources.storage import replace_table, version_name, work_dir
 from pawledger.sources.tables import read_table
 from pawledger.vocabulary import ADOPTION, EUTHANASIA, NATURAL_DEATH, RETURNED
 
@@ -32,7 +32,7 @@ def audit_sample_per_authority(spark: SparkSession, source_dir: str) -> DataFram
 def approx_distinct_notices_by_authority(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and estimated distinct notice ids per authority of the raw landing."""
     raw = read_table(spark, source_dir, "notice_raw")
-    return approx_distinct(raw, ["orgNm"], "desertionNo", "approx_notices", relative_sd=0.01)
+    return approx_distinct(raw, ["orgNm"], "desertionNo", "approx_notices")
 
 
 def approx_stay_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,20 +44,17 @@ def approx_stay_days_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_frequent_places(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Places holding at least about 0.15% of finds, with counts overstated
-    by at most 0.05% of finds (2,000 counters per task)."""
+    """Places holding at least about 0.15% of finds, with estimated counts."""
     places = cleaned(spark, source_dir).where(F.col("happenPlace").isNotNull())
-    return frequent_items(places, "happenPlace", k=2000, min_share=0.0015)
+    return frequent_items(places, "happenPlace", min_share=0.0015)
 
 
-def sampled_rates_of(raw: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Authority outcome rates estimated from a random sample of notices.
+SAMPLED_SHARE = 0.1
 
-    Notices (all landed copies of an id together) are sampled before the
-    deduplicating shuffle, so only the sample is shuffled and cleaned. Each
-    rate comes with the half-width of its 95% normal interval.
-    """
-    sample = clean_notices(bernoulli_sample(raw, fraction, seed, "desertionNo"))
+
+def sampled_rates_of(sample: DataFrame, fraction: float = SAMPLED_SHARE) -> DataFrame:
+    """Authority outcome rates estimated from a random sample of cleaned
+    notices, each with the half-width of its 95% normal interval."""
     words = {"adoption": ADOPTION, "euthanasia": EUTHANASIA, "return_owner": RETURNED,
              "natural_death": NATURAL_DEATH}
     agg = sample.groupBy("orgNm").agg(
@@ -73,8 +70,15 @@ def sampled_rates_of(raw: DataFrame, fraction: float = 0.1, seed: int = 7) -> Da
 
 
 def sampled_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Authority outcome rates from a 10% sample of notices, with 95% margins."""
-    return sampled_rates_of(read_table(spark, source_dir, "notice_raw"))
+    """Authority outcome rates from a 10% sample of notices, with 95% margins.
+
+    The sample is a table of its own beside the cleaned table, drawn once for
+    each version of it, so that estimates read a tenth of the notices."""
+    path = write_clean_notices(spark, source_dir)
+    rows = spark.read.parquet(path).select("desertionNo", "orgNm", "processState")
+    sample = bernoulli_sample(rows, SAMPLED_SHARE, seed=7, key="desertionNo")
+    return sampled_rates_of(spark.read.parquet(replace_table(
+        sample, work_dir(spark, "tables"), "notices_sample", version_name(path))))
 
 
 REPOST_KEYS = ("careRegNo", "upKindNm", "kindNm", "colorNm", "sexCd")

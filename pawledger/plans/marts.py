@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pawledger.functions.numbers import half_up_ratio, render_fixed, render_shortest
 from pawledger.functions.text import contains_any
 from pawledger.operators.classify import age_band, duration_zone, mixed_flag, outcome_group, trait_class
-from pawledger.operators.measures import filter_to_keys, outcome_summary, sort_small, top_k_groups
-from pawledger.plans.notices import cleaned
+from pawledger.operators.measures import filter_to_keys, outcome_summary, top_k_groups
+from pawledger.plans.notices import cleaned, write_clean_notices
+from pawledger.sources.storage import replace_table, version_name, work_dir
 from pawledger.vocabulary import ADOPTION, EUTHANASIA, NATURAL_DEATH, RETURNED
 
 TOP_REGIONS = 15
@@ -32,12 +33,12 @@ def region_stats_of(clean: DataFrame) -> DataFrame:
         post={"euthanasia_to_natural_ratio": half_up_ratio(F.col("__n_euth"), F.col("__n_natural"), scale=2)},
         order=["orgNm", "total_cases", "adoption_rate", "euthanasia_rate", "return_owner_rate",
                "euthanasia_to_natural_ratio"],
-    ).transform(lambda df: sort_small(df, F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last()))
+    ).orderBy(F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last())
 
 
 def top_authorities_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     """The ``k`` authorities with the most notices, ranked (ties by name, NULL last)."""
-    return sort_small(top_k_groups(clean, "orgNm", k, count_name="case_count", rank_name="rank"), "rank")
+    return top_k_groups(clean, "orgNm", k, count_name="case_count", rank_name="rank").orderBy("rank")
 
 
 def region_heatmap_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
@@ -66,7 +67,7 @@ def kind_stats_of(clean: DataFrame) -> DataFrame:
         float_means={"avg_weight": "cleaned_weight"},
         order=["upkindnm", "is_mixed", "age_group", "total_cases", "avg_weight", "avg_stay_days",
                "adoption_rate", "euthanasia_rate", "natural_death_rate"],
-    ).transform(lambda df: sort_small(df, "upkindnm", "is_mixed", "age_group"))
+    ).orderBy("upkindnm", "is_mixed", "age_group")
 
 
 def keyword_stats_of(clean: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def keyword_stats_of(clean: DataFrame) -> DataFrame:
         rates={"adoption_rate": ADOPTION, "euthanasia_probability": EUTHANASIA},
         int_means={"avg_stay_days": "stay_days"},
         order=["detailed_trait", "total_cases", "avg_stay_days", "adoption_rate", "euthanasia_probability"],
-    ).transform(lambda df: sort_small(df, "avg_stay_days", "detailed_trait"))
+    ).orderBy("avg_stay_days", "detailed_trait")
 
 
 def timeline_stats_of(clean: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def timeline_stats_of(clean: DataFrame) -> DataFrame:
     decided = clean.where(contains_any("processState", [ADOPTION, EUTHANASIA]))
     return (decided.groupBy("stay_days", outcome_group().alias("status_group"))
             .agg(F.count(F.lit(1)).alias("animal_count"))
-            .transform(lambda df: sort_small(df, "stay_days", "status_group")))
+            .orderBy("stay_days", "status_group"))
 
 
 def legal_zone_stats_of(clean: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def legal_zone_stats_of(clean: DataFrame) -> DataFrame:
     return outcome_summary(
         labelled, ["legal_period_zone"], count_name="zone_total_cases",
         rates={"zone_adoption_rate": ADOPTION, "zone_euthanasia_rate": EUTHANASIA},
-    ).transform(lambda df: sort_small(df, "legal_period_zone"))
+    ).orderBy("legal_period_zone")
 
 
 def region_stats_text_of(region: DataFrame) -> DataFrame:
@@ -118,9 +119,17 @@ MARTS = {
 }
 
 
+def write_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Writes mart ``name`` from the cleaned notices, replacing the previous
+    one, and returns it as written."""
+    path = write_clean_notices(spark, source_dir)
+    mart = MARTS[name](spark.read.parquet(path))
+    return spark.read.parquet(replace_table(mart, work_dir(spark, "tables"), name, version_name(path)))
+
+
 def region_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome rates per authority over the cleaned notices of ``notice_raw``."""
-    return region_stats_of(cleaned(spark, source_dir))
+    return write_mart(spark, source_dir, "region_stats")
 
 
 def top_authorities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,27 +139,27 @@ def top_authorities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly notice counts of the fifteen busiest authorities."""
-    return region_heatmap_of(cleaned(spark, source_dir))
+    return write_mart(spark, source_dir, "region_heatmap")
 
 
 def kind_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes, mean weight and mean notice length per species, breed type and age band."""
-    return kind_stats_of(cleaned(spark, source_dir))
+    return write_mart(spark, source_dir, "kind_stats")
 
 
 def keyword_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes and mean notice length per trait class."""
-    return keyword_stats_of(cleaned(spark, source_dir))
+    return write_mart(spark, source_dir, "keyword_stats")
 
 
 def timeline_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adoptions and euthanasias per notice length in days."""
-    return timeline_stats_of(cleaned(spark, source_dir))
+    return write_mart(spark, source_dir, "timeline_stats")
 
 
 def legal_zone_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes per notice-length zone over all cleaned notices."""
-    return legal_zone_stats_of(cleaned(spark, source_dir))
+    return write_mart(spark, source_dir, "legal_zone_stats")
 
 
 def region_stats_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@ notice-length models (Spark ML, trained and scored on the cluster)."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ from pawledger.sources.storage import materialize
 from pawledger.vocabulary import ADOPTION, CLOSED, EUTHANASIA, NATURAL_DEATH, RETURNED
 
 SEED = 42
-CATEGORICAL = ("upKindNm", "is_mixed", "age_group", "detailed_trait", "orgNm", "sexCd", "neuterYn")
+# Strengths of regularisation to choose from. Where the features say nothing,
+# the strongest keeps every prediction next to the mean.
+PENALTIES = (0.1, 10.0, 1e3, 1e6)
+CATEGORICAL = ("upKindNm", "is_mixed", "age_group", "detailed_trait", "province", "sexCd", "neuterYn")
 NUMERIC = ("age_years", "weight_kg")
+MISSING = ("age_missing", "weight_missing")
 
 
 def outcome_profiles(clean: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def outcome_profiles(clean: DataFrame) -> DataFrame:
 
 def outcome_clusters_of(clean: DataFrame, k: int = 4) -> DataFrame:
     """Authorities grouped by k-means on their outcome shares."""
-    profiles = outcome_profiles(clean)
+    profiles = materialize(outcome_profiles(clean), "profiles")
     shares = ["adoption_share", "euthanasia_share", "return_share", "natural_death_share"]
     model = Pipeline(stages=[VectorAssembler(inputCols=shares, outputCol="features"),
                              KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")]).fit(profiles)
@@ -47,14 +53,18 @@ def authority_outcome_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def notice_features(clean: DataFrame) -> DataFrame:
-    """Model inputs of a cleaned notice: species, breed type, age band and
-    clipped age, weight, trait class, authority, sex and neutering."""
+    """Model inputs of a cleaned notice: species, breed type, age, weight,
+    trait class, province, sex and neutering. An age counts as missing when
+    the birth year is missing or follows the find."""
+    age = F.when(F.col("birthYear") > 0, F.when(F.col("calculated_age") >= 0, F.col("calculated_age")))
     return clean.select(
         "desertionNo", "processState", "stay_days",
-        *[F.coalesce(F.col(c), F.lit("NULL")).alias(c) for c in ("upKindNm", "orgNm", "sexCd", "neuterYn")],
+        *[F.coalesce(F.col(c), F.lit("NULL")).alias(c) for c in ("upKindNm", "sexCd", "neuterYn")],
+        F.coalesce(F.split_part(F.trim("orgNm"), F.lit(" "), F.lit(1)), F.lit("NULL")).alias("province"),
         mixed_flag().alias("is_mixed"), age_band().alias("age_group"), trait_class().alias("detailed_trait"),
-        F.least(F.greatest(F.col("calculated_age"), F.lit(0)), F.lit(30)).cast("double").alias("age_years"),
-        F.least(F.col("cleaned_weight"), F.lit(100.0)).cast("double").alias("weight_kg"))
+        # Logarithms keep a few absurd ages and weights from ruling the fit.
+        F.log1p(age.cast("double")).alias("age_years"), F.log1p(F.col("cleaned_weight").cast("double")).alias("weight_kg"),
+        age.isNull().cast("double").alias("age_missing"), F.col("cleaned_weight").isNull().cast("double").alias("weight_missing"))
 
 
 def _feature_stages() -> list:
@@ -64,7 +74,7 @@ def _feature_stages() -> list:
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
         Imputer(inputCols=list(NUMERIC), outputCols=[f"{c}_f" for c in NUMERIC], strategy="median"),
-        VectorAssembler(inputCols=[*vec, *[f"{c}_f" for c in NUMERIC]], outputCol="raw_features"),
+        VectorAssembler(inputCols=[*vec, *[f"{c}_f" for c in NUMERIC], *MISSING], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=False),
     ]
 
@@ -74,46 +84,32 @@ def held_out(df: DataFrame) -> Column:
     return F.col("desertionNo").rlike("[01]$")
 
 
-def _log_loss(p: Column, y: Column) -> Column:
-    p = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
-    return -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
-
-
 def _featurized(train: DataFrame, test: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Fits the feature stages on the training rows (no label is used) and
-    writes both sides' feature vectors once, so that candidate models are
-    fitted without recomputing the cleaned notices."""
+    writes both sides' feature vectors once, because fitting reads them many times."""
     stages = Pipeline(stages=_feature_stages()).fit(train)
     keep = ["desertionNo", "label", "features"]
     return (materialize(stages.transform(train).select(*keep), f"{name}-train"),
             materialize(stages.transform(test).select(*keep), f"{name}-test"))
 
 
-def adoption_model_of(clean: DataFrame, reg_params=(0.01, 0.1, 1.0)) -> DataFrame:
-    """Probability of adoption for held-out closed notices.
+def _fit(estimator: LogisticRegression | LinearRegression, evaluator: Evaluator, train: DataFrame) -> Model:
+    """``estimator`` fitted on ``train`` with the regularisation that does best
+    on a fifth of it kept aside."""
+    grid = ParamGridBuilder().addGrid(estimator.regParam, PENALTIES).build()
+    return TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8,
+                                seed=SEED).fit(train)
+
 
-    Candidates are regularized logistic regressions and the constant
-    training adoption share; the one with the lowest log loss on a
-    validation share of the training notices is refit on all of them.
-    """
+def adoption_model_of(clean: DataFrame) -> DataFrame:
+    """Probability of adoption for held-out closed notices, from a
+    regularised logistic regression on the others."""
     data = (notice_features(clean).where(contains_any("processState", [CLOSED]))
             .withColumn("label", contains_any("processState", [ADOPTION]).cast("double")))
     train, test = _featurized(data.where(~held_out(data) | F.col("desertionNo").isNull()),
                               data.where(held_out(data)), "adoption")
-    fit_rows, check_rows = train.randomSplit([0.8, 0.2], seed=SEED)
-    share = fit_rows.agg(F.avg("label")).first()[0]
-    best_loss = check_rows.agg(F.avg(_log_loss(F.lit(share), F.col("label")))).first()[0]
-    best = None
-    for reg in reg_params:
-        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50).fit(fit_rows)
-        loss = (model.transform(check_rows)
-                .agg(F.avg(_log_loss(vector_to_array("probability")[1], F.col("label")))).first()[0])
-        if loss is not None and best_loss is not None and loss < best_loss:
-            best_loss, best = loss, reg
-    if best is None:
-        full_share = train.agg(F.avg("label")).first()[0]
-        return test.select("desertionNo", F.lit(full_share).cast("double").alias("p_adoption"))
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=best, maxIter=50).fit(train)
+    model = _fit(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
+                 MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"), train)
     return model.transform(test).select("desertionNo", vector_to_array("probability")[1].alias("p_adoption"))
 
 
@@ -123,24 +119,15 @@ def adoption_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stay_model_of(clean: DataFrame) -> DataFrame:
-    """Predicted notice length of held-out notices from a ridge regression
-    on the other notices. If the model does worse than the training mean on
-    a validation share of the training rows, the mean is used instead."""
+    """Predicted notice length of held-out notices, from a regularised
+    linear regression on the others."""
     data = notice_features(clean).withColumn("label", F.col("stay_days").cast("double"))
     train, test = _featurized(data.where(~held_out(data) | F.col("desertionNo").isNull()),
                               data.where(held_out(data)), "stay")
-    fit_rows, check_rows = train.randomSplit([0.8, 0.2], seed=SEED)
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0)
-    mean = fit_rows.agg(F.avg("label")).first()[0]
-    check = lr.fit(fit_rows).transform(check_rows).agg(
-        F.avg((F.col("prediction") - F.col("label")) ** 2).alias("model"),
-        F.avg((F.lit(mean) - F.col("label")) ** 2).alias("baseline")).first()
-    if check["model"] is not None and check["baseline"] is not None and check["model"] <= check["baseline"]:
-        predicted = lr.fit(train).transform(test).select("desertionNo", "prediction")
-    else:
-        full_mean = train.agg(F.avg("label")).first()[0]
-        predicted = test.select("desertionNo", F.lit(full_mean).alias("prediction"))
-    return predicted.select("desertionNo", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_stay_days"))
+    model = _fit(LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0),
+                 RegressionEvaluator(labelCol="label", metricName="rmse"), train)
+    return model.transform(test).select(
+        "desertionNo", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_stay_days"))
 
 
 def stay_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,11 +21,6 @@ def raw_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "notice_raw")
 
 
-def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned notices of a landing folder, as a lazy plan."""
-    return cleaning.clean_notices(raw_notices(spark, source_dir))
-
-
 def dedup_first_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first-arriving raw row of every notice id."""
     return cleaning.dedup_notices(raw_notices(spark, source_dir)).select(*RAW_COLUMNS)
@@ -37,7 +32,7 @@ def write_clean_notices(spark: SparkSession, source_dir: str, out_root: str | No
     raw = raw_notices(spark, source_dir)
     root = out_root or work_dir(spark, "tables")
     return replace_table(cleaning.clean_notices(raw), root, "notices_clean",
-                         input_fingerprint(spark, raw, "notices_clean"))
+                         input_fingerprint(spark, raw))
 
 
 def clean_notices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,12 +40,18 @@ def clean_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(write_clean_notices(spark, source_dir))
 
 
+def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned notices of a landing folder, for other jobs to read: they
+    are cleaned once, and again only when the folder has changed."""
+    return clean_notices(spark, source_dir)
+
+
 def quarantine_invalid_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the rows that cleaning drops, with their reason, next to the
     cleaned table and returns them."""
     raw = raw_notices(spark, source_dir)
     path = replace_table(cleaning.quarantine_invalid(raw), work_dir(spark, "tables"), "notices_quarantine",
-                         input_fingerprint(spark, raw, "notices_quarantine"))
+                         input_fingerprint(spark, raw))
     return spark.read.parquet(path)
 
 

@@ -1,10 +1,11 @@
 """The whole refresh: raw notices -> cleaned table -> six marts -> SQL tables.
 
-Every table is written as a version folder named by a fingerprint of the raw
-input, and published only after its write has committed. A refresh that
-stopped midway is finished by running it again: versions already committed
-for the same input are reused, a half-written one is rewritten, and the SQL
-tables end up exactly as after an uninterrupted run.
+Every table is written as a version named by the raw input and the query that
+defines it, and becomes current, and published, only after its write has
+committed. A refresh that stopped midway is finished by running it again:
+versions already committed are reused, a half-written one is rewritten, and
+the SQL tables end up exactly as after an uninterrupted run. Tables are
+written one after another, because no step may follow a failed one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.operators.cleaning import clean_notices
 from pawledger.plans.marts import MARTS
 from pawledger.sources.catalog import publish_table
-from pawledger.sources.storage import input_fingerprint, work_dir, write_counted
+from pawledger.sources.storage import input_fingerprint, replace_table, version_name, work_dir
 from pawledger.sources.tables import read_table
 
 CLEAN_TABLE = "notices_clean"
@@ -57,18 +58,14 @@ def refresh_counted(
     marts: Mapping[str, Callable[[DataFrame], DataFrame]] = MARTS,
     publish: bool = True,
 ) -> dict[str, tuple[str, int]]:
-    """:func:`refresh`, returning table name -> (folder, row count); the
-    counts are observed while each table is written."""
-    version = input_fingerprint(spark, raw, "refresh")
-
-    def folder(name: str) -> str:
-        return f"{out_root.rstrip('/')}/{name}/v={version}"
-
-    written = {CLEAN_TABLE: _step(CLEAN_TABLE, lambda: write_counted(clean_notices(raw), folder(CLEAN_TABLE)))}
+    """:func:`refresh`, returning table name -> (folder, row count)."""
+    paths = {CLEAN_TABLE: _step(CLEAN_TABLE, lambda: replace_table(
+        clean_notices(raw), out_root, CLEAN_TABLE, input_fingerprint(spark, raw)))}
     # Marts read the committed cleaned table, not its lineage.
-    clean = spark.read.parquet(written[CLEAN_TABLE][0])
+    clean, inputs = spark.read.parquet(paths[CLEAN_TABLE]), version_name(paths[CLEAN_TABLE])
     for name, build in marts.items():
-        written[name] = _step(name, lambda: write_counted(build(clean), folder(name)))
+        paths[name] = _step(name, lambda: replace_table(build(clean), out_root, name, inputs))
+    written = {name: (path, spark.read.parquet(path).count()) for name, path in paths.items()}
     if publish:
         for name in marts:
             _step(f"publish {name}", lambda: publish_table(spark, PUBLISHED_PREFIX + name, written[name][0]) or "")
@@ -94,7 +91,7 @@ def published_shapes(spark: SparkSession, names) -> DataFrame:
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the whole refresh over ``notice_raw`` and reports the row count
     of each written table."""
-    written = refresh_counted(spark, read_table(spark, source_dir, "notice_raw"), work_dir(spark, "warehouse"))
+    written = refresh_counted(spark, read_table(spark, source_dir, "notice_raw"), work_dir(spark, "tables"))
     return spark.createDataFrame([(name, rows) for name, (_, rows) in written.items()],
                                  "table_name string, row_count bigint")
 
@@ -107,5 +104,5 @@ def resume_refresh_after_failure(spark: SparkSession, source_dir: str) -> DataFr
 
 def publish_mart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """(Re)publishes the six written marts and reports what SQL readers see."""
-    refresh(spark, read_table(spark, source_dir, "notice_raw"), work_dir(spark, "warehouse"))
+    refresh(spark, read_table(spark, source_dir, "notice_raw"), work_dir(spark, "tables"))
     return published_shapes(spark, MARTS)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawledger.operators import updates as ops
-from pawledger.plans.notices import cleaned
-from pawledger.sources.storage import input_fingerprint, replace_table, work_dir
+from pawledger.plans.notices import cleaned, write_clean_notices
+from pawledger.sources.storage import (
+    committed_attempts, current_path, materialize, set_current, version_name, work_dir, write_version,
+)
 from pawledger.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -16,15 +21,45 @@ def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "notice_updates")
 
 
+def merge_delivery(spark: SparkSession, clean_path: str, events: DataFrame, root: str) -> str:
+    """Applies the events that were not applied before to the stored table
+    ``notices_current`` and returns the folder of its current version.
+
+    The stored table starts as the cleaned notices at ``clean_path``, and
+    starts again when those change. Beside each version lies the list of
+    events applied to it, under the same version name; both take effect
+    together when the version becomes current. Repeating a delivery changes
+    nothing.
+    """
+    table, applied_table = f"{root}/notices_current", f"{root}/applied_updates"
+    base, now = version_name(clean_path), current_path(spark, table)
+    ids = ops.distinct_events(events)
+    if now and f"/v={base}-" in now:
+        version = now.rsplit("/", 2)[-2]
+        stored = spark.read.parquet(now)
+        applied = spark.read.parquet(committed_attempts(spark, f"{applied_table}/{version}")[0])
+        ids = ids.join(applied, "update_id", "left_anti")
+        if ids.isEmpty():
+            return now
+    else:
+        stored = spark.read.parquet(clean_path).withColumns({
+            "last_changed_at": F.lit(None).cast("timestamp_ntz"), "last_update_id": F.lit(None).cast("long"),
+            "n_updates": F.lit(0).cast("long")})
+        applied = None
+    new = materialize(ids, "delivery")
+    version = f"v={base}-{uuid.uuid4().hex[:16]}"
+    done = new.select("update_id")
+    write_version(done if applied is None else applied.unionByName(done), f"{applied_table}/{version}")
+    path = write_version(ops.apply_deliveries(stored, new), f"{table}/{version}")
+    set_current(spark, path)
+    return path
+
+
 def merge_notice_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes the cleaned table with each notice's latest state as a new
-    version (a rerun with the same events reuses it) and returns, per
-    notice, its state, last change and number of changes."""
-    events = _updates(spark, source_dir)
-    merged = ops.merge_updates(cleaned(spark, source_dir), events)
-    raw = read_table(spark, source_dir, "notice_raw")
-    version = input_fingerprint(spark, raw.unionByName(events, allowMissingColumns=True), "merge_updates")
-    path = replace_table(merged, work_dir(spark, "tables"), "notices_clean_current", version)
+    """Applies newly delivered state changes to the stored notices and
+    returns, per notice, its state, last change and number of changes."""
+    path = merge_delivery(spark, write_clean_notices(spark, source_dir), _updates(spark, source_dir),
+                          work_dir(spark, "tables"))
     return spark.read.parquet(path).select("desertionNo", "processState", "last_changed_at", "n_updates")
 
 

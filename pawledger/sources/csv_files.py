@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -55,6 +56,10 @@ def parse_csv_text(path: str, content: str) -> tuple[list[str], list[list[str |
     """
     if content.startswith(BOM):
         content = content[1:]
+    # Lines end in LF or CRLF; a lone CR belongs to its field.
+    lone = "\r" in content and next(c for c in "\ufdd0\ufdd1\ufdd2\ufdd3" if c not in content)
+    if lone:
+        content = re.sub("\r(?!\n)", lone, content)
     rows = csv.reader(io.StringIO(content, newline=""), strict=True)
     header = next(rows, None)
     if header is None:
@@ -66,6 +71,8 @@ def parse_csv_text(path: str, content: str) -> tuple[list[str], list[list[str |
             continue
         if len(row) != len(header):
             raise CsvFormatError(f"{path}: record {len(records) + 1} has {len(row)} fields, header has {len(header)}")
+        if lone:
+            row = [v.replace(lone, "\r") for v in row]
         records.append([v if v != "" else None for v in row])
     return header, records
 

@@ -9,6 +9,11 @@ commit has left its ``_SUCCESS`` marker, and readers are pointed at
 committed attempts only. A rerun over the same inputs finds the committed
 attempt and reuses it; an attempt that a stopped run left half written is
 ignored.
+
+Every table has one current version. Its name is the last entry of the
+table's ``current`` folder: an empty file whose name holds a running number,
+the version and the attempt. Making such a file is atomic, so readers see the
+old version or the new one and never a mixture.
 """
 
 from __future__ import annotations
@@ -108,20 +113,58 @@ def write_version(df: DataFrame, base: str, *, reuse: bool = True, fmt: str = "p
     return qualified_path(spark, path)
 
 
-def write_counted(df: DataFrame, base: str) -> tuple[str, int]:
-    """Like :func:`write_version`, also returning the table's row count,
-    read from the written Parquet files (their footers hold the counts)."""
-    path = write_version(df, base)
-    return path, df.sparkSession.read.parquet(path).count()
+def _current_entries(spark: SparkSession, table: str) -> list[str]:
+    p, fs = _jvm_path(spark, f"{table.rstrip('/')}/current/*")
+    return sorted(st.getPath().getName() for st in fs.globStatus(p) or [])
+
+
+def set_current(spark: SparkSession, path: str) -> None:
+    """Makes the committed attempt ``<table>/v=<version>/attempt=<id>`` the
+    current version of its table."""
+    table, version, attempt = path.rstrip("/").rsplit("/", 2)
+    entries = _current_entries(spark, table)
+    target = f"{version}.{attempt}"
+    if entries and entries[-1].split(".", 1)[1] == target:
+        return
+    number = int(entries[-1].split(".", 1)[0]) + 1 if entries else 0
+    p, fs = _jvm_path(spark, f"{table}/current/{number:012d}.{target}")
+    fs.create(p, False).close()
+
+
+def current_path(spark: SparkSession, table: str) -> str | None:
+    """The folder of the current version of the table at ``table``, or None."""
+    entries = _current_entries(spark, table)
+    return qualified_path(spark, f"{table.rstrip('/')}/" + "/".join(entries[-1].split(".")[1:])) if entries else None
+
+
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of table ``name`` in the work folder, whichever
+    job wrote it last."""
+    path = current_path(spark, work_dir(spark, "tables", name))
+    if path is None:
+        raise LookupError(f"table {name} was never written")
+    return spark.read.parquet(path)
+
+
+def version_name(path: str) -> str:
+    """A name for the written version at ``path``, for tables derived from it."""
+    version, attempt = path.rstrip("/").rsplit("/", 2)[-2:]
+    return f"{version.removeprefix('v=')}-{attempt.removeprefix('attempt=')}"
+
+
+def versioned(df: DataFrame, inputs: str) -> str:
+    """A version name for a table derived from ``inputs`` (a fingerprint): it
+    changes with the inputs and with the query that defines the table."""
+    return f"{inputs}-{df.semanticHash() & 0xFFFFFFFF:08x}"
 
 
-def replace_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Writes a new version of table ``name`` under ``root`` and returns the
-    folder of its committed attempt. ``version`` defaults to a fresh id;
-    pass an input fingerprint to make reruns over the same inputs reuse the
-    committed attempt."""
-    version = version or uuid.uuid4().hex[:16]
-    return write_version(df, f"{root.rstrip('/')}/{name}/v={version}")
+def replace_table(df: DataFrame, root: str, name: str, inputs: str) -> str:
+    """Makes ``df`` the current version of table ``name`` under ``root`` and
+    returns its folder. A version already written from the same ``inputs``
+    by the same query is used again."""
+    path = write_version(df, f"{root.rstrip('/')}/{name}/v={versioned(df, inputs)}")
+    set_current(df.sparkSession, path)
+    return path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -20,10 +20,12 @@ def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """New files under ``folder`` (recursively), as (path relative to the
     folder, whole text)."""
     prefix = qualified_path(spark, folder).rstrip("/") + "/"
+    # Spark reports paths URL-encoded, except that a plus sign stays itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("content"))
+    files = reader.load(folder).select(path.alias("_path"), F.col("value").alias("content"))
     rel = F.when(F.col("_path").startswith(prefix), F.substring(F.col("_path"), len(prefix) + 1, 1 << 30)) \
         .otherwise(F.col("_path"))
     return files.select(rel.alias("file_path"), "content")

@@ -35,23 +35,27 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("page_no", T.IntegerType()), T.StructField("item_no", T.IntegerType()),
     T.StructField("desertionNo", T.StringType()), T.StructField("processState", T.StringType())])
 
+# What is kept of a page's records while it waits, as JSON text.
+ITEMS_SCHEMA = "array<struct<desertionNo: string, processState: string>>"
+
+ADMITTED_SCHEMA = T.StructType([*OUTPUT_SCHEMA.fields[:3], T.StructField("items", T.StringType())])
+
 STATE_SCHEMA = T.StructType([
     T.StructField("next_page", T.IntegerType()), T.StructField("stopped", T.BooleanType()),
     T.StructField("early", T.StringType())])
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per record of each arriving page (one row with NULL
-    ``item_no`` for a page without records), with the page's stop flag."""
+    """One row for each arriving page: its records as text and whether it
+    stops the collector. A page is never split, so it is admitted whole
+    however Spark cuts its batches."""
     recs = F.when(F.col("status") == "200", page_records("payload"))
-    n = F.coalesce(F.size(recs), F.lit(0))
-    n = F.when(n < 0, 0).otherwise(n)
+    n = F.greatest(F.coalesce(F.size(recs), F.lit(0)), F.lit(0))
     stops = ((F.col("status") != "200") | ~is_json("payload") | (n == 0) | (n < F.col("num_of_rows"))
              | (F.col("page_no") >= MAX_PAGES))
-    parsed = pages.select(*RANGE, "page_no", stops.alias("stops"), recs.alias("recs"))
-    return parsed.select(*RANGE, "page_no", "stops", F.posexplode_outer("recs").alias("pos", "rec")).select(
-        *RANGE, "page_no", "stops", (F.col("pos") + 1).cast("int").alias("item_no"),
-        F.col("rec.desertionNo").alias("desertionNo"), F.col("rec.processState").alias("processState"))
+    items = F.to_json(F.transform(recs, lambda r: F.struct(r["desertionNo"].alias("desertionNo"),
+                                                           r["processState"].alias("processState"))))
+    return pages.select(*RANGE, "page_no", stops.alias("stops"), F.coalesce(items, F.lit("[]")).alias("items"))
 
 
 def _admit(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -62,31 +66,27 @@ def _admit(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     else:
         next_page, stopped, early = 1, False, {}
     for chunk in chunks:
-        for page_no, grp in chunk.groupby("page_no"):
-            page_no = int(page_no)
-            if stopped or page_no < next_page or str(page_no) in early:
-                continue
-            # Copies of a page arriving together hold the same records.
-            items = grp[grp["item_no"].notna()].drop_duplicates("item_no").sort_values("item_no")
-            early[str(page_no)] = [bool(grp["stops"].iloc[0]),
-                                   [[int(i), d, s] for i, d, s in zip(items["item_no"], items["desertionNo"],
-                                                                      items["processState"])]]
+        for page_no, stops, items in zip(chunk["page_no"], chunk["stops"], chunk["items"]):
+            # Copies of a page are identical; the first to arrive counts.
+            if not stopped and page_no >= next_page:
+                early.setdefault(str(int(page_no)), [bool(stops), items])
     out = []
     while not stopped and str(next_page) in early:
-        stops, items = early.pop(str(next_page))
-        out.extend((load_id, fetch_year, next_page, i, d, s) for i, d, s in items)
-        stopped = stops
+        stopped, items = early.pop(str(next_page))
+        out.append((load_id, fetch_year, next_page, items))
         next_page += 1
     if stopped:
         early = {}
     state.update((next_page, stopped, json.dumps(early)))
-    yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
+    yield pd.DataFrame(out, columns=ADMITTED_SCHEMA.fieldNames())
 
 
 def admitted_records(pages: DataFrame) -> DataFrame:
     """Streaming: records of pages as they become admissible, each once."""
-    return page_rows(pages).groupBy(*RANGE).applyInPandasWithState(
-        _admit, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    admitted = page_rows(pages).groupBy(*RANGE).applyInPandasWithState(
+        _admit, ADMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    records = admitted.select(*RANGE, "page_no", F.posexplode(F.from_json("items", ITEMS_SCHEMA)).alias("pos", "item"))
+    return records.select(*RANGE, "page_no", (F.col("pos") + 1).cast("int").alias("item_no"), "item.*")
 
 
 def ingest_pages(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -98,8 +98,9 @@ def instant_to_ntz(c: Column | str) -> Column:
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of ``table`` landing in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """New Parquet files of ``table`` landing in ``folder`` as a stream: files
+    named ``<table>*.parquet``, and the files inside folders so named."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")

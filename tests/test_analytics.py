@@ -8,6 +8,7 @@ from pawledger.plans import analytics as an
 from pawledger.plans import marts
 from pawledger.plans import oracle_sql as sql
 from pawledger.plans import updates as up
+from pawledger.sources.pages import is_json
 from tests.conftest import assert_same_rows, data_root, duck_for, tie_free
 
 CASES = [
@@ -106,3 +107,22 @@ def test_repeat_finder_places_match_brute_force(spark):
         if len(run) >= 2:
             want.append((*key, len(run), run[0].date(), run[-1].date()))
     assert got == sorted(want)
+
+
+def test_yearly_change_accepts_the_largest_year(spark):
+    clean = spark.createDataFrame([("a", 2147483647), ("a", 2024), ("a", 2025)], "orgNm string, happenYear int")
+    got = {r.happenYear: r.prev_cases for r in an.authority_yearly_change_of(clean).collect()}
+    assert got == {2147483647: None, 2024: None, 2025: 1}
+
+
+def test_a_find_without_an_id_counts_in_its_run(spark):
+    rows = [("1", "p", "k", "c", "20250101"), (None, "p", "k", "c", "20250105"), ("3", "p", "k", "c", "20250601")]
+    clean = spark.createDataFrame(rows, "desertionNo string, happenPlace string, kindNm string, colorNm string, happenDt string")
+    assert [r.n_finds for r in an.repeat_finder_places_of(clean).collect()] == [2]
+
+
+def test_only_whole_json_documents_count(spark):
+    texts = {'{"a": 1}': True, ' [1]\n': True, '"x"': True, '{"a": 1} x': False, "{'a': 1}": False, "1, 2": False,
+             '1, "y": 2': False, "": False, None: False, "<html>": False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", is_json("t").alias("ok")).collect()} == texts

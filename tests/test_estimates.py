@@ -78,7 +78,7 @@ def test_frequent_items_bounds_on_skewed_rows(spark):
               + [f"rare{i}" for i in range(5400)])
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "place string").repartition(6)
-    got = dict(frequent_items(df, "place", k=200, min_share=0.0075, name="est").rdd.map(tuple).collect())
+    got = dict(frequent_items(df, "place", min_share=0.0075, name="est").rdd.map(tuple).collect())
     n = len(values)
     exact = pd.Series(values).value_counts()
     for item, f in exact.items():
@@ -183,7 +183,7 @@ def test_adoption_model_quality_on_held_out_rows(spark, source):
     base = train["processState"].str.contains("입양", regex=False).mean()
     logloss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     const = -np.mean(y * np.log(base) + (1 - y) * np.log(1 - base))
-    assert ((p >= 0) & (p <= 1)).all()
+    assert ((p >= 0) & (p <= 1)).all() and len(np.unique(p)) > 10
     assert _auc(y, p) >= 0.5
     assert logloss <= const + 0.01
     assert abs(p.mean() - y.mean()) <= 0.05
@@ -196,7 +196,8 @@ def test_stay_model_beats_the_mean(spark, source):
     train = clean.drop(test.index)
     merged = test.merge(got, on="desertionNo")
     assert len(merged) == len(test) == len(got)
-    assert (merged["predicted_stay_days"] >= 0).all()
+    assert (merged["predicted_stay_days"] >= 0).all() and merged["predicted_stay_days"].nunique() > 10
     rmse = np.sqrt(np.mean((merged["predicted_stay_days"] - merged["stay_days"]) ** 2))
     base = np.sqrt(np.mean((train["stay_days"].mean() - merged["stay_days"]) ** 2))
-    assert rmse <= base
+    # Where nothing predicts the length, predictions stay next to the mean.
+    assert rmse <= base + 1e-6

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pawledger.operators.classify import classify_notices
+from pawledger.operators.cleaning import clean_notices
 from pawledger.plans import analytics, marts, notices
 from tests.conftest import data_root
 
@@ -28,15 +30,20 @@ def source():
     return f"{data_root()}/sf0.01"
 
 
-@pytest.mark.parametrize("job", [marts.region_stats, marts.kind_stats, marts.keyword_stats, marts.timeline_stats,
-                                 marts.legal_zone_stats, marts.region_heatmap, notices.classify_notices])
-def test_marts_run_without_python(spark, source, job):
-    plan = plan_of(job(spark, source))
+@pytest.fixture(scope="module")
+def clean(spark, source):
+    """The cleaned notices as a plan over the raw table."""
+    return clean_notices(notices.raw_notices(spark, source))
+
+
+@pytest.mark.parametrize("mart", [*marts.MARTS.values(), classify_notices])
+def test_marts_run_without_python(clean, mart):
+    plan = plan_of(mart(clean))
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_region_stats_reads_only_the_columns_it_needs(spark, source):
-    cols = read_columns(marts.region_stats(spark, source))
+def test_region_stats_reads_only_the_columns_it_needs(clean):
+    cols = read_columns(marts.region_stats_of(clean))
     assert cols == {"desertionNo", "noticeSdt", "noticeEdt", "processState", "orgNm", "load_id", "fetch_year",
                     "page_no", "item_no", "fetched_at"}
 
@@ -47,12 +54,17 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, source):
     assert "Partial" in plan[partial:] and plan.count("WindowGroupLimit") >= 2
 
 
-def test_heatmap_semi_join_broadcasts_only_the_top_names(spark, source):
-    df = marts.region_heatmap(spark, source)
+def test_heatmap_semi_join_broadcasts_only_the_top_names(clean):
+    df = marts.region_heatmap_of(clean)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in final or "BroadcastHashJoin" in final or "LeftSemi" in final
-    assert "LeftSemi" in final
+    assert "BroadcastHashJoin" in final and "LeftSemi" in final
+
+
+def test_jobs_read_the_cleaned_table_instead_of_cleaning_again(spark, source):
+    analytics.breed_outcomes(spark, source)
+    again = analytics.breed_outcomes(spark, source)
+    assert all("/notices_clean/" in f for f in again.inputFiles()) and "WindowGroupLimit" not in plan_of(again)
 
 
 def test_summaries_aggregate_partially(spark, source):

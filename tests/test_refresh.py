@@ -36,7 +36,7 @@ def test_rerun_after_a_stop_equals_an_uninterrupted_run(spark):
     # Tables after the failed step were not written, nor anything published.
     assert not os.path.exists(os.path.join(root, "keyword_stats"))
     # A half-written attempt left by the stop, without a commit marker.
-    version = os.listdir(os.path.join(root, "region_stats"))[0]
+    version = next(v for v in os.listdir(os.path.join(root, "region_stats")) if v.startswith("v="))
     half = os.path.join(root, "kind_stats", version, "attempt=stale")
     os.makedirs(half)
     open(os.path.join(half, "part-00000-partial.parquet"), "wb").write(b"PAR1 truncated")

@@ -13,6 +13,7 @@ from pawledger.plans.ingest import land_collected
 from pawledger.sources.catalog import publish_table
 from pawledger.sources.csv_files import read_csv_inferred, write_csv
 from pawledger.sources.paged_source import PagedNoticeSource
+from pawledger.sources.storage import current_path
 
 
 def envelope(items):
@@ -59,7 +60,7 @@ def test_landing_keeps_previous_files_when_nothing_was_collected(spark):
     first = spark.createDataFrame([("000123", ' a, "b" ')], "desertionNo string, specialMark string")
     assert land_collected(spark, first, folder)
     assert not land_collected(spark, first.where(F.lit(False)), folder)
-    back = read_csv_inferred(spark, folder).collect()
+    back = read_csv_inferred(spark, current_path(spark, folder)).collect()
     assert back[0].desertionNo == 123
 
 

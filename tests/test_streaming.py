@@ -3,6 +3,8 @@ whatever the file order and batching, and across a stop and restart."""
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import tempfile
 import time
@@ -190,3 +192,53 @@ def test_stream_jobs_match_sql(spark, name, statement):
     job = getattr(sn, name, None) or getattr(su, name)
     expected = duck_for(source).execute(getattr(oracle_sql, statement)).df()
     assert_same_rows(job(spark, source), expected, {"cleaned_weight": 1e-5})
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_single_files_and_folders(spark, source, as_folder):
+    """A table can be one Parquet file or a folder of that name."""
+    folder = tempfile.mkdtemp(prefix="pawledger-layout-")
+    for table in ("notice_raw", "notice_pages", "notice_updates"):
+        target = os.path.join(folder, f"{table}.parquet")
+        if as_folder:
+            os.mkdir(target)
+        os.symlink(f"{source}/{table}.parquet", os.path.join(target, "part-0.parquet") if as_folder else target)
+    raw = read_table(spark, source, "notice_raw")
+    assert snotices.stream_dedup_notices(spark, folder).count() == dedup_notices(raw).count()
+    assert sum(r.n_rows for r in snotices.stream_hourly_fetch_counts(spark, folder).collect()) == raw.count()
+    assert supdates.stream_apply_updates(spark, folder).count() > 0
+    pages = read_table(spark, source, "notice_pages")
+    assert spages.stream_ingest_pages(spark, folder).count() == paged.collect_page_records(pages).count()
+
+
+def test_large_pages_are_admitted_whole(spark):
+    """Pages of 1,000 made-up records, of several ranges, in batches of few rows."""
+    def body(page, n):
+        items = [{"desertionNo": f"{page}-{i}", "processState": "x"} for i in range(n)]
+        return json.dumps({"response": {"body": {"items": {"item": items}}}})
+
+    at = datetime.datetime(2026, 1, 1)
+    rows = [(1, str(year), page, 1000, "200", at, body(page, 1000 if page < 6 else 10)) for year in range(3) for page in range(7, 0, -1)]
+    folder = tempfile.mkdtemp(prefix="pawledger-pages-")
+    spark.createDataFrame(rows, spages.PAGE_SCHEMA).repartition(4).write.parquet(f"{folder}/notice_pages.parquet")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        got = spages.ingest_pages(spark, folder, tempfile.mkdtemp(prefix="pawledger-stream-"), max_files_per_trigger=1)
+        want = paged.collect_page_records(read_table(spark, folder, "notice_pages"))
+        columns = ["load_id", "fetch_year", "page_no", "item_no", "desertionNo", "processState"]
+        assert got.count() == 3 * 5010
+        same(got, want.select(columns), columns)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_landed_paths_keep_their_characters(spark):
+    folder = tempfile.mkdtemp(prefix="pawledger-paths-")
+    name = "서울 a+b/x 1%.csv"
+    os.makedirs(os.path.dirname(os.path.join(folder, name)))
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write("desertionNo,noticeSdt,noticeEdt,specialMark\n1,20250101,20250102,a\rb\n")
+    got = sfiles.clean_landed_stream(spark, folder, tempfile.mkdtemp(prefix="pawledger-stream-")).collect()
+    # A carriage return alone belongs to its field.
+    assert [(r.file_path, r.specialMark) for r in got] == [(name, "a\rb")]
