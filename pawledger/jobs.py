@@ -29,7 +29,7 @@ def _named(*modules) -> dict[str, Job]:
 
 JOBS: dict[str, Job] = _named(
     (notices, ["dedup_first_notices", "clean_notices", "quarantine_invalid_notices", "validate_notice_fields",
-               "classify_notices"]),
+               "classify_notices", "reconcile_loads"]),
     (marts, ["region_stats", "top_authorities", "region_heatmap", "kind_stats", "keyword_stats", "timeline_stats",
              "legal_zone_stats", "region_stats_text"]),
     (refresh, ["refresh_marts", "publish_mart_tables", "resume_refresh_after_failure"]),
@@ -37,7 +37,8 @@ JOBS: dict[str, Job] = _named(
               "merge_page_records", "read_landed_csv", "profile_landed_csv", "clean_landed_csv",
               "raw_csv_round_trip"]),
     (updates, ["merge_notice_updates", "notice_state_history", "open_notices_as_of", "time_to_outcome",
-               "update_delivery_lag", "unknown_notice_updates"]),
+               "update_delivery_lag", "unknown_notice_updates", "outcome_transitions",
+               "care_survival_curve", "refresh_after_updates"]),
     (analytics, ["daily_intake_calendar", "holiday_surge_summary", "holiday_window_intake",
                  "province_incidence_adoption", "incidence_adoption_correlation", "authority_rank_in_province",
                  "authority_name_variants", "breed_outcomes", "weight_band_outcomes", "sex_neuter_outcomes",

@@ -152,3 +152,46 @@ def delivery_lag(updates: DataFrame, late_hours: int = 24) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(lag_us > F.lit(late_hours * 3600 * 1_000_000)).alias("n_late"),
         (F.max(lag_us) / F.lit(3600.0 * 1_000_000)).alias("max_lag_hours")))
+
+
+def outcome_transitions(history: DataFrame) -> DataFrame:
+    """Per pair of states that follow each other in a notice's history: how
+    often, in how many notices, the share of all changes from the first state
+    and the mean days between them."""
+    after = history.select("desertionNo", (F.col("seq") - 1).alias("seq"), F.col("processState").alias("to_state"),
+                           F.col("valid_from").alias("_changed"))
+    days = F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.col("_changed")) / F.lit(86_400_000_000.0)
+    pairs = history.join(after, ["desertionNo", "seq"]).groupBy(F.col("processState").alias("from_state"), "to_state", "desertionNo").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(days).alias("_days"))
+    counts = pairs.groupBy("from_state", "to_state").agg(
+        F.sum("_n").alias("n_transitions"), F.count(F.lit(1)).alias("n_notices"), F.sum("_days").alias("_days"))
+    # One row for each pair of states.
+    share = F.lit(100.0) * F.col("n_transitions") / F.sum("n_transitions").over(Window.partitionBy("from_state"))
+    return counts.select("from_state", "to_state", "n_transitions", "n_notices", share.alias("share_pct"),
+                         (F.col("_days") / F.col("n_transitions")).alias("mean_days"))
+
+
+def care_survival(clean: DataFrame, updates: DataFrame, as_of: str) -> DataFrame:
+    """Per species and day with an outcome: animals still in care before it,
+    outcomes on it, and the share still in care after it (Kaplan-Meier).
+
+    Animals still waiting at ``as_of`` count until their day; notices closed
+    without a reported outcome, and outcomes before the notice began, are left out.
+    """
+    at = F.lit(as_of).cast("timestamp_ntz")
+    outcomes = first_outcomes(clean, updates.where(F.col("changed_at") <= at)).select(
+        "desertionNo", F.col("days_to_outcome").alias("day"), F.lit(1).alias("_out"))
+    waiting = open_as_of(clean, updates, as_of).select("desertionNo", F.col("days_open").alias("day"), F.lit(0).alias("_out"))
+    waiting = waiting.join(outcomes.select(F.col("desertionNo").alias("_id")), F.col("desertionNo") == F.col("_id"), "left_anti")
+    species = clean.select(F.col("desertionNo").alias("_notice"), "upKindNm")
+    times = outcomes.unionByName(waiting).where("day >= 0").join(species, F.col("desertionNo").eqNullSafe(F.col("_notice")))
+    per_day = times.groupBy("upKindNm", "day").agg(F.sum("_out").alias("n_outcomes"), F.count(F.lit(1)).alias("_n"))
+    # One row for each species and day.
+    by_day = Window.partitionBy("upKindNm").orderBy("day")
+    later = F.sum("_n").over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    risk = per_day.withColumn("n_at_risk", later).where("n_outcomes > 0")
+    left = 1 - F.col("n_outcomes") / F.col("n_at_risk")
+    # The product of the shares; once nobody is left it stays zero.
+    log_left = F.sum(F.when(left > 0, F.log(left)).otherwise(0.0)).over(by_day)
+    share = F.when(F.min(left).over(by_day) <= 0, 0.0).otherwise(F.exp(log_left))
+    return risk.select("upKindNm", "day", "n_at_risk", "n_outcomes", share.alias("share_in_care"))

@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator,
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +21,10 @@ from pawledger.sources.storage import materialize
 from pawledger.vocabulary import ADOPTION, CLOSED, EUTHANASIA, NATURAL_DEATH, RETURNED
 
 SEED = 42
-# Strengths of regularisation to choose from. Where the features say nothing,
-# the strongest keeps every prediction next to the mean.
-PENALTIES = (0.1, 10.0, 1e3, 1e6)
+# Strengths of regularisation to choose from. Where the features say nothing
+# about the length of a notice, the strongest keeps predictions next to the mean.
+ADOPTION_PENALTIES = (0.1, 1.0, 10.0)
+STAY_PENALTIES = (0.1, 10.0, 1e3, 1e6)
 CATEGORICAL = ("upKindNm", "is_mixed", "age_group", "detailed_trait", "province", "sexCd", "neuterYn")
 NUMERIC = ("age_years", "weight_kg")
 MISSING = ("age_missing", "weight_missing")
@@ -93,12 +94,17 @@ def _featurized(train: DataFrame, test: DataFrame, name: str) -> tuple[DataFrame
             materialize(stages.transform(test).select(*keep), f"{name}-test"))
 
 
-def _fit(estimator: LogisticRegression | LinearRegression, evaluator: Evaluator, train: DataFrame) -> Model:
-    """``estimator`` fitted on ``train`` with the regularisation that does best
-    on a fifth of it kept aside."""
-    grid = ParamGridBuilder().addGrid(estimator.regParam, PENALTIES).build()
-    return TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8,
-                                seed=SEED).fit(train)
+def _fit(estimator: LogisticRegression | LinearRegression, evaluator: Evaluator, train: DataFrame,
+         penalties: tuple[float, ...]) -> Model:
+    """``estimator`` fitted on ``train`` with the strongest regularisation
+    whose error, over three folds, is within one standard error of the least."""
+    grid = ParamGridBuilder().addGrid(estimator.regParam, penalties).build()
+    folds = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=SEED,
+                           parallelism=4).fit(train)
+    errors = list(zip(folds.avgMetrics, folds.stdMetrics))
+    least, spread = min(errors)
+    strongest = max(p for p, (error, _) in zip(penalties, errors) if error <= least + spread / 3 ** 0.5)
+    return estimator.copy({estimator.regParam: strongest}).fit(train)
 
 
 def adoption_model_of(clean: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def adoption_model_of(clean: DataFrame) -> DataFrame:
     train, test = _featurized(data.where(~held_out(data) | F.col("desertionNo").isNull()),
                               data.where(held_out(data)), "adoption")
     model = _fit(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
-                 MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"), train)
+                 MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"), train, ADOPTION_PENALTIES)
     return model.transform(test).select("desertionNo", vector_to_array("probability")[1].alias("p_adoption"))
 
 
@@ -125,7 +131,7 @@ def stay_model_of(clean: DataFrame) -> DataFrame:
     train, test = _featurized(data.where(~held_out(data) | F.col("desertionNo").isNull()),
                               data.where(held_out(data)), "stay")
     model = _fit(LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0),
-                 RegressionEvaluator(labelCol="label", metricName="rmse"), train)
+                 RegressionEvaluator(labelCol="label", metricName="rmse"), train, STAY_PENALTIES)
     return model.transform(test).select(
         "desertionNo", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_stay_days"))
 

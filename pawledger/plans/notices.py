@@ -100,3 +100,22 @@ def field_quality(raw: DataFrame) -> DataFrame:
 def validate_notice_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, blank and malformed values per raw notice field."""
     return field_quality(raw_notices(spark, source_dir))
+
+
+def load_reconciliation(raw: DataFrame) -> DataFrame:
+    """Per collection run and range: rows landed, and how many of them were
+    repeats of other notices, set aside for their notice period, or cleaned."""
+    range_of = ["load_id", "fetch_year"]
+    first = cleaning.clean_columns(cleaning.dedup_notices(raw), tuple(range_of))
+    valid = F.coalesce(cleaning.valid_duration(), F.lit(False))
+    kept = first.groupBy(*range_of).agg(F.count(F.lit(1)).alias("_kept"), F.count_if(valid).alias("n_cleaned"))
+    landed = raw.groupBy(*range_of).agg(F.count(F.lit(1)).alias("n_landed"))
+    n = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("_kept", "n_cleaned")}
+    return landed.join(kept, range_of, "left").select(
+        *range_of, "n_landed", (F.col("n_landed") - n["_kept"]).alias("n_repeated"),
+        (n["_kept"] - n["n_cleaned"]).alias("n_quarantined"), n["n_cleaned"].alias("n_cleaned"))
+
+
+def reconcile_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts for every landed row of each collection run."""
+    return load_reconciliation(raw_notices(spark, source_dir))

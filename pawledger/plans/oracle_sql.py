@@ -499,3 +499,57 @@ SELECT l.careRegNo, l.day, l.n_open, m.median_open::BIGINT AS median_open, l.n_o
 FROM l JOIN m ON l.careRegNo = m.careRegNo
 WHERE l.n_open > 2 * m.median_open
 """
+
+
+# Changes of state that follow each other in a notice's history.
+OUTCOME_TRANSITIONS_SQL = f"""
+WITH h AS ({NOTICE_STATE_HISTORY_SQL}),
+t AS (SELECT a.desertionNo, a.processState AS from_state, b.processState AS to_state,
+             epoch_us(b.valid_from) - epoch_us(a.valid_from) AS us
+      FROM h a JOIN h b ON a.desertionNo = b.desertionNo AND b.seq = a.seq + 1)
+SELECT from_state, to_state, count(*) AS n_transitions, count(DISTINCT desertionNo) AS n_notices,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS share_pct,
+       avg(us) / 86400000000.0 AS mean_days
+FROM t GROUP BY from_state, to_state
+"""
+
+# Every landed row of a run is a repeat, set aside or cleaned.
+RECONCILE_LOADS_SQL = f"""
+WITH first AS ({DEDUP_FIRST_NOTICES_SQL}), c AS ({CLEAN_NOTICES_SQL}),
+kept AS (SELECT load_id, fetch_year, count(*) AS n,
+                count(*) FILTER (WHERE EXISTS (SELECT 1 FROM c WHERE c.desertionNo IS NOT DISTINCT FROM first.desertionNo)) AS n_cleaned
+         FROM first GROUP BY ALL)
+SELECT r.load_id, r.fetch_year, count(*) AS n_landed, count(*) - coalesce(any_value(k.n), 0) AS n_repeated,
+       coalesce(any_value(k.n - k.n_cleaned), 0) AS n_quarantined, coalesce(any_value(k.n_cleaned), 0) AS n_cleaned
+FROM notice_raw r LEFT JOIN kept k USING (load_id, fetch_year) GROUP BY ALL
+"""
+
+# Outcome rates per authority before and after the delivered changes.
+REFRESH_AFTER_UPDATES_SQL = over_clean(f"""
+, m AS ({MERGE_NOTICE_UPDATES_SQL}),
+b AS (SELECT c.orgNm, c.processState AS old, m.processState AS new
+      FROM c JOIN m ON c.desertionNo IS NOT DISTINCT FROM m.desertionNo)
+SELECT orgNm, count(*) AS total_cases, count(*) FILTER (WHERE old IS DISTINCT FROM new) AS n_changed,
+       {rate("입양").replace("processState", "old")} AS adoption_before,
+       {rate("입양").replace("processState", "new")} AS adoption_after,
+       {rate("안락사").replace("processState", "old")} AS euthanasia_before,
+       {rate("안락사").replace("processState", "new")} AS euthanasia_after
+FROM b GROUP BY orgNm
+""").replace("\n\n, m AS", ", m AS")
+
+# Kaplan-Meier shares of animals still in care, per species.
+CARE_SURVIVAL_CURVE_SQL = over_clean(f"""
+, waiting AS ({OPEN_NOTICES_AS_OF_SQL}),
+e AS (SELECT DISTINCT ON (update_id) * FROM notice_updates),
+o AS (SELECT desertionNo, arg_min(changed_at, (changed_at, update_id)) AS at FROM e
+      WHERE contains(processState, '종료') AND changed_at <= TIMESTAMP '2026-01-01' GROUP BY desertionNo),
+t AS (SELECT c.upKindNm, CASE WHEN o.at IS NOT NULL THEN o.at::DATE - c.start_date ELSE w.days_open END AS day,
+             o.at IS NOT NULL AS done
+      FROM c LEFT JOIN o USING (desertionNo) LEFT JOIN waiting w ON w.desertionNo IS NOT DISTINCT FROM c.desertionNo
+      WHERE o.at IS NOT NULL OR w.days_open IS NOT NULL),
+d AS (SELECT upKindNm, day, count(*) AS n, count(*) FILTER (WHERE done) AS n_outcomes FROM t WHERE day >= 0 GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY upKindNm ORDER BY day DESC) AS n_at_risk FROM d)
+SELECT upKindNm, CAST(day AS INTEGER) AS day, CAST(n_at_risk AS BIGINT) AS n_at_risk, n_outcomes,
+       product(1 - n_outcomes / n_at_risk) OVER (PARTITION BY upKindNm ORDER BY day) AS share_in_care
+FROM r WHERE n_outcomes > 0
+""").replace("\n\n, waiting AS", ", waiting AS")

@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawledger.functions.numbers import half_up_ratio
+from pawledger.functions.text import contains_any
 from pawledger.operators import updates as ops
+from pawledger.plans.marts import MARTS
 from pawledger.plans.notices import cleaned, write_clean_notices
+from pawledger.plans.refresh import PUBLISHED_PREFIX
+from pawledger.sources.catalog import publish_table
 from pawledger.sources.storage import (
-    committed_attempts, current_path, materialize, set_current, version_name, work_dir, write_version,
+    committed_attempts, current_path, materialize, replace_table, set_current, version_name, work_dir, write_version,
 )
 from pawledger.sources.tables import read_table
+from pawledger.vocabulary import ADOPTION, EUTHANASIA
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
@@ -86,3 +92,36 @@ def time_to_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
 def update_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, late events and largest delivery delay per source system."""
     return ops.delivery_lag(_updates(spark, source_dir))
+
+
+def outcome_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often, and how soon, one outcome state follows another."""
+    return ops.outcome_transitions(notice_state_history(spark, source_dir))
+
+
+def care_survival_curve(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How long animals of each species stay in care until an outcome."""
+    return ops.care_survival(cleaned(spark, source_dir), _updates(spark, source_dir), as_of)
+
+
+def refresh_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applies delivered state changes, rebuilds and publishes the marts from
+    the updated notices, and reports each authority's rates before and after."""
+    clean_path, tables = write_clean_notices(spark, source_dir), work_dir(spark, "tables")
+    merged_path = merge_delivery(spark, clean_path, _updates(spark, source_dir), tables)
+    before, after = spark.read.parquet(clean_path), spark.read.parquet(merged_path)
+    after = after.select(before.columns)
+    marts = {name: replace_table(build(after), tables, name, version_name(merged_path)) for name, build in MARTS.items()}
+    for name, path in marts.items():
+        publish_table(spark, PUBLISHED_PREFIX + name, path)
+    # A cleaned notice has at most one row, also the one that may lack its id.
+    states = after.select(F.col("desertionNo").alias("_id"), F.col("processState").alias("_after"))
+    both = before.select("desertionNo", "orgNm", "processState").join(states, F.col("desertionNo").eqNullSafe(F.col("_id")))
+    words = {"adoption": ADOPTION, "euthanasia": EUTHANASIA}
+    counts = both.groupBy("orgNm").agg(
+        F.count(F.lit(1)).alias("total_cases"), F.count_if(F.col("processState") != F.col("_after")).alias("n_changed"),
+        *[F.count_if(contains_any(c, [w])).alias(f"{n}_{when}") for n, w in words.items()
+          for when, c in (("before", "processState"), ("after", "_after"))])
+    return counts.select("orgNm", "total_cases", "n_changed", *[
+        half_up_ratio(F.col(c), F.col("total_cases"), scale=2, factor=100).alias(c)
+        for c in ("adoption_before", "adoption_after", "euthanasia_before", "euthanasia_after")])

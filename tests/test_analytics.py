@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pawledger.plans import analytics as an
-from pawledger.plans import marts
+from pawledger.plans import marts, notices
 from pawledger.plans import oracle_sql as sql
 from pawledger.plans import updates as up
 from pawledger.sources.pages import is_json
@@ -17,6 +17,10 @@ CASES = [
     ("merge_notice_updates", up.merge_notice_updates, sql.MERGE_NOTICE_UPDATES_SQL, {}),
     ("notice_state_history", up.notice_state_history, sql.NOTICE_STATE_HISTORY_SQL, {}),
     ("open_notices_as_of", up.open_notices_as_of, sql.OPEN_NOTICES_AS_OF_SQL, {}),
+    ("outcome_transitions", up.outcome_transitions, sql.OUTCOME_TRANSITIONS_SQL, {"share_pct": 1e-6, "mean_days": 1e-6}),
+    ("care_survival_curve", up.care_survival_curve, sql.CARE_SURVIVAL_CURVE_SQL, {"share_in_care": 1e-6}),
+    ("refresh_after_updates", up.refresh_after_updates, sql.REFRESH_AFTER_UPDATES_SQL, {}),
+    ("reconcile_loads", notices.reconcile_loads, sql.RECONCILE_LOADS_SQL, {}),
     ("time_to_outcome", up.time_to_outcome, sql.TIME_TO_OUTCOME_SQL, {}),
     ("daily_intake_calendar", an.daily_intake_calendar, sql.DAILY_INTAKE_CALENDAR_SQL, {}),
     ("holiday_surge_summary", an.holiday_surge_summary, sql.HOLIDAY_SURGE_SUMMARY_SQL,
