@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -45,13 +45,13 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
-def fit_language_model(docs: DataFrame, lang: Column | None = None, text: str = "text", id_col: str = "doc_id",
+def fit_language_model(docs: DataFrame, lang: str = "lang", text: str = "text", id_col: str = "doc_id",
                        per_language: int = PER_LANGUAGE, seed: int = 0) -> LanguageModel | None:
     """Learns from at most ``per_language`` texts of each language in ``lang``
     (rows without one are skipped); every fifth of them calibrates. None if no
     row has both a text and a language."""
     rows, buckets, counts, labels, names = labelled_features(
-        docs, F.col("lang") if lang is None else lang, text, id_col, per_language, seed)
+        docs, docs.select(id_col, F.col(lang).alias("label")), text, id_col, per_language, seed)
     if not len(labels):
         return None
     # Texts come ordered by label, so the fifth holds every language in proportion.

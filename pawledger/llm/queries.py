@@ -37,7 +37,7 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.fit_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"), F.col("toxic"))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

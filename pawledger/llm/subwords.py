@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -152,31 +153,42 @@ def train(rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, labels: np.
     return SubwordModel(tuple(names), table, bias)
 
 
-def labelled_features(docs: DataFrame, label: Column, text: str, id_col: str, per_label: int, seed: int = 0
+def labelled_features(docs: DataFrame, labels: DataFrame, text: str, id_col: str, per_label: int, seed: int = 0
                       ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple]:
     """The n-grams of at most ``per_label`` whole texts of each label, counted
-    in tasks, with the labels. The texts are those with the smallest seeded
-    hashes, so the choice does not depend on the layout of the table."""
-    named = docs.select(label.alias("label"), F.col(text).alias("text"), F.xxhash64(F.lit(seed), id_col, text).alias("h"))
-    named = named.where("label is not null and text is not null")
-    names = [r.label for r in named.select("label").distinct().orderBy("label").collect()]
+    in tasks, with the labels, ordered by label.
+
+    ``labels`` has ``id_col`` and ``label``. The ids with the smallest seeded
+    hashes are taken, which does not depend on the layout of the tables, and
+    only their texts are read out of ``docs``. Rows without an id, a label or
+    a text are skipped, and those that repeat an id count once.
+    """
+    known = labels.where(F.col(id_col).isNotNull() & F.col("label").isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
+        F.min("label").alias("label")).withColumn("h", F.xxhash64(F.lit(seed), "_id"))
+    names = [r.label for r in known.select("label").distinct().orderBy("label").collect()]
+    chosen = [known.where(F.col("label") == F.lit(n)).orderBy("h").limit(per_label) for n in names]
+    if not chosen:
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64), ()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(b.num_rows):
-                _, buckets, counts = features([b.column(1)[i].as_py().encode("utf-8", "surrogatepass")])
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0)[i:i + 1], pa.array([buckets.astype(np.int32).tobytes()]), pa.array([counts.astype(np.int32).tobytes()])],
-                    ["label", "buckets", "counts"])
-
-    kind = named.schema["label"].dataType.simpleString()
-    found = []
-    for name in names:
-        few = named.where(F.col("label") == F.lit(name)).orderBy("h").limit(per_label)
-        found += few.select("label", "text").mapInArrow(run, f"label {kind}, buckets binary, counts binary").collect()
-    buckets = [np.frombuffer(r.buckets, np.int32) for r in found]
+                _, buckets, counts = features([b.column(2)[i].as_py().encode("utf-8", "surrogatepass")])
+                packed = [pa.array([v.astype(np.int32).tobytes()]) for v in (buckets, counts)]
+                yield pa.RecordBatch.from_arrays([b.column(0)[i:i + 1], b.column(1)[i:i + 1], *packed],
+                                                 ["label", "h", "buckets", "counts"])
+
+    # At most per_label rows for each label.
+    few = F.broadcast(reduce(DataFrame.unionByName, chosen))
+    texts = docs.where(F.col(text).isNotNull()).join(few, F.col(id_col) == F.col("_id")).dropDuplicates(["_id"])
+    kind = known.schema["label"].dataType.simpleString()
+    found = texts.select("label", "h", F.col(text).alias("text")).mapInArrow(
+        run, f"label {kind}, h long, buckets binary, counts binary").collect()
+    found.sort(key=lambda r: (r.label, r.h))
+    names = sorted({r.label for r in found})
+    buckets, counts = ([np.frombuffer(v, np.int32) for v in column] for column in (
+        [r.buckets for r in found], [r.counts for r in found]))
     rows = np.repeat(np.arange(len(found)), [len(b) for b in buckets])
-    counts = [np.frombuffer(r.counts, np.int32) for r in found]
     return (rows, np.concatenate([np.empty(0, np.int32), *buckets]), np.concatenate([np.empty(0, np.int32), *counts]),
             np.array([names.index(r.label) for r in found], dtype=np.int64), tuple(names))
 

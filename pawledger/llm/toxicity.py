@@ -8,26 +8,27 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pawledger.llm.subwords import SubwordModel, labelled_features, sharpened, softmax, train, with_scores
 
 # Labelled texts of each class that are read for training.
-PER_CLASS = 1500
+PER_CLASS = 1000
 # N-grams of fewer texts say little about others.
 LEAST_TEXTS = 5
 
 
-def fit_toxicity_model(docs: DataFrame, toxic: Column, text: str = "text", id_col: str = "doc_id",
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, text: str = "text", id_col: str = "doc_id",
                        per_class: int = PER_CLASS, seed: int = 0) -> SubwordModel | None:
-    """Learns from at most ``per_class`` texts with ``toxic`` 1 and as many
-    with 0; other rows are skipped. Every fifth of them is kept out of the
+    """Learns from at most ``per_class`` texts whose ids have ``toxic`` 1 in
+    ``labels`` and as many with 0; other rows are skipped. Every fifth of them is kept out of the
     training, to remove small weights and calibrate the score. None if there
     is no row of either class."""
     rows, buckets, counts, labels, names = labelled_features(
-        docs, F.when(toxic.isin(0, 1), toxic).cast("int"), text, id_col, per_class, seed)
+        docs, labels.where(F.col("toxic").isin(0, 1)).select(id_col, F.col("toxic").cast("int").alias("label")), text, id_col,
+        per_class, seed)
     if len(names) < 2:
         return None
     # Texts come ordered by label, so the fifth holds both in proportion.

@@ -36,7 +36,7 @@ def test_without_labels_nothing_is_recognised(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert fit_language_model(docs) is None
     assert identify_language(docs, None).first().language.lang == "und"
-    assert fit_toxicity_model(docs.withColumn("toxic", F.lit(1)), F.col("toxic")) is None
+    assert fit_toxicity_model(docs, docs.select("doc_id", F.lit(1).alias("toxic"))) is None
     assert score_toxicity(docs, None).first().toxicity == 0.5
 
 
@@ -50,7 +50,7 @@ def test_toxicity_of_unseen_misspellings(spark):
             words[rng.randrange(len(words))] = rng.choice(unseen if i % 5 == 0 else insults)
         rows.append((i, " ".join(words), toxic))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity_model(docs.where("doc_id % 5 <> 0"), F.col("toxic"))
+    model = fit_toxicity_model(docs.drop("toxic"), docs.where("doc_id % 5 <> 0"))
     got = score_toxicity(docs.where("doc_id % 5 = 0"), model).collect()
     assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in got) >= 0.97 * len(got)
     odd = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "123", 1)], docs.schema)
