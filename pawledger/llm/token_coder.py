@@ -20,17 +20,17 @@ import numpy as np
 
 BLOCK_IDS = 4096
 #: Blocks coded side by side.
-LANES = 2048
+LANES = 1024
 
 _CONTEXTS = 2048
-_SUFFIXES = 1024
+_SUFFIXES = 256
 _NIBBLES = 1 + 16 + 256 + _SUFFIXES
 _BITS = 15
 _TOTAL = 1 << _BITS
 _RATE = 5
 _LOW = np.uint64((1 << 32) - 1)
 # Where each of 16 frequencies begins after symbol s alone was ever seen.
-_SEEN = np.array([[i if i <= s else _TOTAL - 16 + i for i in range(16)] for s in range(16)], np.int32)
+_SEEN = np.array([[i if i <= s else _TOTAL - 16 + i for i in range(16)] for s in range(16)], np.int16)
 
 
 class _Encoder:
@@ -145,14 +145,15 @@ class _Models:
         known = np.zeros(len(at), np.int32)
         for level, first in enumerate((0, 1, 17, 273)):
             row = at * _NIBBLES + first + (known if level < 3 else (known * 0x9E5) % _SUFFIXES)
-            starts = self.starts[row].astype(np.int32)
+            starts = self.starts[row]
             if ids is None:
-                symbol = (starts <= coder.target(at)[:, None]).sum(axis=1, dtype=np.int32) - 1
+                below = starts <= coder.target(at).astype(np.int16)[:, None]
+                symbol = np.bitwise_count(below.view(np.uint64)).sum(axis=1, dtype=np.int32) - 1
             else:
                 symbol = (ids >> (12 - 4 * level)) & 15
             each = np.arange(len(at))
-            start = starts[each, symbol]
-            stop = np.where(symbol < 15, starts[each, np.minimum(symbol + 1, 15)], _TOTAL)
+            start = starts[each, symbol].astype(np.int32)
+            stop = np.where(symbol < 15, starts[each, np.minimum(symbol + 1, 15)].astype(np.int32), _TOTAL)
             coder.code(at, start, stop - start)
             starts += (_SEEN[symbol] - starts) >> _RATE
             self.starts[row] = starts

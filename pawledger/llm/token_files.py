@@ -25,9 +25,9 @@ from pawledger.sources.storage import materialize, work_dir
 # A segment ends with the document that fills it.
 SEGMENT_IDS = token_coder.BLOCK_IDS * token_coder.LANES
 # Words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # Texts split into words together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 FILE_SCHEMA = "first long, file string, segment int, offset long, length long, n_ids long"
 
@@ -41,7 +41,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number for each text."""
@@ -52,10 +52,10 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, distinct
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.int32)
+            self.known[word] = np.array(found.ids, np.uint16).tobytes()
         of_word = [self.known[w] for w in distinct]
-        lengths = np.array([len(i) for i in of_word], np.int64)
-        pool, begin = np.concatenate([np.empty(0, np.int32), *of_word]), np.cumsum(lengths) - lengths
+        lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 2
+        pool, begin = np.frombuffer(b"".join(of_word), np.uint16), np.cumsum(lengths) - lengths
         order = coded.indices.to_numpy()
         size = lengths[order]
         ends = np.cumsum(size)
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, text: s
                 ids, lengths = _tokenizer(definition.value).encode(batch.column(1)[first:last])
                 ends = np.cumsum(lengths)
                 for doc, begin, end in zip(batch.column(0)[first:last].to_pylist(), ends - lengths, ends):
-                    held += [ids[begin:end], np.array([end_id], np.int32)]
+                    held += [ids[begin:end], np.array([end_id], np.uint16)]
                     listed.append((doc, int(end - begin) + 1))
                     size += int(end - begin) + 1
                     if size >= SEGMENT_IDS:
