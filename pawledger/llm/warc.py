@@ -214,8 +214,10 @@ class CaptureIndex:
                 yield _batch(found, _CAPTURE)
             read.close()
 
+        # An explicit number of tasks, because few bytes of keys can mean many bytes to read.
+        parts = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         routed = urls.select(F.col(url).cast("string").alias("url")).distinct().mapInArrow(route, "file int, key string").distinct()
-        return routed.repartition("file").sortWithinPartitions("file", "key").mapInArrow(search, CAPTURE_SCHEMA)
+        return routed.repartition(parts, "file").sortWithinPartitions("file", "key").mapInArrow(search, CAPTURE_SCHEMA)
 
 
 def read_records(captures: DataFrame) -> DataFrame:
@@ -233,5 +235,6 @@ def read_records(captures: DataFrame) -> DataFrame:
         read.close()
 
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    return captures.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions(
+    parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return captures.select("file", "offset", "length").repartition(parts, "file", stretch).sortWithinPartitions(
         "file", "offset").mapInArrow(run, RECORD_SCHEMA)
