@@ -19,7 +19,9 @@ old version or the new one and never a mixture.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,25 +63,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# How Hadoop describes a file; the access time, which reading changes, is left out.
+_FILE_STATUS = re.compile(r"\{path=([^;]*);.*?\blength=(\d+);.*?\bmodification_time=(\d+);")
+
+
+def _plain_path(path: str) -> str:
+    """A path without scheme and host."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+
+
 def input_fingerprint(spark: SparkSession, df: DataFrame, *salt: str) -> str:
     """A short digest of the files a DataFrame reads (path, length and
-    modification time, one listing call per folder), plus ``salt``."""
+    modification time), plus ``salt``. The driver makes one call for the list
+    of files and one for each folder, however many files there are."""
     jvm = spark.sparkContext._jvm
-    by_parent: dict[str, set[str]] = {}
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        by_parent.setdefault(path.getParent().toString(), set()).add(path.toUri().getPath())
+    as_text = jvm.org.apache.commons.lang3.ArrayUtils.toString
+    # Spark reports its input files URL-encoded.
+    files = [unquote(f) for f in re.split(r",(?=[A-Za-z][A-Za-z0-9+.-]*:/)", as_text(df._jdf.inputFiles())[1:-1])]
+    wanted = {_plain_path(f) for f in files if f}
     h = hashlib.sha256()
-    for parent in sorted(by_parent):
-        wanted = by_parent[parent]
+    for parent in sorted({f.rsplit("/", 1)[0] for f in files if f}):
         p, fs = _jvm_path(spark, parent)
-        seen = {}
-        for st in fs.listStatus(p):
-            name = st.getPath().toUri().getPath()
-            if name in wanted:
-                seen[name] = f"{st.getLen()}|{st.getModificationTime()}"
-        for name in sorted(wanted):
-            h.update(f"{name}|{seen.get(name, '?')}\n".encode())
+        for path, length, changed in sorted(_FILE_STATUS.findall(as_text(fs.listStatus(p)))):
+            if _plain_path(path) in wanted:
+                h.update(f"{path}|{length}|{changed}\n".encode())
     for s in salt:
         h.update(s.encode())
     return h.hexdigest()[:16]
