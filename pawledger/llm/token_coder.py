@@ -18,9 +18,9 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 #: Blocks coded side by side.
-LANES = 1024
+LANES = 2048
 
 _CONTEXTS = 2048
 _SUFFIXES = 256
@@ -29,8 +29,14 @@ _BITS = 15
 _TOTAL = 1 << _BITS
 _RATE = 5
 _LOW = np.uint64((1 << 32) - 1)
+# Sixteen 16-bit numbers kept as one item, which numpy moves much faster.
+_ROW = np.dtype("V32")
 # Where each of 16 frequencies begins after symbol s alone was ever seen.
-_SEEN = np.array([[i if i <= s else _TOTAL - 16 + i for i in range(16)] for s in range(16)], np.int16)
+_SEEN = np.array([[i if i <= s else _TOTAL - 16 + i for i in range(16)] for s in range(16)], np.int16).view(_ROW).ravel()
+
+
+def _numbers(rows: np.ndarray) -> np.ndarray:
+    return rows.view(np.int16).reshape(-1, 16)
 
 
 class _Encoder:
@@ -41,11 +47,11 @@ class _Encoder:
         self.lanes: list[np.ndarray] = []
         self.words: list[np.ndarray] = []
 
-    def code(self, at: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+    def code(self, at: slice | np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         part = self.range[at] >> np.uint64(_BITS)
         low, width = self.low[at] + part * start.astype(np.uint64), part * size.astype(np.uint64)
         short = np.flatnonzero(width <= _LOW)
-        self.lanes.append(at[short].astype(np.int32))
+        self.lanes.append((short if isinstance(at, slice) else at[short]).astype(np.int32))
         self.words.append((low[short] >> np.uint64(32)).astype(np.int64))
         low[short] = (low[short] & _LOW) << np.uint64(16)
         width[short] <<= np.uint64(16)
@@ -77,15 +83,15 @@ class _Decoder:
             self.value = (self.value << np.uint64(16)) | self.words[self.next]
             self.next += 1
 
-    def target(self, at: np.ndarray) -> np.ndarray:
+    def target(self, at: slice | np.ndarray) -> np.ndarray:
         """The place of the next symbol among all frequencies."""
         return np.minimum(self.value[at] // (self.range[at] >> np.uint64(_BITS)), np.uint64(_TOTAL - 1)).astype(np.int32)
 
-    def code(self, at: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+    def code(self, at: slice | np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         part = self.range[at] >> np.uint64(_BITS)
         value, width = self.value[at] - part * start.astype(np.uint64), part * size.astype(np.uint64)
         short = np.flatnonzero(width <= _LOW)
-        lanes = at[short]
+        lanes = short if isinstance(at, slice) else at[short]
         value[short] = (value[short] << np.uint64(16)) | self.words[np.minimum(self.next[lanes], len(self.words) - 1)]
         width[short] <<= np.uint64(16)
         self.next[lanes] += 1
@@ -100,7 +106,7 @@ class _Models:
         self.after_two, self.after_one = (np.zeros(lanes * _CONTEXTS, np.int32) for _ in range(2))
         self.trust = [np.full(lanes * 8, 0.3), np.full(lanes * 16, 0.3), np.full(lanes, 0.3)]
         self.weight = np.full((3, lanes), 1 / 3)
-        self.starts = np.tile(np.arange(0, _TOTAL, _TOTAL // 16, dtype=np.int16), (lanes * _NIBBLES, 1))
+        self.starts = np.tile(np.arange(0, _TOTAL, _TOTAL // 16, dtype=np.int16), lanes * _NIBBLES).view(_ROW)
         self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
 
     def step(self, coder: _Encoder | _Decoder, at: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
@@ -109,16 +115,17 @@ class _Models:
         last, before = self.last[:n], self.before[:n]
         two = at * _CONTEXTS + ((last * 40503 + before * 30011) >> 4) % _CONTEXTS
         one = at * _CONTEXTS + last % _CONTEXTS
-        second, first = self.after_two[two], self.after_one[one]
+        second, first = self.after_two.take(two), self.after_one.take(one)
         sure_two, sure_one = second & 7, first & 7
         guess = np.where(sure_two > 0, second, first) >> 3
         places = (at * 8 + sure_two, at * 16 + sure_one + 8 * (second >> 3 == first >> 3), at)
-        chances = [t[p] for t, p in zip(self.trust, places)]
+        chances = [t.take(p) for t, p in zip(self.trust, places)]
         weight = self.weight[:, :n]
         mixed = weight[0] * chances[0] + weight[1] * chances[1] + weight[2] * chances[2]
         hits = np.clip((mixed * _TOTAL).astype(np.int32), 32, _TOTAL - 32)
-        hit = coder.target(at) < hits if ids is None else ids == guess
-        coder.code(at, np.where(hit, 0, hits), np.where(hit, hits, _TOTAL - hits))
+        everyone = slice(0, n)
+        hit = coder.target(everyone) < hits if ids is None else ids == guess
+        coder.code(everyone, np.where(hit, 0, hits), np.where(hit, hits, _TOTAL - hits))
 
         # Each order's weight follows the probability it gave to what came.
         total = 0.0
@@ -142,21 +149,20 @@ class _Models:
         return found
 
     def _spell(self, coder: _Encoder | _Decoder, at: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        known = np.zeros(len(at), np.int32)
+        known, first_of_row = np.zeros(len(at), np.int32), 16 * np.arange(len(at))
         for level, first in enumerate((0, 1, 17, 273)):
             row = at * _NIBBLES + first + (known if level < 3 else (known * 0x9E5) % _SUFFIXES)
-            starts = self.starts[row]
+            starts = _numbers(self.starts.take(row))
             if ids is None:
-                below = starts <= coder.target(at).astype(np.int16)[:, None]
-                symbol = np.bitwise_count(below.view(np.uint64)).sum(axis=1, dtype=np.int32) - 1
+                below = np.bitwise_count((starts <= coder.target(at).astype(np.int16)[:, None]).view(np.uint64))
+                symbol = below[:, 0].astype(np.int32) + below[:, 1] - 1
             else:
                 symbol = (ids >> (12 - 4 * level)) & 15
-            each = np.arange(len(at))
-            start = starts[each, symbol].astype(np.int32)
-            stop = np.where(symbol < 15, starts[each, np.minimum(symbol + 1, 15)].astype(np.int32), _TOTAL)
+            place = first_of_row + symbol
+            start = starts.ravel().take(place).astype(np.int32)
+            stop = np.where(symbol < 15, starts.ravel().take(place + 1, mode="clip").astype(np.int32), _TOTAL)
             coder.code(at, start, stop - start)
-            starts += (_SEEN[symbol] - starts) >> _RATE
-            self.starts[row] = starts
+            self.starts[row] = (starts + ((_numbers(_SEEN.take(symbol)) - starts) >> _RATE)).view(_ROW).ravel()
             known = known * 16 + symbol
         return known
 
