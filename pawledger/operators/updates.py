@@ -60,20 +60,6 @@ def apply_deliveries(stored: DataFrame, events: DataFrame) -> DataFrame:
         else (F.col(c) + F.coalesce("_n", F.lit(0))).alias(c) if c == "n_updates" else F.col(c) for c in stored.columns])
 
 
-def merge_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
-    """The cleaned rows with ``processState`` replaced by each notice's
-    latest state, plus ``last_changed_at`` and ``n_updates``. Events naming
-    no cleaned notice change nothing."""
-    latest = latest_states(state_events(updates)).select(
-        "desertionNo", F.col("processState").alias("_new_state"),
-        F.col("changed_at").alias("last_changed_at"), "n_updates")
-    merged = clean.join(latest, "desertionNo", "left")
-    return merged.select(
-        *[F.coalesce(F.col("_new_state"), F.col(c)).alias(c) if c == "processState" else F.col(c)
-          for c in clean.columns],
-        "last_changed_at", F.coalesce(F.col("n_updates"), F.lit(0)).alias("n_updates"))
-
-
 def unknown_notice_events(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """Distinct events naming a notice that the cleaned table lacks."""
     events = distinct_events(updates)
