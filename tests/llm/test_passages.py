@@ -53,6 +53,21 @@ def test_repeated_passages_keep_the_earliest(spark):
     assert repeated_passages(table.limit(0)).count() == 0
 
 
+def test_repeated_short_lines_go(spark):
+    """The texts are made up for the test."""
+    rng = random.Random(5)
+    own = [" ".join(sentences(rng, 2)) for _ in range(6)]
+    notice, two = "All rights reserved by us.", "Read on. Tell your friends."
+    docs = {0: f"{own[0]} {notice}", 1: f"{own[1]}\n{notice}\nRead more.\n{two}", 2: f"{notice}\n{own[2]}\nRead more.\n",
+            3: f"{own[3]}\n  all rights  RESERVED by us.\n{two}\n{own[4]}", 4: f"{own[5]} {two} {notice}\nRead on."}
+    table = spark.createDataFrame([(d, t, "x") for d, t in docs.items()], SCHEMA)
+    found = repeated_passages(table)
+    got = sorted((r.doc, docs[r.doc][r.start:r.stop], r.words, r.kept_in) for r in found.collect())
+    assert got == [(2, f"{notice}\n", 5, 1), (3, f"  all rights  RESERVED by us.\n{two}\n", 10, 1)]
+    cleaned = {r.doc_id: r.text for r in remove_passages(table, found).collect()}
+    assert cleaned == docs | {2: f"{own[2]}\nRead more.\n", 3: f"{own[3]}\n{own[4]}"}
+
+
 def edits_within(text, passage):
     """Fewest edits that turn the passage into some part of the text."""
     row = [0] * (len(text) + 1)
