@@ -134,21 +134,32 @@ class Passages:
             return None
         return int(start[end]), low + len(text) + end, int(cost[end])
 
-    def search(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``(item, start, stop, edits)`` of every passage in ``data``, each place once."""
-        found: dict[tuple[int, int], tuple[int, int]] = {}
-        for item, low in zip(*self.regions(data)):
-            aligned = self.align(data, int(item), int(low))
-            if aligned:
-                start, stop, edits = aligned
-                key = (int(item), stop)
-                if key not in found or edits < found[key][1]:
-                    found[key] = (start, edits)
-        last: dict[int, int] = {}
-        for (item, stop), (start, edits) in sorted(found.items()):
-            if start >= last.get(item, -1):
-                last[item] = stop
-                yield item, start, stop, edits
+    def search(self, documents: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
+        """``(document, item, start, stop, edits)`` of every passage in the documents, each place once."""
+        # The documents are filtered together, with a byte between that no passage has.
+        gap = np.full(1, 255, np.uint8)
+        starts = np.cumsum([0, *(len(d) + 1 for d in documents)])
+        found: dict[tuple[int, int, int], tuple[int, int]] = {}
+        for item, low in zip(*self.regions(np.concatenate([x for d in documents for x in (d, gap)]))):
+            length, edits = int(self.lengths[item]), int(self.edits[item])
+            first, last = int(low) - edits, int(low) + length + 3 * edits + 2
+            # A band can reach into neighbouring documents; each is aligned by itself.
+            for nth in range(max(0, int(np.searchsorted(starts, first, "right")) - 1), len(documents)):
+                start = int(starts[nth])
+                if start >= last:
+                    break
+                if min(last, start + len(documents[nth])) - max(first, start) < length - edits:
+                    continue
+                aligned = self.align(documents[nth], int(item), int(low) - start)
+                if aligned:
+                    key = (nth, int(item), aligned[1])
+                    if key not in found or aligned[2] < found[key][1]:
+                        found[key] = (aligned[0], aligned[2])
+        ends: dict[tuple[int, int], int] = {}
+        for (nth, item, stop), (start, edits) in sorted(found.items()):
+            if start >= ends.get((nth, item), -1):
+                ends[nth, item] = stop
+                yield nth, item, start, stop, edits
 
 
 def _blocks(benchmark: DataFrame, text: str, id_col: str) -> Iterator[list[tuple[int, str]]]:
@@ -173,24 +184,19 @@ def _matches(docs: DataFrame, items: list[tuple[int, str]], edit_share: float) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(shared.value, edit_share)
-        gap = np.full(1, 255, np.uint8)
         for batch in batches:
             rows, texts, first = [], batch.column(1), 0
             while first < batch.num_rows:
-                # Several short documents are filtered together, with a byte between that no passage has.
-                pieces, starts, size = [], [], 0
+                pieces, size = [], 0
                 last = first
                 while last < batch.num_rows and (last == first or size < SLICE_BYTES):
-                    piece = plain(texts[last].as_py())
-                    starts.append(size)
-                    pieces += [piece, gap]
-                    size += len(piece) + 1
+                    pieces.append(plain(texts[last].as_py()))
+                    size += len(pieces[-1]) + 1
                     last += 1
-                for item, start, stop, edits in passages.search(np.concatenate(pieces)):
-                    nth = int(np.searchsorted(starts, (start + stop) // 2, "right")) - 1
+                for nth, item, start, stop, edits in passages.search(pieces):
                     row = first + nth
-                    span = (max(0, start - starts[nth]), min(stop - starts[nth], len(pieces[2 * nth])))
-                    rows.append((batch.column(0)[row].as_py(), passages.ids[item], *_offsets(texts[row].as_py(), span), edits))
+                    rows.append((batch.column(0)[row].as_py(), passages.ids[item],
+                                 *_offsets(texts[row].as_py(), [start, stop]), edits))
                 first = last
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(

@@ -106,3 +106,13 @@ def test_benchmark_passages_equal_plain_alignment(spark):
             assert docs[r.doc][r.start:r.stop].lower().split() == items[r.item].lower().split()
     assert {r.doc_id for r in drop_contaminated(table, benchmark).collect()} == set(docs) - {d for d, _ in want}
     assert benchmark_matches(table, benchmark.limit(0)).count() == benchmark_matches(table.limit(0), benchmark).count() == 0
+
+
+def test_cut_benchmark_passages_in_neighbouring_documents(spark):
+    """A passage that lacks its first letters is found whatever the document before ends with."""
+    passage = " ".join(sentences(random.Random(6), 3))
+    docs = [(0, f"Before it. {passage}", "x"), *((i, passage[2:], "x") for i in range(1, 6))]
+    table = spark.createDataFrame(docs, SCHEMA).coalesce(1)
+    got = benchmark_matches(table, spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    assert sorted((r.doc, r.start, r.stop, r.edits) for r in got) == [
+        (0, 11, 11 + len(passage), 0), *((i, 0, len(passage) - 2, 2) for i in range(1, 6))]
