@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.llm import (
-    decontamination, language_id, line_dedup, mixing, sharding, simhash, token_files, toxicity, warc,
+    decontamination, language_id, line_dedup, mixing, sharding, simhash, token_files, toxicity, url_filter, warc,
 )
 from pawledger.sources.tables import read_table
 
@@ -94,3 +94,14 @@ def token_file_contents(spark: SparkSession, source_dir: str) -> DataFrame:
     found = token_files.read_token_files(segments)
     return found.select(F.col("doc").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"),
                         crc32_of_ids("ids").alias("ids_crc32"))
+
+
+# Which web pages the corpus takes: host, folder of the path, and verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each web page's URL is allowed, and the rule that says so."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules).select("page_id", "url_rule.*")
