@@ -3,16 +3,20 @@ and classification of the raw landing table ``notice_raw``."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.text import blank, compact_date, first_decimal
 from pawledger.operators import cleaning
 from pawledger.operators.classify import classify_notices as _classify
-from pawledger.sources.storage import input_fingerprint, replace_table, work_dir
+from pawledger.sources.storage import input_fingerprint, materialize, replace_table, work_dir
 from pawledger.sources.tables import read_table
 from pawledger.vocabulary import SOURCE_FIELDS
 
+log = logging.getLogger(__name__)
+
 RAW_COLUMNS = (*SOURCE_FIELDS, "load_id", "fetch_year", "page_no", "item_no", "fetched_at")
 
 
@@ -102,20 +106,38 @@ def validate_notice_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_quality(raw_notices(spark, source_dir))
 
 
-def load_reconciliation(raw: DataFrame) -> DataFrame:
+def load_reconciliation(raw: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per collection run and range: rows landed, and how many of them were
-    repeats of other notices, set aside for their notice period, or cleaned."""
+    repeats of other notices, set aside for their notice period, or cleaned.
+
+    The last two are counted in the written tables, so rows that got lost on
+    the way to them are missing from the sum of the parts."""
     range_of = ["load_id", "fetch_year"]
-    first = cleaning.clean_columns(cleaning.dedup_notices(raw), tuple(range_of))
-    valid = F.coalesce(cleaning.valid_duration(), F.lit(False))
-    kept = first.groupBy(*range_of).agg(F.count(F.lit(1)).alias("_kept"), F.count_if(valid).alias("n_cleaned"))
+    written = clean.select("desertionNo", F.lit(1).alias("_clean"), F.lit(0).alias("_aside")).unionByName(
+        quarantine.select("desertionNo", F.lit(0).alias("_clean"), F.lit(1).alias("_aside"))).groupBy(
+        F.col("desertionNo").alias("_id")).agg(F.sum("_clean").alias("_clean"), F.sum("_aside").alias("_aside"))
+    # Deduplication keeps one row of each id.
+    kept = cleaning.dedup_notices(raw).select("desertionNo", *range_of).join(
+        written, F.col("desertionNo").eqNullSafe(F.col("_id")), "left").groupBy(*range_of).agg(
+        F.count(F.lit(1)).alias("_kept"), F.sum("_clean").alias("n_cleaned"), F.sum("_aside").alias("n_quarantined"))
     landed = raw.groupBy(*range_of).agg(F.count(F.lit(1)).alias("n_landed"))
-    n = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("_kept", "n_cleaned")}
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("_kept", "n_cleaned", "n_quarantined")}
     return landed.join(kept, range_of, "left").select(
         *range_of, "n_landed", (F.col("n_landed") - n["_kept"]).alias("n_repeated"),
-        (n["_kept"] - n["n_cleaned"]).alias("n_quarantined"), n["n_cleaned"].alias("n_cleaned"))
+        n["n_quarantined"].alias("n_quarantined"), n["n_cleaned"].alias("n_cleaned"))
+
+
+def incomplete_loads(report: DataFrame) -> DataFrame:
+    """The rows of a reconciliation whose parts do not add up to the landed rows."""
+    return report.where(F.col("n_landed") != F.col("n_repeated") + F.col("n_quarantined") + F.col("n_cleaned"))
 
 
 def reconcile_loads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accounts for every landed row of each collection run."""
-    return load_reconciliation(raw_notices(spark, source_dir))
+    """Accounts for every landed row of each collection run, and warns of
+    loads whose rows are not all accounted for."""
+    clean, aside = clean_notices(spark, source_dir), quarantine_invalid_notices(spark, source_dir)
+    report = materialize(load_reconciliation(raw_notices(spark, source_dir), clean, aside), "reconciliation")
+    for r in incomplete_loads(report).orderBy("load_id", "fetch_year").limit(20).collect():
+        log.warning("load %s, %s: %s of %s landed rows are unaccounted for", r.load_id, r.fetch_year,
+                    r.n_landed - r.n_repeated - r.n_quarantined - r.n_cleaned, r.n_landed)
+    return report

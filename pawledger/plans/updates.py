@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pawledger.sources.storage import (
 from pawledger.sources.tables import read_table
 from pawledger.vocabulary import ADOPTION, EUTHANASIA
 
+# What is kept of a delivered event.
+DELIVERED = ("update_id", "desertionNo", "processState", "changed_at")
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
 
@@ -27,45 +30,57 @@ def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "notice_updates")
 
 
-def merge_delivery(spark: SparkSession, clean_path: str, events: DataFrame, root: str) -> str:
-    """Applies the events that were not applied before to the stored table
-    ``notices_current`` and returns the folder of its current version.
+def merge_delivery(spark: SparkSession, clean_path: str, events: DataFrame, root: str, log: str) -> str:
+    """Adds the events that were not delivered before to the stored notices and
+    returns the folder of the current version of table ``notices_current``.
 
-    The stored table starts as the cleaned notices at ``clean_path``, and
-    starts again when those change. Beside each version lies the list of
-    events applied to it, under the same version name; both take effect
-    together when the version becomes current. Repeating a delivery changes
-    nothing.
+    Every delivery's new events are kept in the folder ``log``, one batch after
+    another. The stored notices start as the cleaned ones at
+    ``clean_path``; when those change, all events delivered so far are applied
+    to the new ones. A version's name tells the cleaned notices and the number
+    of batches in it, so a merge that stopped after its batch was written is
+    finished by the next one. Repeating a delivery changes nothing. One merge
+    may run at a time.
     """
-    table, applied_table = f"{root}/notices_current", f"{root}/applied_updates"
-    base, now = version_name(clean_path), current_path(spark, table)
-    ids = ops.distinct_events(events)
-    if now and f"/v={base}-" in now:
-        version = now.rsplit("/", 2)[-2]
-        stored = spark.read.parquet(now)
-        applied = spark.read.parquet(committed_attempts(spark, f"{applied_table}/{version}")[0])
-        ids = ids.join(applied, "update_id", "left_anti")
-        if ids.isEmpty():
-            return now
-    else:
-        stored = spark.read.parquet(clean_path).withColumns({
-            "last_changed_at": F.lit(None).cast("timestamp_ntz"), "last_update_id": F.lit(None).cast("long"),
-            "n_updates": F.lit(0).cast("long")})
-        applied = None
-    new = materialize(ids, "delivery")
-    version = f"v={base}-{uuid.uuid4().hex[:16]}"
-    done = new.select("update_id")
-    write_version(done if applied is None else applied.unionByName(done), f"{applied_table}/{version}")
-    path = write_version(ops.apply_deliveries(stored, new), f"{table}/{version}")
+    table = f"{root}/notices_current"
+    batches = _delivered(spark, log)
+    new = ops.distinct_events(events).select(*DELIVERED)
+    if batches:
+        new = new.join(spark.read.parquet(*batches).select("update_id"), "update_id", "left_anti")
+    new = materialize(new, "delivery")
+    if not batches or not new.isEmpty():
+        batches.append(write_version(new, f"{log}/batch={len(batches):08d}"))
+    base, now = clean_path.rstrip("/").rsplit("/", 2)[-2], current_path(spark, table)
+    stored = re.search(rf"/{re.escape(base)}-(\d+)/", now or "")
+    done = int(stored[1]) if stored else 0
+    if done == len(batches):
+        return now
+    notices = spark.read.parquet(now) if stored else spark.read.parquet(clean_path).withColumns({
+        "last_changed_at": F.lit(None).cast("timestamp_ntz"), "last_update_id": F.lit(None).cast("long"),
+        "n_updates": F.lit(0).cast("long")})
+    path = write_version(ops.apply_deliveries(notices, spark.read.parquet(*batches[done:])), f"{table}/{base}-{len(batches):08d}")
     set_current(spark, path)
     return path
 
 
+def _delivered(spark: SparkSession, log: str) -> list[str]:
+    """The written batches of delivered events, in order, one attempt of each."""
+    chosen: dict[str, str] = {}
+    for attempt in committed_attempts(spark, f"{log}/batch=*"):
+        chosen.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return [chosen[batch] for batch in sorted(chosen)]
+
+
+def _merge(spark: SparkSession, source_dir: str, clean_path: str) -> str:
+    """Merges the updates of a landing folder, whose deliveries have a log of their own."""
+    log = work_dir(spark, "delivered_updates", hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12])
+    return merge_delivery(spark, clean_path, _updates(spark, source_dir), work_dir(spark, "tables"), log)
+
+
 def merge_notice_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applies newly delivered state changes to the stored notices and
     returns, per notice, its state, last change and number of changes."""
-    path = merge_delivery(spark, write_clean_notices(spark, source_dir), _updates(spark, source_dir),
-                          work_dir(spark, "tables"))
+    path = _merge(spark, source_dir, write_clean_notices(spark, source_dir))
     return spark.read.parquet(path).select("desertionNo", "processState", "last_changed_at", "n_updates")
 
 
@@ -108,7 +123,7 @@ def refresh_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applies delivered state changes, rebuilds and publishes the marts from
     the updated notices, and reports each authority's rates before and after."""
     clean_path, tables = write_clean_notices(spark, source_dir), work_dir(spark, "tables")
-    merged_path = merge_delivery(spark, clean_path, _updates(spark, source_dir), tables)
+    merged_path = _merge(spark, source_dir, clean_path)
     before, after = spark.read.parquet(clean_path), spark.read.parquet(merged_path)
     after = after.select(before.columns)
     marts = {name: replace_table(build(after), tables, name, version_name(merged_path)) for name, build in MARTS.items()}

@@ -18,9 +18,12 @@ old version or the new one and never a mixture.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import re
 import uuid
+import zipfile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,11 +85,16 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, *salt: str) -> str:
     files = [unquote(f) for f in re.split(r",(?=[A-Za-z][A-Za-z0-9+.-]*:/)", as_text(df._jdf.inputFiles())[1:-1])]
     wanted = {_plain_path(f) for f in files if f}
     h = hashlib.sha256()
+    matched = set()
     for parent in sorted({f.rsplit("/", 1)[0] for f in files if f}):
         p, fs = _jvm_path(spark, parent)
         for path, length, changed in sorted(_FILE_STATUS.findall(as_text(fs.listStatus(p)))):
             if _plain_path(path) in wanted:
+                matched.add(_plain_path(path))
                 h.update(f"{path}|{length}|{changed}\n".encode())
+    if matched != wanted:
+        # Without its state a changed file would pass for an unchanged one.
+        raise RuntimeError(f"no file status for {len(wanted - matched)} input files, such as {min(wanted - matched)}")
     for s in salt:
         h.update(s.encode())
     return h.hexdigest()[:16]
@@ -159,10 +167,31 @@ def version_name(path: str) -> str:
     return f"{version.removeprefix('v=')}-{attempt.removeprefix('attempt=')}"
 
 
+@functools.cache
+def _code_digest() -> bytes:
+    """A digest of the library's source, which holds the rules of every table."""
+    root, h = pathlib.Path(__file__).parent.parent, hashlib.sha256()
+    # An archive that was given to spark-submit holds the same files.
+    if root.is_dir():
+        for path in sorted(root.rglob("*.py")):
+            h.update(path.relative_to(root).as_posix().encode() + path.read_bytes())
+    else:
+        with zipfile.ZipFile(next(p for p in root.parents if p.is_file())) as archive:
+            for name in sorted(n for n in archive.namelist() if n.endswith(".py")):
+                h.update(name.encode() + archive.read(name))
+    return h.digest()
+
+
+# Numbers that Spark gives to columns and variables anew in every session.
+_SESSION_NUMBERS = re.compile(r"#\d+L?|(?<=[a-z])_\d+\b|\bplan_id=\d+")
+
+
 def versioned(df: DataFrame, inputs: str) -> str:
     """A version name for a table derived from ``inputs`` (a fingerprint): it
-    changes with the inputs and with the query that defines the table."""
-    return f"{inputs}-{df.semanticHash() & 0xFFFFFFFF:08x}"
+    changes with the inputs, with the query that defines the table, and with
+    the library's code, and is the same in every session."""
+    plan = _SESSION_NUMBERS.sub("", df._jdf.queryExecution().analyzed().toString())
+    return f"{inputs}-{hashlib.sha256(_code_digest() + plan.encode()).hexdigest()[:8]}"
 
 
 def replace_table(df: DataFrame, root: str, name: str, inputs: str) -> str:
