@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.plans import analytics, estimates, ingest, marts, models, notices, refresh, updates
+from pawledger.plans import analytics, collection, estimates, factors, ingest, marts, models, notices, refresh, updates
 from pawledger.streaming import files as stream_files
 from pawledger.streaming import notices as stream_notices
 from pawledger.streaming import pages as stream_pages
@@ -35,7 +35,8 @@ JOBS: dict[str, Job] = _named(
     (refresh, ["refresh_marts", "publish_mart_tables", "resume_refresh_after_failure"]),
     (ingest, ["collect_page_records", "ingest_audit", "collection_resume_points", "collect_raw_notices",
               "merge_page_records", "read_landed_csv", "profile_landed_csv", "clean_landed_csv",
-              "raw_csv_round_trip"]),
+              "raw_csv_round_trip", "inferred_csv_types", "reply_field_inventory"]),
+    (collection, ["collection_runs_to_marts", "refresh_from_all_sources"]),
     (updates, ["merge_notice_updates", "notice_state_history", "open_notices_as_of", "time_to_outcome",
                "update_delivery_lag", "unknown_notice_updates", "outcome_transitions",
                "care_survival_curve", "refresh_after_updates"]),
@@ -48,7 +49,9 @@ JOBS: dict[str, Job] = _named(
     (estimates, ["audit_sample_per_authority", "approx_distinct_notices_by_authority",
                  "approx_stay_days_quantiles", "approx_frequent_places", "sampled_outcome_rates",
                  "repost_clusters"]),
-    (models, ["authority_outcome_clusters", "adoption_factor_model", "stay_duration_model"]),
+    (factors, ["note_term_outcomes", "authority_adoption_vs_expected", "outcomes_by_level", "adopted_trait_sets",
+               "adoption_and_stay_effects"]),
+    (models, ["authority_outcome_clusters", "adoption_factor_model", "stay_duration_model", "daily_finds_forecast"]),
     (stream_notices, ["stream_clean_notices", "stream_dedup_notices", "stream_authority_counts",
                       "stream_hourly_fetch_counts"]),
     (stream_updates, ["stream_apply_updates", "stream_update_windows_watermark"]),

@@ -3,21 +3,24 @@ notice-length models (Spark ML, trained and scored on the cluster)."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.functions.text import contains_any
+from pawledger.functions.text import compact_date, contains_any
 from pawledger.operators.classify import age_band, mixed_flag, trait_class
 from pawledger.plans.notices import cleaned
 from pawledger.sources.storage import materialize
+from pawledger.sources.tables import read_table
 from pawledger.vocabulary import ADOPTION, CLOSED, EUTHANASIA, NATURAL_DEATH, RETURNED
 
 SEED = 42
@@ -139,3 +142,39 @@ def stay_model_of(clean: DataFrame) -> DataFrame:
 def stay_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted notice length of held-out notices."""
     return stay_model_of(cleaned(spark, source_dir))
+
+
+SEASON = ("year_sin", "year_cos", "half_sin", "half_cos", "holiday", "vacation")
+
+
+def finds_forecast_of(clean: DataFrame, calendar: DataFrame, days: int = 28) -> DataFrame:
+    """Expected finds per species on each of the last ``days`` calendar days,
+    learned from the days before: a Poisson regression of the daily counts on
+    the season, holidays and vacation, around each species' daily mean."""
+    last = F.date_sub(F.max("day"), days)
+    start, end, cut = calendar.agg(F.min("day"), F.max("day"), last).first()
+    if start is None or cut < start:
+        return clean.sparkSession.createDataFrame([], "day date, upKindNm string, predicted_found double")
+    finds = clean.where("upKindNm is not null").groupBy("upKindNm", compact_date("happenDt").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("day").between(start, cut))
+    angle = F.dayofyear("day") * F.lit(2 * math.pi / 365.25)
+    season = calendar.select("day", F.sin(angle).alias("year_sin"), F.cos(angle).alias("year_cos"), F.sin(2 * angle).alias("half_sin"),
+                             F.cos(2 * angle).alias("half_cos"), F.col("is_holiday").cast("double").alias("holiday"),
+                             F.col("is_vacation").cast("double").alias("vacation"))
+    # One row for each species and calendar day.
+    n_days = calendar.where(F.col("day") <= F.lit(cut)).count()
+    per_day = finds.groupBy(F.col("upKindNm").alias("species")).agg((F.log(F.sum("n") / F.lit(n_days))).alias("mean_log")).withColumn(
+        "day", F.explode(F.sequence(F.lit(start), F.lit(end)))).join(season, "day")
+    counted = per_day.join(finds.withColumnRenamed("day", "_day"), (F.col("species") == F.col("upKindNm")) & (F.col("day") == F.col("_day")), "left")
+    rows = materialize(VectorAssembler(inputCols=list(SEASON), outputCol="features").transform(counted.select(
+        "day", "species", "mean_log", *SEASON, F.coalesce("n", F.lit(0)).cast("double").alias("n"))), "finds")
+    train, test = rows.where(F.col("day") <= F.lit(cut)), rows.where(F.col("day") > F.lit(cut))
+    if train.isEmpty():
+        return test.select("day", F.col("species").alias("upKindNm"), F.lit(0.0).alias("predicted_found"))
+    model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="n", offsetCol="mean_log", regParam=0.01).fit(train)
+    return model.transform(test).select("day", F.col("species").alias("upKindNm"), F.col("prediction").alias("predicted_found"))
+
+
+def daily_finds_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many animals of each species to expect on each day of the last four calendar weeks."""
+    return finds_forecast_of(cleaned(spark, source_dir), read_table(spark, source_dir, "calendar_days"))

@@ -553,3 +553,48 @@ SELECT upKindNm, CAST(day AS INTEGER) AS day, CAST(n_at_risk AS BIGINT) AS n_at_
        product(1 - n_outcomes / n_at_risk) OVER (PARTITION BY upKindNm ORDER BY day) AS share_in_care
 FROM r WHERE n_outcomes > 0
 """).replace("\n\n, waiting AS", ", waiting AS")
+
+
+_ADOPTED = "(processState LIKE '%입양%')"
+
+# A word of the notes is a run of letters, marks and digits; each counts once in a notice.
+NOTE_TERM_OUTCOMES_SQL = f"""
+WITH c AS ({CLEAN_NOTICES_SQL}),
+t AS (SELECT {_ADOPTED}::INT AS a, (processState LIKE '%안락사%')::INT AS e,
+             unnest(list_distinct(regexp_extract_all(specialMark, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))) AS term FROM c)
+SELECT term, count(*) AS n_rows, (sum(a) * 20000 + count(*)) // (2 * count(*)) / 100.0 AS adoption_rate,
+       (sum(e) * 20000 + count(*)) // (2 * count(*)) / 100.0 AS euthanasia_rate,
+       avg(a) / nullif((SELECT avg({_ADOPTED}::INT) FROM c), 0) AS adoption_lift
+FROM t GROUP BY term
+"""
+
+_FACTORS_SQL = f"""
+SELECT *, CASE WHEN kindNm LIKE '%믹스%' THEN 'Mixed' ELSE 'Purebred' END AS is_mixed,
+       CASE WHEN calculated_age <= 2 THEN 'Baby(0-2)' WHEN calculated_age <= 7 THEN 'Adult(3-7)' ELSE 'Senior(8+)' END AS age_group
+FROM ({CLEAN_NOTICES_SQL})
+"""
+
+AUTHORITY_ADOPTION_VS_EXPECTED_SQL = f"""
+WITH c AS ({_FACTORS_SQL}),
+s AS (SELECT *, avg({_ADOPTED}::INT) OVER (PARTITION BY upKindNm, is_mixed, age_group) AS share FROM c)
+SELECT orgNm, count(*) AS total_cases, count(*) FILTER ({_ADOPTED}) AS adopted, sum(share) AS expected_adopted,
+       count(*) FILTER ({_ADOPTED}) / nullif(sum(share), 0) AS adoption_index
+FROM s GROUP BY orgNm
+"""
+
+OUTCOMES_BY_LEVEL_SQL = f"""
+WITH c AS ({CLEAN_NOTICES_SQL}),
+listed AS (SELECT orgNm AS name, arg_min(uprNm, org_cd) AS province FROM authorities GROUP BY orgNm),
+named AS (SELECT *, CASE WHEN orgNm IN (SELECT name FROM listed) THEN orgNm
+                         ELSE trim(regexp_replace(orgNm, '[\\s\\x{{00A0}}\\x{{3000}}]+', ' ', 'g')) END AS key FROM c),
+placed AS (SELECT province AS uprNm, name AS orgNm, processState FROM named LEFT JOIN listed ON key = name),
+levels AS (SELECT 'country' AS level, NULL AS uprNm, NULL AS orgNm, processState FROM placed
+           UNION ALL SELECT 'province', uprNm, NULL, processState FROM placed
+           UNION ALL SELECT 'authority', uprNm, orgNm, processState FROM placed)
+SELECT level, uprNm, orgNm, count(*) AS total_cases,
+       (count(*) FILTER (processState LIKE '%입양%') * 20000 + count(*)) // (2 * count(*)) / 100.0 AS adoption_rate,
+       (count(*) FILTER (processState LIKE '%안락사%') * 20000 + count(*)) // (2 * count(*)) / 100.0 AS euthanasia_rate,
+       (count(*) FILTER (processState LIKE '%반환%') * 20000 + count(*)) // (2 * count(*)) / 100.0 AS return_owner_rate,
+       (count(*) FILTER (processState LIKE '%자연사%') * 20000 + count(*)) // (2 * count(*)) / 100.0 AS natural_death_rate
+FROM levels GROUP BY level, uprNm, orgNm
+"""

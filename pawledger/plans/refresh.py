@@ -59,8 +59,20 @@ def refresh_counted(
     publish: bool = True,
 ) -> dict[str, tuple[str, int]]:
     """:func:`refresh`, returning table name -> (folder, row count)."""
-    paths = {CLEAN_TABLE: _step(CLEAN_TABLE, lambda: replace_table(
-        clean_notices(raw), out_root, CLEAN_TABLE, input_fingerprint(spark, raw)))}
+    return refresh_from(spark, clean_notices(raw), input_fingerprint(spark, raw), out_root, marts, publish)
+
+
+def refresh_from(
+    spark: SparkSession,
+    clean: DataFrame,
+    inputs: str,
+    out_root: str,
+    marts: Mapping[str, Callable[[DataFrame], DataFrame]] = MARTS,
+    publish: bool = True,
+) -> dict[str, tuple[str, int]]:
+    """The refresh from notices that are cleaned already; ``inputs`` is a
+    fingerprint of what they were made from."""
+    paths = {CLEAN_TABLE: _step(CLEAN_TABLE, lambda: replace_table(clean, out_root, CLEAN_TABLE, inputs))}
     # Marts read the committed cleaned table, not its lineage.
     clean, inputs = spark.read.parquet(paths[CLEAN_TABLE]), version_name(paths[CLEAN_TABLE])
     for name, build in marts.items():
