@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawledger.sources.storage import materialize
+
 # A unit ends after a line break or after the white space behind . ! or ?
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]++(?!\s)[^\n.!?]*)*(?:[.!?]+[^\S\n]*\n?|\n|$)")
 LEAST_WORDS = 25
@@ -102,12 +104,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", id_col: str = "doc_id
     without an id cannot be ranked and are left alone; rows that repeat an id
     count as one document. An empty table has no passages.
     """
-    table = _unit_table(docs, text, id_col)
+    # Both tables are written: texts are cut and hashed once, and Spark can split the rows of
+    # a very common line between tasks only where a join reads its inputs as they are.
+    table = materialize(_unit_table(docs, text, id_col), "units")
     at = F.struct("doc", "place")
-    first = table.groupBy("high", "low").agg(
+    first = materialize(table.groupBy("high", "low").agg(
         F.min(at).alias("kept"), F.min(F.when(F.col("parts") > 0, at)).alias("kept_line"),
         F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        F.col("high").alias("_high"), F.col("low").alias("_low"), "kept", "kept_line")
+        F.col("high").alias("_high"), F.col("low").alias("_low"), "kept", "kept_line"), "digests")
     line_again = (F.col("parts") > 0) & (F.col("words") >= least_line_words) & (at != F.col("kept_line"))
     again = table.join(first, (F.col("high") == F.col("_high")) & (F.col("low") == F.col("_low"))).where(
         at != F.col("kept")).select("doc", "place", "line", "parts", "words", "start", "stop",
