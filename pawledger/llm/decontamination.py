@@ -27,6 +27,10 @@ EDIT_SHARE = 0.05
 BLOCK_BYTES = 4 << 20
 # Document bytes searched at once.
 SLICE_BYTES = 1 << 20
+# Bytes, besides the longest passage, and shared q-grams that are counted at once. A text of
+# one character shares each of its q-grams with every place of a like passage.
+WINDOW_BYTES = 1 << 17
+HITS_AT_ONCE = 1 << 20
 FILTER_BITS = 24
 
 MATCH_SCHEMA = "doc long, item long, start long, stop long, edits int"
@@ -84,19 +88,23 @@ class Passages:
         codes = qgram_codes(data)
         at = np.flatnonzero(self.known[self._slot(codes)])
         low, high = np.searchsorted(self.codes, codes[at]), np.searchsorted(self.codes, codes[at], "right")
-        n = high - low
-        hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        item, place = self.item[hit], self.place[hit]
-        diagonal = np.repeat(at, n) - place
-        # Bands are twice as wide as their step, so that every stretch of
-        # `edits` neighbouring diagonals lies within one of them.
-        step = self.edits[item] + 1
-        band = diagonal // step
-        # A q-gram of the passage counts once in a band, however often the document has it.
         longest = int(self.lengths.max(initial=1))
         # Diagonals, and so bands, are never below -longest.
         bands = len(data) + longest + 2
-        keys = np.unique(np.concatenate([(item * bands + b + longest + 1) * longest + place for b in (band, band - 1)]))
+        found = [np.empty(0, np.int64)]
+        upto = np.cumsum(high - low)
+        cuts = np.searchsorted(upto, np.arange(HITS_AT_ONCE, upto[-1] if len(upto) else 0, HITS_AT_ONCE))
+        for part in np.split(np.arange(len(at)), cuts):
+            n = high[part] - low[part]
+            hit = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item, place = self.item[hit], self.place[hit]
+            diagonal = np.repeat(at[part], n) - place
+            # Bands are twice as wide as their step, so that every stretch of
+            # `edits` neighbouring diagonals lies within one of them.
+            band = diagonal // (self.edits[item] + 1)
+            # A q-gram of the passage counts once in a band, however often the document has it.
+            found.append(np.unique(np.concatenate([(item * bands + b + longest + 1) * longest + place for b in (band, band - 1)])))
+        keys = np.unique(np.concatenate(found))
         groups, count = np.unique(keys // longest, return_counts=True)
         item, band = groups // bands, groups % bands - longest - 1
         enough = count >= self.least[item]
@@ -109,6 +117,10 @@ class Passages:
         for first in range(max(0, low), low + 2 * (edits + 1)):
             if np.array_equal(data[first:first + len(text)], text):
                 return first, first + len(text), 0
+        # Each letter that the stretch has too few of costs an edit.
+        near = data[max(0, low - edits):max(0, low + len(text) + 3 * edits + 2)]
+        if np.maximum(np.bincount(text, minlength=256) - np.bincount(near, minlength=256), 0).sum() > edits:
+            return None
         width = 2 * (edits + 1) + 2 * edits
         low -= edits
         # Cell j of row i stands for document position low + i + j.
@@ -134,13 +146,21 @@ class Passages:
             return None
         return int(start[end]), low + len(text) + end, int(cost[end])
 
+    def windowed_regions(self, data: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The regions of ``data``, searched in windows that overlap by more
+        than a passage, so that each passage lies whole in one of them."""
+        overlap = int((self.lengths + 2 * self.edits).max(initial=0)) + Q
+        for first in range(0, max(1, len(data) - overlap), WINDOW_BYTES):
+            item, low = self.regions(data[first:first + WINDOW_BYTES + overlap])
+            yield from zip(item.tolist(), (low + first).tolist())
+
     def search(self, documents: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
         """``(document, item, start, stop, edits)`` of every passage in the documents, each place once."""
         # The documents are filtered together, with a byte between that no passage has.
         gap = np.full(1, 255, np.uint8)
         starts = np.cumsum([0, *(len(d) + 1 for d in documents)])
         found: dict[tuple[int, int, int], tuple[int, int]] = {}
-        for item, low in zip(*self.regions(np.concatenate([x for d in documents for x in (d, gap)]))):
+        for item, low in self.windowed_regions(np.concatenate([x for d in documents for x in (d, gap)])):
             length, edits = int(self.lengths[item]), int(self.edits[item])
             first, last = int(low) - edits, int(low) + length + 3 * edits + 2
             # A band can reach into neighbouring documents; each is aligned by itself.
@@ -226,5 +246,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                       **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage. Rows
     without an id cannot be named by a match and stay."""
-    matched = benchmark_matches(docs, benchmark, text, id_col, **options).select(F.col("doc").alias("_doc")).distinct()
-    return docs.join(matched, F.col(id_col) == F.col("_doc"), "left_anti")
+    matched = benchmark_matches(docs, benchmark, text, id_col, **options).select("doc").distinct()
+    return docs.join(matched, docs[id_col] == matched["doc"], "left_anti")

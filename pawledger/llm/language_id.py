@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -45,6 +45,11 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
+def has_letters(text: Column) -> Column:
+    """True for texts with a letter of any script; false for NULL."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def fit_language_model(docs: DataFrame, lang: str = "lang", text: str = "text", id_col: str = "doc_id",
                        per_language: int = PER_LANGUAGE, seed: int = 0) -> LanguageModel | None:
     """Learns from at most ``per_language`` texts of each language in ``lang``
@@ -65,14 +70,15 @@ def fit_language_model(docs: DataFrame, lang: str = "lang", text: str = "text",
     return LanguageModel(model, best_temperature(logits[held], labels[held]))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """``docs`` with ``language``: ``lang`` (``und`` for NULL texts and texts
+def identify_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", name: str = "language") -> DataFrame:
+    """``docs`` with ``name``: ``lang`` (``und`` for NULL texts and texts
     without letters), ``score`` (0 for those) and ``accepted``. Any column of
     that name is replaced. Whole texts are read; an empty table stays empty,
     and without a model nothing is recognised."""
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    letters = has_letters(F.col(text))
+    lang, confidence = F.col(f"{name}.lang"), F.col(f"{name}.score")
     if model is None:
-        guess = docs.withColumn("language", F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")))
+        guess = docs.withColumn(name, F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")))
     else:
         bound = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -82,9 +88,8 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
                                               ["lang", "score"])
 
         kind = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
-        guess = with_scores(docs, text, "language", kind, score)
-    known = letters & (F.col("language.lang") != UNDETERMINED)
-    return guess.withColumn("language", F.struct(
-        F.when(known, F.col("language.lang")).otherwise(UNDETERMINED).alias("lang"),
-        F.when(known, F.col("language.score")).otherwise(0.0).alias("score"),
-        (known & (F.col("language.score") >= LEAST_CONFIDENCE)).alias("accepted")))
+        guess = with_scores(docs, text, name, kind, score)
+    known = letters & (lang != UNDETERMINED)
+    return guess.withColumn(name, F.struct(
+        F.when(known, lang).otherwise(UNDETERMINED).alias("lang"), F.when(known, confidence).otherwise(0.0).alias("score"),
+        (known & (confidence >= LEAST_CONFIDENCE)).alias("accepted")))

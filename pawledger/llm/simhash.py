@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.llm.components import connected_components
+from pawledger.llm.subwords import free_name
 from pawledger.sources.storage import materialize
 
 SEGMENTS = 2
@@ -129,11 +130,13 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc
     groups = near_duplicate_groups(docs, text, id_col, shingle, max_bits)
     per_id = materialize(groups.where("doc is not null").groupBy("doc").agg(
         F.min("component").alias("component"), F.count(F.lit(1)).alias("n")).where("component < doc or n > 1"), "drop")
-    single = docs.join(per_id, F.col(id_col) == F.col("doc"), "left_anti")
+    # Columns are told apart by their tables, so those of ``docs`` may have any name.
+    single = docs.join(per_id, docs[id_col] == per_id["doc"], "left_anti")
     repeated = per_id.where("component = doc").select("doc")
     if repeated.isEmpty():
         return single
+    nth = free_name(docs, "nth")
     order = Window.partitionBy(id_col).orderBy(F.xxhash64(text), F.col(text))
-    once = docs.join(repeated, F.col(id_col) == F.col("doc"), "left_semi").withColumn(
-        "_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
+    once = docs.join(repeated, docs[id_col] == repeated["doc"], "left_semi").withColumn(
+        nth, F.row_number().over(order)).where(F.col(nth) == 1).drop(nth)
     return single.unionByName(once)

@@ -180,9 +180,10 @@ def labelled_features(docs: DataFrame, labels: DataFrame, text: str, id_col: str
 
     # At most per_label rows for each label.
     few = F.broadcast(reduce(DataFrame.unionByName, chosen))
-    texts = docs.where(F.col(text).isNotNull()).join(few, F.col(id_col) == F.col("_id")).dropDuplicates(["_id"])
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(id_col).alias("_doc"), F.col(text).alias("_text")).join(
+        few, F.col("_doc") == F.col("_id")).dropDuplicates(["_id"])
     kind = known.schema["label"].dataType.simpleString()
-    found = texts.select("label", "h", F.col(text).alias("text")).mapInArrow(
+    found = texts.select("label", "h", "_text").mapInArrow(
         run, f"label {kind}, h long, buckets binary, counts binary").collect()
     found.sort(key=lambda r: (r.label, r.h))
     names = sorted({r.label for r in found})
@@ -193,6 +194,14 @@ def labelled_features(docs: DataFrame, labels: DataFrame, text: str, id_col: str
             np.array([names.index(r.label) for r in found], dtype=np.int64), tuple(names))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_scores(docs: DataFrame, text: str, name: str, kind: DataType,
                 score: Callable[[list[bytes]], pa.Array]) -> DataFrame:
     """``docs`` with column ``name``, which ``score`` gives for a list of whole

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from pawledger.llm.decontamination import benchmark_matches, drop_contaminated
+from pawledger.llm import decontamination
+from pawledger.llm.decontamination import Passages, benchmark_matches, drop_contaminated, plain
 from pawledger.llm.line_dedup import remove_passages, repeated_passages, units
 
 SCHEMA = "doc_id long, text string, removed string"
@@ -116,3 +118,27 @@ def test_cut_benchmark_passages_in_neighbouring_documents(spark):
     got = benchmark_matches(table, spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
     assert sorted((r.doc, r.start, r.stop, r.edits) for r in got) == [
         (0, 11, 11 + len(passage), 0), *((i, 0, len(passage) - 2, 2) for i in range(1, 6))]
+
+
+def test_monotonous_text_needs_bounded_memory():
+    """A long rule of dashes against a passage that holds a rule of them."""
+    passage = "before the rule " + "-" * 400 + " and after it"
+    text = "-" * (1 << 17) + passage[16:] + "x" * 50 + passage + "-" * 10_000
+    found = Passages([(1, passage)], 0.05)
+    tracemalloc.start()
+    got = list(found.search([plain(text), plain("none"), plain(passage)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    at = text.index(passage)
+    assert (0, 0, at, at + len(passage), 0) in got and (2, 0, 0, len(passage), 0) in got
+    assert peak < 400 << 20
+
+
+def test_windows_change_no_match(monkeypatch):
+    rng = random.Random(9)
+    items = [(i, " ".join(sentences(rng, 4))) for i in range(5)]
+    texts = [plain(" ".join([*sentences(rng, rng.randrange(9)), rng.choice(items)[1].replace("a", "b", 2), *sentences(rng, 3)])) for _ in range(40)]
+    whole = list(Passages(items, 0.05).search(texts))
+    monkeypatch.setattr(decontamination, "WINDOW_BYTES", 97)
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 50)
+    assert list(Passages(items, 0.05).search(texts)) == whole and len(whole) == 40
