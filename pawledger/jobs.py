@@ -54,7 +54,7 @@ JOBS: dict[str, Job] = _named(
     (models, ["authority_outcome_clusters", "adoption_factor_model", "stay_duration_model", "daily_finds_forecast"]),
     (stream_notices, ["stream_clean_notices", "stream_dedup_notices", "stream_authority_counts",
                       "stream_hourly_fetch_counts"]),
-    (stream_updates, ["stream_apply_updates", "stream_update_windows_watermark"]),
+    (stream_updates, ["stream_apply_updates", "stream_update_windows_watermark", "stream_updates_with_notice"]),
     (stream_pages, ["stream_ingest_pages"]),
     (stream_files, ["stream_landed_files"]),
 )

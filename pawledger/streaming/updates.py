@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawledger.streaming.notices import stream_root
+from pawledger.operators.dedup import last_per_key
+from pawledger.streaming.notices import raw_stream, stream_root
 from pawledger.streaming.sinks import (
     BATCH, batch_log_writer, instant_to_ntz, ntz_to_instant, read_log, run_to_end, snapshot, table_stream,
 )
+from pawledger.vocabulary import ARRIVAL_ORDER
 
 UPDATE_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()), T.StructField("desertionNo", T.StringType()),
@@ -53,6 +55,45 @@ def stream_apply_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot(apply_updates(spark, source_dir, root), root, f"{root}/log")
 
 
+MATCH_SCHEMA = T.StructType([
+    T.StructField("update_id", T.LongType()), T.StructField("desertionNo", T.StringType()),
+    T.StructField("processState", T.StringType()), T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("orgNm", T.StringType()), T.StructField("careRegNo", T.StringType()), T.StructField("upKindNm", T.StringType())])
+
+
+def matched_updates(raw: DataFrame, events: DataFrame) -> DataFrame:
+    """Streaming state per notice: its first-arriving raw row so far and its
+    distinct updates. Either may come first, however far apart. In update mode
+    each batch emits the notices for which one of them arrived."""
+    order = (*ARRIVAL_ORDER, "fetched_at")
+    first, change = F.struct(*order, "orgNm", "careRegNo", "upKindNm"), F.struct("update_id", "processState", "changed_at")
+    notices = raw.where(F.col("desertionNo").isNotNull()).select("desertionNo", first.alias("first"))
+    both = notices.unionByName(events.select("desertionNo", change.alias("change")), allowMissingColumns=True)
+    return both.groupBy("desertionNo").agg(F.min("first").alias("first"), F.collect_set("change").alias("changes"))
+
+
+def run_matched_updates(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs the matching stream and returns every update with its notice. An
+    update is logged again when an earlier row of its notice arrives; the last
+    logged row counts."""
+    log = f"{root}/log"
+
+    def rows(batch: DataFrame) -> DataFrame:
+        found = batch.where(F.col("first").isNotNull()).select("desertionNo", "first", F.explode("changes").alias("change"))
+        return found.select("change.update_id", "desertionNo", "change.processState", "change.changed_at",
+                            "first.orgNm", "first.careRegNo", "first.upKindNm")
+
+    stream = matched_updates(raw_stream(spark, folder, max_files_per_trigger), update_stream(spark, folder, max_files_per_trigger))
+    run_to_end(stream, f"{root}/checkpoint", batch_log_writer(log, rows), output_mode="update")
+    return last_per_key(read_log(spark, log, MATCH_SCHEMA), "update_id", [BATCH]).drop(BATCH)
+
+
+def stream_updates_with_notice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state change with the authority, shelter and species of its
+    notice, matched as both keep arriving."""
+    return run_matched_updates(spark, source_dir, stream_root(spark, "updates_with_notice", source_dir))
+
+
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
     T.StructField("n_changes", T.LongType())])

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-
-
 EXTRA = ["label", "h", "doc", "language", "_doc", "nth", "component", "item", "_id", "mix", "size", "row", "score", "n", "_row", "found"]
 
 

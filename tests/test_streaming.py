@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pawledger.operators.cleaning import clean_notices, dedup_notices
-from pawledger.operators.updates import latest_states, state_events
+from pawledger.operators.updates import distinct_events, latest_states, state_events
 from pawledger.plans import ingest
 from pawledger.sources import pages as paged
 from pawledger.sources.tables import read_table
@@ -22,7 +22,7 @@ from pawledger.streaming import files as sfiles
 from pawledger.streaming import notices as snotices
 from pawledger.streaming import pages as spages
 from pawledger.streaming import updates as supdates
-from tests.conftest import data_root, rows_of
+from tests.conftest import data_root, rows_of, tie_free
 
 SOURCE = "sf0.01"
 
@@ -242,3 +242,20 @@ def test_landed_paths_keep_their_characters(spark):
     got = sfiles.clean_landed_stream(spark, folder, tempfile.mkdtemp(prefix="pawledger-stream-")).collect()
     # A carriage return alone belongs to its field.
     assert [(r.file_path, r.specialMark) for r in got] == [(name, "a\rb")]
+
+
+@pytest.mark.parametrize("folder_name", [SOURCE, "odd"])
+def test_updates_meet_their_notices_in_any_order(spark, folder_name):
+    source = tie_free(folder_name) if folder_name == "odd" else f"{data_root()}/{folder_name}"
+    folder, notices = land_shuffled(source, "notice_raw", 4, seed=17)
+    other, changes = land_shuffled(source, "notice_updates", 4, seed=19)
+    root = tempfile.mkdtemp(prefix="pawledger-stream-")
+    # First only changes and few notices, then a restart with the rest.
+    release(folder, changes[:3] + notices[:1])
+    early = supdates.run_matched_updates(spark, folder, root, max_files_per_trigger=1)
+    assert early.count() > 0
+    release(folder, notices[1:] + changes[3:])
+    got = supdates.run_matched_updates(spark, folder, root, max_files_per_trigger=1)
+    first = dedup_notices(read_table(spark, source, "notice_raw")).select("desertionNo", "orgNm", "careRegNo", "upKindNm")
+    want = distinct_events(read_table(spark, source, "notice_updates")).join(first, "desertionNo")
+    same(got, want.select(got.columns), got.columns)
