@@ -1,12 +1,10 @@
 """SimHash near-duplicates: documents whose fingerprints differ in few bits.
 
 A fingerprint has 64 bits. Bit *i* is set if it is set in more than half of
-the hashes of the document's word shingles. Fingerprints are matched by
-multi-index hashing: each is cut into two segments, and every value within
-one bit of a segment, beside the unchanged other segment, is a key of the
-match table. Two fingerprints at most two bits apart always meet under the
-key halfway between them, and no key holds more than 65 fingerprints, so a
-large group of near copies never makes a large bucket.
+the hashes of the document's word shingles. Every value within one bit of a
+fingerprint is a key of the match table. Two fingerprints at most two bits apart
+always meet under the key halfway between them, and no key holds more than 65
+fingerprints, so a large group of near copies never makes a large bucket.
 """
 
 from __future__ import annotations
@@ -23,8 +21,7 @@ from pawledger.llm.components import connected_components
 from pawledger.llm.subwords import free_name
 from pawledger.sources.storage import materialize
 
-SEGMENTS = 2
-SEGMENT_BITS = 32
+BITS = 64
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -90,8 +87,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     distinct = prints.select("fp").where(F.col("fp").isNotNull()).distinct()
     if max_bits == 0:
         return distinct.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where(F.lit(False))
-    # One key for the fingerprint itself, and one for each bit of each segment.
-    flips = [0] + [1 << (SEGMENT_BITS * s + b) for s in range(SEGMENTS) for b in range(SEGMENT_BITS)]
+    # One key for the fingerprint itself, and one for each bit.
+    flips = [0] + [1 << b for b in range(BITS)]
     flips = [f - (1 << 64) if f >> 63 else f for f in flips]
     keys = distinct.select("fp", F.explode(F.array(*[F.lit(f).cast("long") for f in flips])).alias("flip"))
     keys = keys.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("key"))
