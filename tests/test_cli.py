@@ -11,7 +11,7 @@ from tests.conftest import data_root
 
 
 def test_every_job_is_registered_once():
-    assert len(JOBS) == len(set(JOBS.values())) == 73
+    assert len(JOBS) == len(set(JOBS.values())) == 84
 
 
 def test_cli_writes_a_job_result(spark):
