@@ -5,6 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from pawledger.sources.storage import qualified_path, work_dir
+
+
+def shared_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder of the work folder with its file-system scheme. Tasks open
+    files without Spark, which alone knows the cluster's default file system."""
+    return qualified_path(spark, work_dir(spark, *parts))
 
 
 def store(path: str) -> tuple[fs.FileSystem, str]:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.llm import token_coder
-from pawledger.llm.shared_files import RangeReader, new_file
-from pawledger.sources.storage import materialize, work_dir
+from pawledger.llm.shared_files import RangeReader, new_file, shared_folder
+from pawledger.sources.storage import materialize
 
 # A segment ends with the document that fills it.
 SEGMENT_IDS = token_coder.BLOCK_IDS * token_coder.LANES
@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, text: s
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    folder = work_dir(spark, "tokens")
+    folder = shared_folder(spark, "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, uri, offset, written = None, "", 0, []

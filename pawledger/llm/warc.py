@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.shared_files import RangeReader, new_file
-from pawledger.sources.storage import materialize, work_dir
+from pawledger.llm.shared_files import RangeReader, new_file, shared_folder
+from pawledger.sources.storage import materialize
 
 # Shorter payloads are always stored in full.
 LEAST_SHARED_BYTES = 100
@@ -102,7 +102,7 @@ def write_archives(pages: DataFrame, url: str = "url", html: str = "html", id_co
     referred to; rows that repeat an id are each stored. Other columns are not kept.
     """
     spark = pages.sparkSession
-    folder, date = work_dir(spark, "archives"), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    folder, date = shared_folder(spark, "archives"), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url).alias("url"),
                         F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -144,7 +144,7 @@ class CaptureIndex:
         many captures spans several files. Each task writes one file of
         blocks with its directory behind them; the driver gets one row for
         each file."""
-        folder = work_dir(captures.sparkSession, "captures")
+        folder = shared_folder(captures.sparkSession, "captures")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines: list[str] = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 
-from pawledger.llm import warc
+from pawledger.llm import shared_files, warc
 from pawledger.llm.shared_files import store
 
 
@@ -46,3 +46,16 @@ def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     index = warc.CaptureIndex.build(warc.write_archives(pages))
     assert warc.read_records(index.lookup(pages)).count() == 0
+
+
+def test_shared_folder_is_where_spark_resolves_it(spark, monkeypatch):
+    """A path without a scheme lies on the cluster's default file system."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    monkeypatch.setattr(shared_files, "work_dir", lambda spark, *parts: "/".join(["/shared/checkpoints", *parts]))
+    conf.set("fs.viewfs.mounttable.cluster.link./shared", "file:///tmp")
+    conf.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert shared_files.shared_folder(spark, "archives") == "viewfs://cluster/shared/checkpoints/archives"
+    finally:
+        conf.set("fs.defaultFS", before)
