@@ -460,6 +460,17 @@ SELECT desertionNo, arg_max(processState, (changed_at, update_id)) AS processSta
 FROM ({EVENTS_SQL}) WHERE processState IS NOT NULL GROUP BY desertionNo
 """
 
+# Alerts count by when a change was received, up to the last one received.
+STREAM_OVERDUE_NOTICES_SQL = f"""
+WITH c AS (SELECT *, CAST(end_date + 1 AS TIMESTAMP) AS due_at FROM ({CLEAN_NOTICES_SQL})),
+o AS (SELECT desertionNo, min(received_at) AS cleared_at FROM notice_updates
+      WHERE NOT contains(processState, '보호중') GROUP BY desertionNo)
+SELECT c.desertionNo, careRegNo, orgNm, due_at, cleared_at
+FROM c LEFT JOIN o ON c.desertionNo = o.desertionNo
+WHERE contains(processState, '보호중') AND due_at <= (SELECT max(received_at) FROM notice_updates)
+  AND (cleared_at IS NULL OR cleared_at >= due_at)
+"""
+
 UNKNOWN_NOTICE_UPDATES_SQL = f"""
 WITH c AS ({CLEAN_NOTICES_SQL})
 SELECT e.* FROM ({EVENTS_SQL}) e

@@ -11,7 +11,7 @@ the page limit bounds them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +30,24 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("payload", T.StringType())])
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("load_id", T.LongType()), T.StructField("fetch_year", T.StringType()),
-    T.StructField("page_no", T.IntegerType()), T.StructField("item_no", T.IntegerType()),
-    T.StructField("desertionNo", T.StringType()), T.StructField("processState", T.StringType())])
-
-# What is kept of a page's records while it waits, as JSON text.
-ITEMS_SCHEMA = "array<struct<desertionNo: string, processState: string>>"
+# The fields kept of a record, unless a job names others.
+RECORD_FIELDS = ("desertionNo", "processState")
 
-ADMITTED_SCHEMA = T.StructType([*OUTPUT_SCHEMA.fields[:3], T.StructField("items", T.StringType())])
+# An admitted page; its records are JSON text while it waits.
+ADMITTED_SCHEMA = T.StructType([*PAGE_SCHEMA.fields[:3], T.StructField("items", T.StringType())])
 
 STATE_SCHEMA = T.StructType([
     T.StructField("next_page", T.IntegerType()), T.StructField("stopped", T.BooleanType()),
     T.StructField("early", T.StringType())])
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
+def output_schema(fields: Sequence[str] = RECORD_FIELDS) -> T.StructType:
+    """An admitted record: its place in the collection, then its ``fields``."""
+    return T.StructType([*PAGE_SCHEMA.fields[:3], T.StructField("item_no", T.IntegerType()),
+                         *[T.StructField(f, T.StringType()) for f in fields]])
+
+
+def page_rows(pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """One row for each arriving page: its records as text and whether it
     stops the collector. A page is never split, so it is admitted whole
     however Spark cuts its batches."""
@@ -53,8 +55,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     n = F.greatest(F.coalesce(F.size(recs), F.lit(0)), F.lit(0))
     stops = ((F.col("status") != "200") | ~is_json("payload") | (n == 0) | (n < F.col("num_of_rows"))
              | (F.col("page_no") >= MAX_PAGES))
-    items = F.to_json(F.transform(recs, lambda r: F.struct(r["desertionNo"].alias("desertionNo"),
-                                                           r["processState"].alias("processState"))))
+    items = F.to_json(F.transform(recs, lambda r: F.struct(*[r[f].alias(f) for f in fields])))
     return pages.select(*RANGE, "page_no", stops.alias("stops"), F.coalesce(items, F.lit("[]")).alias("items"))
 
 
@@ -81,21 +82,23 @@ def _admit(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     yield pd.DataFrame(out, columns=ADMITTED_SCHEMA.fieldNames())
 
 
-def admitted_records(pages: DataFrame) -> DataFrame:
+def admitted_records(pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Streaming: records of pages as they become admissible, each once."""
-    admitted = page_rows(pages).groupBy(*RANGE).applyInPandasWithState(
+    items = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    admitted = page_rows(pages, fields).groupBy(*RANGE).applyInPandasWithState(
         _admit, ADMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    records = admitted.select(*RANGE, "page_no", F.posexplode(F.from_json("items", ITEMS_SCHEMA)).alias("pos", "item"))
+    records = admitted.select(*RANGE, "page_no", F.posexplode(F.from_json("items", items)).alias("pos", "item"))
     return records.select(*RANGE, "page_no", (F.col("pos") + 1).cast("int").alias("item_no"), "item.*")
 
 
-def ingest_pages(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_pages(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None,
+                 fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Runs the page stream to the end of what has landed and returns every
     record appended to the notice store so far."""
     log = f"{root}/log"
     stream = table_stream(spark, folder, "notice_pages", PAGE_SCHEMA, max_files_per_trigger)
-    run_to_end(admitted_records(stream), f"{root}/checkpoint", batch_log_writer(log), output_mode="append")
-    return read_log(spark, log, OUTPUT_SCHEMA).drop(BATCH)
+    run_to_end(admitted_records(stream, fields), f"{root}/checkpoint", batch_log_writer(log), output_mode="append")
+    return read_log(spark, log, output_schema(fields)).drop(BATCH)
 
 
 def stream_ingest_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,17 +12,21 @@ import time
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from pawledger.operators.cleaning import clean_notices, dedup_notices
+from pawledger.operators.cleaning import clean_notices, clean_records, dedup_notices
 from pawledger.operators.updates import distinct_events, latest_states, state_events
-from pawledger.plans import ingest
+from pawledger.plans import ingest, oracle_sql
+from pawledger.plans.marts import region_stats_of
 from pawledger.sources import pages as paged
 from pawledger.sources.tables import read_table
 from pawledger.streaming import files as sfiles
 from pawledger.streaming import notices as snotices
+from pawledger.streaming import overdue, region_mart
 from pawledger.streaming import pages as spages
 from pawledger.streaming import updates as supdates
-from tests.conftest import data_root, rows_of, tie_free
+from pawledger.streaming.sinks import read_log
+from tests.conftest import assert_same_rows, data_root, duck_for, rows_of, tie_free
 
 SOURCE = "sf0.01"
 
@@ -74,13 +78,11 @@ def test_clean_stream_equals_batch_cleaning(spark, source):
     folder, names = land_shuffled(source, "notice_raw", 4, seed=3)
     release(folder, names)
     root = tempfile.mkdtemp(prefix="pawledger-stream-")
-    from pawledger.operators.cleaning import clean_records
     got = clean_records(snotices.run_first_arrivals(spark, folder, root, max_files_per_trigger=2))
     same(got, clean_notices(read_table(spark, source, "notice_raw")), got.columns)
 
 
 def test_authority_and_hourly_counts(spark, source):
-    from pyspark.sql import functions as F
     folder, names = land_shuffled(source, "notice_raw", 3, seed=5)
     release(folder, names)
     got = snotices.stream_authority_counts(spark, folder)
@@ -184,10 +186,8 @@ def test_daily_changes_drop_events_behind_the_watermark(spark):
     ("stream_apply_updates", "STREAM_APPLY_UPDATES_SQL"),
 ])
 def test_stream_jobs_match_sql(spark, name, statement):
-    from pawledger.plans import oracle_sql
     from pawledger.streaming import notices as sn
     from pawledger.streaming import updates as su
-    from tests.conftest import assert_same_rows, duck_for
     source = f"{data_root()}/{SOURCE}"
     job = getattr(sn, name, None) or getattr(su, name)
     expected = duck_for(source).execute(getattr(oracle_sql, statement)).df()
@@ -259,3 +259,79 @@ def test_updates_meet_their_notices_in_any_order(spark, folder_name):
     first = dedup_notices(read_table(spark, source, "notice_raw")).select("desertionNo", "orgNm", "careRegNo", "upKindNm")
     want = distinct_events(read_table(spark, source, "notice_updates")).join(first, "desertionNo")
     same(got, want.select(got.columns), got.columns)
+
+
+@pytest.mark.parametrize("folder_name", [SOURCE, "odd"])
+def test_overdue_alerts_stand_whatever_arrives_first(spark, folder_name):
+    source = tie_free(folder_name) if folder_name == "odd" else f"{data_root()}/{folder_name}"
+    folder, notices = land_shuffled(source, "notice_raw", 3, seed=23)
+    _, changes = land_shuffled(source, "notice_updates", 3, seed=29)
+    root = tempfile.mkdtemp(prefix="pawledger-stream-")
+    release(folder, changes[:2] + notices[:1])
+    assert overdue.run_overdue_alerts(spark, folder, root, max_files_per_trigger=1).count() > 0
+    release(folder, notices[1:] + changes[2:])
+    got = overdue.run_overdue_alerts(spark, folder, root, max_files_per_trigger=1)
+    assert_same_rows(got, duck_for(source).execute(oracle_sql.STREAM_OVERDUE_NOTICES_SQL).df())
+    logged = read_log(spark, f"{root}/log", overdue.ALERT_SCHEMA).count()
+    again = overdue.run_overdue_alerts(spark, folder, root)
+    assert again.count() == got.count() and read_log(spark, f"{root}/log", overdue.ALERT_SCHEMA).count() == logged
+
+
+def test_an_alert_comes_on_its_day_and_can_be_withdrawn(spark):
+    """Made-up notices whose period ends on 5 March, and changes of others."""
+    folder, root = tempfile.mkdtemp(prefix="pawledger-land-"), tempfile.mkdtemp(prefix="pawledger-stream-")
+    at = datetime.datetime(2024, 3, 1)
+    blank = {f.name: None for f in snotices.RAW_SCHEMA}
+
+    def land(table, schema, rows):
+        target = f"{folder}/{table}-{time.time_ns()}.parquet"
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.parquet(target)
+
+    def notice(number, **other):
+        return {**blank, "desertionNo": number, "noticeSdt": "20240301", "noticeEdt": "20240305", "processState": "보호중",
+                "load_id": 2, "fetch_year": "2024", "page_no": 1, "item_no": 1, "fetched_at": at, **other}
+
+    def change(number, update_id, received, state="종료(입양)"):
+        return {"update_id": update_id, "desertionNo": number, "processState": state, "changed_at": at, "received_at": received}
+
+    def alerts():
+        return {r.desertionNo: r.cleared_at for r in overdue.run_overdue_alerts(spark, folder, root).collect()}
+
+    land("notice_raw", snotices.RAW_SCHEMA, [notice("a"), notice("b"), notice("c"), notice(None)])
+    assert alerts() == {}
+    last_moment = datetime.datetime(2024, 3, 5, 23, 59, 59, 999999)
+    land("notice_updates", supdates.UPDATE_SCHEMA, [change("x", 1, last_moment)])
+    assert alerts() == {}
+    midnight = datetime.datetime(2024, 3, 6)
+    land("notice_updates", supdates.UPDATE_SCHEMA, [change("x", 2, midnight, None)])
+    assert alerts() == {"a": None, "b": None, "c": None, None: None}
+    # An outcome received in time but read late, one received later, and an
+    # earlier record of a notice that was closed from the start.
+    land("notice_updates", supdates.UPDATE_SCHEMA, [change("a", 3, last_moment), change("b", 4, midnight), change(None, 5, at)])
+    land("notice_raw", snotices.RAW_SCHEMA, [notice("c", load_id=1, processState="종료(반환)")])
+    assert alerts() == {"b": midnight, None: None}
+
+
+@pytest.mark.parametrize("folder_name", [SOURCE, "odd"])
+def test_live_mart_equals_one_batch_run(spark, folder_name):
+    source = f"{data_root()}/{folder_name}"
+    folder, pages = land_shuffled(source, "notice_pages", 4, seed=31)
+    _, changes = land_shuffled(source, "notice_updates", 3, seed=37)
+    root = tempfile.mkdtemp(prefix="pawledger-stream-")
+    release(folder, pages[:2] + changes[:2])
+    region_mart.run_region_mart(spark, folder, root, max_files_per_trigger=2)
+    release(folder, pages[2:] + changes[2:])
+    got = region_mart.run_region_mart(spark, folder, root, max_files_per_trigger=2)
+
+    notices = clean_records(ingest.collected_notices(read_table(spark, source, "notice_pages")))
+    states = latest_states(state_events(read_table(spark, source, "notice_updates"))).select(
+        "desertionNo", F.col("processState").alias("latest"))
+    current = notices.join(states, "desertionNo", "left").withColumn("processState", F.coalesce("latest", "processState"))
+    same(got, region_stats_of(current), got.columns)
+    same(spark.table(region_mart.PUBLISHED_NAME), got, got.columns)
+    assert sum(r.total_cases for r in got.collect()) == notices.count() > 0
+
+
+def test_live_mart_of_nothing_is_empty(spark):
+    folder = tempfile.mkdtemp(prefix="pawledger-land-")
+    assert region_mart.run_region_mart(spark, folder, tempfile.mkdtemp(prefix="pawledger-stream-")).count() == 0
