@@ -5,7 +5,11 @@ followed the same two ids (order 2) and the same one id (order 1) give a
 candidate for the next. How far each order and the block's overall hit rate
 (order 0) are to be trusted is learned; their mixture is the probability with
 which "it is the candidate" is coded. An id that is not the candidate is coded
-in four steps of four bits, with adaptive order-0 frequencies.
+by its order-0 frequency in two steps: which of sixteen groups of ids it is in,
+where each block adapts the frequencies, and which id of the group it is.
+
+Every block starts from the same counts of all ids, which are stored once
+beside the blocks, and from nothing else.
 
 numpy steps through many blocks at once, one id of each at a time. Only
 integer operations and single float additions, products and quotients decide
@@ -18,13 +22,12 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 #: Blocks coded side by side.
-LANES = 2048
+LANES = 4096
 
 _CONTEXTS = 2048
-_SUFFIXES = 256
-_NIBBLES = 1 + 16 + 256 + _SUFFIXES
+_GROUPS = 16
 _BITS = 15
 _TOTAL = 1 << _BITS
 _RATE = 5
@@ -98,15 +101,45 @@ class _Decoder:
         self.value[at], self.range[at] = value, width
 
 
+class Frequencies:
+    """The frequencies of ids that every block starts from, derived from the
+    ``counts`` of ids 0, 1, ... in whole numbers."""
+
+    def __init__(self, counts: np.ndarray):
+        known = np.flatnonzero(counts)
+        count = counts[known].astype(np.int64)
+        # Half of an id's weight is the same for all, so no group has too many ids.
+        weight = count * len(known) + count.sum()
+        group = (np.cumsum(weight) - weight) // (weight.sum() // _GROUPS + 1) if len(known) else known
+        members = np.bincount(group, minlength=_GROUPS)
+        ends, upto = np.cumsum(members), np.concatenate([[0], np.cumsum(count)])
+        mass = upto[ends] - upto[ends - members]
+        # Each id has one part of its group's frequencies, and shares the rest by count.
+        place = np.arange(len(known)) - (ends - members)[group]
+        start = place + (upto[:-1] - upto[ends - members][group]) * (_TOTAL - members[group]) // np.maximum(mass[group], 1)
+        last = place == members[group] - 1
+        size = np.where(last, _TOTAL, np.roll(start, -1)) - start
+        self.group, self.start, self.size = (np.zeros(len(counts), np.int32) for _ in range(3))
+        self.group[known], self.start[known], self.size[known] = group, start, size
+        # The id at each place among a group's frequencies.
+        self.ids = np.zeros(_GROUPS * _TOTAL, np.int32)
+        for g in np.flatnonzero(members):
+            here = slice(ends[g] - members[g], ends[g])
+            self.ids[g * _TOTAL:(g + 1) * _TOTAL] = np.repeat(known[here], size[here])
+        before = np.concatenate([[0], np.cumsum(mass)[:-1]])
+        self.groups = (np.arange(_GROUPS) + before * (_TOTAL - _GROUPS) // max(int(mass.sum()), 1)).astype(np.int16)
+
+
 class _Models:
     """What each block has learned so far."""
 
-    def __init__(self, lanes: int):
+    def __init__(self, lanes: int, frequencies: Frequencies):
         # An id and, in the lowest three bits, how often it was right of late.
         self.after_two, self.after_one = (np.zeros(lanes * _CONTEXTS, np.int32) for _ in range(2))
         self.trust = [np.full(lanes * 8, 0.3), np.full(lanes * 16, 0.3), np.full(lanes, 0.3)]
         self.weight = np.full((3, lanes), 1 / 3)
-        self.starts = np.tile(np.arange(0, _TOTAL, _TOTAL // 16, dtype=np.int16), lanes * _NIBBLES).view(_ROW)
+        self.frequencies = frequencies
+        self.starts = np.tile(frequencies.groups, lanes).view(_ROW)
         self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
 
     def step(self, coder: _Encoder | _Decoder, at: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
@@ -149,22 +182,22 @@ class _Models:
         return found
 
     def _spell(self, coder: _Encoder | _Decoder, at: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        known, first_of_row = np.zeros(len(at), np.int32), 16 * np.arange(len(at))
-        for level, first in enumerate((0, 1, 17, 273)):
-            row = at * _NIBBLES + first + (known if level < 3 else (known * 0x9E5) % _SUFFIXES)
-            starts = _numbers(self.starts.take(row))
-            if ids is None:
-                below = np.bitwise_count((starts <= coder.target(at).astype(np.int16)[:, None]).view(np.uint64))
-                symbol = below[:, 0].astype(np.int32) + below[:, 1] - 1
-            else:
-                symbol = (ids >> (12 - 4 * level)) & 15
-            place = first_of_row + symbol
-            start = starts.ravel().take(place).astype(np.int32)
-            stop = np.where(symbol < 15, starts.ravel().take(place + 1, mode="clip").astype(np.int32), _TOTAL)
-            coder.code(at, start, stop - start)
-            self.starts[row] = (starts + ((_numbers(_SEEN.take(symbol)) - starts) >> _RATE)).view(_ROW).ravel()
-            known = known * 16 + symbol
-        return known
+        known = self.frequencies
+        starts = _numbers(self.starts.take(at))
+        if ids is None:
+            below = np.bitwise_count((starts <= coder.target(at).astype(np.int16)[:, None]).view(np.uint64))
+            group = below[:, 0].astype(np.int32) + below[:, 1] - 1
+        else:
+            group = known.group.take(ids)
+        place = 16 * np.arange(len(at)) + group
+        start = starts.ravel().take(place).astype(np.int32)
+        stop = np.where(group < 15, starts.ravel().take(place + 1, mode="clip").astype(np.int32), _TOTAL)
+        coder.code(at, start, stop - start)
+        self.starts[at] = (starts + ((_numbers(_SEEN.take(group)) - starts) >> _RATE)).view(_ROW).ravel()
+        if ids is None:
+            ids = known.ids.take(group * _TOTAL + coder.target(at))
+        coder.code(at, known.start.take(ids), known.size.take(ids))
+        return ids
 
 
 def _lengths(total: int) -> np.ndarray:
@@ -177,15 +210,18 @@ def checksums(ids: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(data[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)], "<u4")
 
 
-def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The coded words of all blocks of ``ids``, and the number in each block."""
+def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The coded words of all blocks of ``ids``, the number in each block, and
+    the count of each id that decoding needs too."""
     if len(ids) and not 0 <= int(ids.min()) <= int(ids.max()) < 1 << 16:
         raise ValueError("token ids must be below 65,536")
     words, counts = [np.empty(0, "<u2")], [np.empty(0, np.int64)]
+    known = np.bincount(ids)
+    frequencies = Frequencies(known)
     for first in range(0, len(ids), BLOCK_IDS * LANES):
         part = ids[first:first + BLOCK_IDS * LANES].astype(np.int32)
         lengths = _lengths(len(part))
-        coder, models = _Encoder(len(lengths)), _Models(len(lengths))
+        coder, models = _Encoder(len(lengths)), _Models(len(lengths), frequencies)
         table = np.zeros((len(lengths), BLOCK_IDS), np.int32)
         table.reshape(-1)[:len(part)] = part
         table = np.ascontiguousarray(table.T)
@@ -195,18 +231,20 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         packed, sizes = coder.finish()
         words.append(packed)
         counts.append(sizes)
-    return np.concatenate(words), np.concatenate(counts)
+    return np.concatenate(words), np.concatenate(counts), known
 
 
-def decode(words: np.ndarray, counts: np.ndarray, total: int, sums: np.ndarray) -> np.ndarray:
-    """The ``total`` ids that :func:`encode` coded. Raises ValueError if a
+def decode(words: np.ndarray, counts: np.ndarray, known: np.ndarray, total: int, sums: np.ndarray) -> np.ndarray:
+    """The ``total`` ids that :func:`encode` coded, given what it returned
+    (``known`` is the count of each id) and their ``sums``. Raises ValueError if a
     block does not match its checksum."""
     out, at = [np.empty(0, np.int32)], np.cumsum([0, *counts])
+    frequencies = Frequencies(known)
     for first in range(0, len(counts), LANES):
         last = min(first + LANES, len(counts))
         lengths = _lengths(total)[first:last]
         coder = _Decoder(words[at[first]:at[last]], np.asarray(counts[first:last], np.int64))
-        models, table = _Models(len(lengths)), np.zeros((BLOCK_IDS, len(lengths)), np.int32)
+        models, table = _Models(len(lengths), frequencies), np.zeros((BLOCK_IDS, len(lengths)), np.int32)
         for i in range(int(lengths[0])):
             n = int((lengths > i).sum())
             table[i, :n] = models.step(coder, np.arange(n), None)

@@ -1,8 +1,8 @@
 """Documents as token ids in compressed files.
 
 A file holds segments, and a segment holds whole documents: a list of their
-ids and lengths, and their token ids, coded in blocks that are checked and
-decoded on their own. Files follow each other in the order of document ids.
+ids and lengths, how often each token id occurs, and the token ids, coded in
+blocks that are checked and decoded on their own. Files follow each other in the order of document ids.
 """
 
 from __future__ import annotations
@@ -78,16 +78,17 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def _segment(docs: list[tuple[int | None, int]], ids: np.ndarray) -> bytes:
-    words, counts = token_coder.encode(ids)
-    parts = [zlib.compress(json.dumps(docs).encode()), counts.astype("<u4").tobytes(), token_coder.checksums(ids).tobytes(), words.tobytes()]
+    words, counts, known = token_coder.encode(ids)
+    parts = [zlib.compress(json.dumps(docs).encode()), zlib.compress(known.astype("<u4").tobytes()), counts.astype("<u4").tobytes(), token_coder.checksums(ids).tobytes(), words.tobytes()]
     return np.array([len(ids), *map(len, parts)], "<u8").tobytes() + b"".join(parts)
 
 
 def _read_segment(data: bytes) -> tuple[list[tuple[int | None, int]], np.ndarray]:
-    total, *sizes = np.frombuffer(data, "<u8", 5)
-    ends = 40 + np.cumsum([0, *sizes]).astype(int)
-    docs, counts, sums, words = (data[a:b] for a, b in zip(ends, ends[1:]))
-    ids = token_coder.decode(np.frombuffer(words, "<u2"), np.frombuffer(counts, "<u4"), int(total), np.frombuffer(sums, "<u4"))
+    total, *sizes = np.frombuffer(data, "<u8", 6)
+    ends = 48 + np.cumsum([0, *sizes]).astype(int)
+    docs, known, counts, sums, words = (data[a:b] for a, b in zip(ends, ends[1:]))
+    ids = token_coder.decode(np.frombuffer(words, "<u2"), np.frombuffer(counts, "<u4"), np.frombuffer(zlib.decompress(known), "<u4"),
+                             int(total), np.frombuffer(sums, "<u4"))
     return [tuple(d) for d in json.loads(zlib.decompress(docs))], ids
 
 

@@ -13,20 +13,23 @@ from pawledger.llm import token_coder, token_files
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@pytest.mark.parametrize("ids", [[], [7], [65535, 0] * 5000, list(range(10_000)), [3] * 4097])
+@pytest.mark.parametrize("ids", [
+    [], [7], [65535, 0] * 5000, list(range(10_000)), [3] * 4097,
+    # One id outweighs all others, of which there are as many as there can be.
+    [0] * 1_000_000 + list(range(1 << 16))])
 def test_coder_round_trip(ids):
     ids = np.array(ids, np.int32)
-    words, counts = token_coder.encode(ids)
-    assert np.array_equal(token_coder.decode(words, counts, len(ids), token_coder.checksums(ids)), ids)
+    coded = token_coder.encode(ids)
+    assert np.array_equal(token_coder.decode(*coded, len(ids), token_coder.checksums(ids)), ids)
 
 
 def test_repetition_is_cheap_and_damage_is_found():
     ids = np.array([5, 900, 31, 7] * 2000, np.int32)
-    words, counts = token_coder.encode(ids)
+    words, counts, known = token_coder.encode(ids)
     assert len(words) * 16 < 0.1 * len(ids) * 16
     words[0] ^= 0x4000
     with pytest.raises(ValueError, match="block 0"):
-        token_coder.decode(words, counts, len(ids), token_coder.checksums(ids))
+        token_coder.decode(words, counts, known, len(ids), token_coder.checksums(ids))
     with pytest.raises(ValueError, match="65,536"):
         token_coder.encode(np.array([1 << 16]))
 
