@@ -10,38 +10,48 @@ from pawledger.operators.cleaning import clean_records
 from pawledger.operators.dedup import last_per_key
 from pawledger.operators.updates import latest_states, state_events
 from pawledger.plans import ingest
-from pawledger.plans.refresh import CLEAN_TABLE, refresh_from
-from pawledger.sources.csv_files import parse_csv_files, read_written_csv
-from pawledger.sources.storage import input_fingerprint, materialize, read_current, version_name, work_dir
+from pawledger.plans.refresh import CLEAN_TABLE, refresh_from, refresh_runs
+from pawledger.sources.csv_files import CSV_OPTIONS, parse_csv_files, read_written_csv
+from pawledger.sources.storage import input_fingerprint, read_current, version_name, work_dir, write_version, written_parts
 from pawledger.sources.tables import read_table
 from pawledger.vocabulary import SOURCE_FIELDS
 
 
-def run_collection(spark: SparkSession, pages: DataFrame, version: str, root: str) -> bool:
-    """Lands the records of one run's ``pages`` as raw CSV, cleans them, and
-    replaces the cleaned table and the six marts under ``root``.
+RUN = "load_id"
+
+
+def run_collections(spark: SparkSession, pages: DataFrame, version: str, root: str) -> bool:
+    """Lands the records of each collection run in ``pages`` as raw CSV, cleans
+    them, and replaces the cleaned table and the six marts under ``root``, run
+    after run.
 
-    ``version`` names the run's input: running the same input again brings its
-    tables back without writing them anew. A run without any record changes
-    nothing and returns False."""
-    notices = materialize(ingest.collected_notices(pages), "collected")
-    landed = ingest.land_collected(spark, notices, f"{root}/raw_landing", version)
-    if landed is None:
-        return False
-    records = read_written_csv(spark, landed, list(SOURCE_FIELDS))
-    refresh_from(spark, clean_records(records), version_name(landed), root)
-    return True
+    Each step is one job for all runs, however many there are. ``version``
+    names the input: running the same input again brings its tables back
+    without writing them anew. A run without any record changes nothing;
+    returns False if there is no other."""
+    # One file holds a small run; a large one is spread over several.
+    notices = ingest.collected_notices(pages, [RUN]).hint("rebalance", RUN)
+    path = write_version(notices, f"{root}/raw_landing/v={version}", fmt="csv", options=CSV_OPTIONS, by=[RUN])
+    landed = written_parts(spark, path, RUN)
+    if landed:
+        records = read_written_csv(spark, path, [*SOURCE_FIELDS, RUN])
+        refresh_runs(spark, clean_records(records, leading=(RUN,)), version_name(path), root, RUN,
+                     {run: landed[run] for run in sorted(landed, key=int)})
+    return bool(landed)
+
+
+def run_collection(spark: SparkSession, pages: DataFrame, version: str, root: str) -> bool:
+    """:func:`run_collections` for the ``pages`` of a single run."""
+    return run_collections(spark, pages, version, root)
 
 
 def collection_runs_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs every stored collection run in order and returns the cleaned table
     that the last one with records leaves."""
     pages = read_table(spark, source_dir, "notice_pages")
-    inputs, root = input_fingerprint(spark, pages), work_dir(spark, "tables")
-    done = [run_collection(spark, pages.where(F.col("load_id") == run.load_id), f"{inputs}-{run.load_id}", root)
-            for run in pages.select("load_id").distinct().orderBy("load_id").collect()]
+    done = run_collections(spark, pages, input_fingerprint(spark, pages), work_dir(spark, "tables"))
     # Without any record there is no table yet, only its columns.
-    return read_current(spark, CLEAN_TABLE) if any(done) else clean_records(ingest.collected_notices(pages))
+    return read_current(spark, CLEAN_TABLE) if done else clean_records(ingest.collected_notices(pages))
 
 
 def refresh_from_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:

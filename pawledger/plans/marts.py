@@ -1,13 +1,16 @@
 """The six published marts over cleaned notices, and their relatives.
 
 Each mart is one grouped aggregation of the cleaned table. DataFrame-level
-functions take the cleaned rows; the ``(spark, source_dir)`` functions clean
+functions take the cleaned rows, and those of the published marts build a mart
+of its own for each value of the columns ``by``, if there are any; the ``(spark, source_dir)`` functions clean
 ``notice_raw`` of a landing folder first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawledger.functions.numbers import half_up_ratio, render_fixed, render_shortest
@@ -21,19 +24,19 @@ from pawledger.vocabulary import ADOPTION, EUTHANASIA, NATURAL_DEATH, RETURNED
 TOP_REGIONS = 15
 
 
-def region_stats_of(clean: DataFrame) -> DataFrame:
+def region_stats_of(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcomes per authority, largest first."""
     return outcome_summary(
-        clean, ["orgNm"],
+        clean, [*by, "orgNm"],
         rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA, "return_owner_rate": RETURNED},
         extra={
             "__n_euth": F.count_if(contains_any("processState", [EUTHANASIA])),
             "__n_natural": F.count_if(contains_any("processState", [NATURAL_DEATH])),
         },
         post={"euthanasia_to_natural_ratio": half_up_ratio(F.col("__n_euth"), F.col("__n_natural"), scale=2)},
-        order=["orgNm", "total_cases", "adoption_rate", "euthanasia_rate", "return_owner_rate",
+        order=[*by, "orgNm", "total_cases", "adoption_rate", "euthanasia_rate", "return_owner_rate",
                "euthanasia_to_natural_ratio"],
-    ).orderBy(F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last())
+    ).orderBy(*by, F.col("total_cases").desc(), F.col("orgNm").asc_nulls_last())
 
 
 def top_authorities_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
@@ -41,61 +44,62 @@ def top_authorities_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     return top_k_groups(clean, "orgNm", k, count_name="case_count", rank_name="rank").orderBy("rank")
 
 
-def region_heatmap_of(clean: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
+def region_heatmap_of(clean: DataFrame, by: Sequence[str] = (), k: int = TOP_REGIONS) -> DataFrame:
     """Monthly counts (years pooled) for the ``k`` busiest authorities.
 
     The month x authority counts are aggregated once; the top-k is taken from
     their totals (at most ``k`` names, broadcast to a semi-join), so the
     cleaned rows are scanned a single time.
     """
-    cells = clean.groupBy("orgNm", "happenMonth").agg(F.count(F.lit(1)).alias("case_count"))
-    totals = cells.groupBy("orgNm").agg(F.sum("case_count").alias("n"))
-    top = (totals.orderBy(F.col("n").desc(), F.col("orgNm").asc_nulls_last()).limit(k)
-           .where(F.col("orgNm").isNotNull()).select("orgNm"))
-    return filter_to_keys(cells, top, "orgNm")
+    cells = clean.groupBy(*by, "orgNm", "happenMonth").agg(F.count(F.lit(1)).alias("case_count"))
+    totals = cells.groupBy(*by, "orgNm").agg(F.sum("case_count").alias("n"))
+    busiest = Window.partitionBy(*by).orderBy(F.col("n").desc(), F.col("orgNm").asc_nulls_last())
+    top = (totals.withColumn("rank", F.row_number().over(busiest)).where(F.col("rank") <= k)
+           .where(F.col("orgNm").isNotNull()).select(*by, "orgNm"))
+    return filter_to_keys(cells, top, [*by, "orgNm"])
 
 
-def kind_stats_of(clean: DataFrame) -> DataFrame:
+def kind_stats_of(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcomes, mean weight and mean notice length per species, breed type and age band."""
     labelled = clean.select(
-        F.col("upKindNm").alias("upkindnm"), mixed_flag().alias("is_mixed"), age_band().alias("age_group"),
+        *by, F.col("upKindNm").alias("upkindnm"), mixed_flag().alias("is_mixed"), age_band().alias("age_group"),
         "cleaned_weight", "stay_days", "processState")
     return outcome_summary(
-        labelled, ["upkindnm", "is_mixed", "age_group"],
+        labelled, [*by, "upkindnm", "is_mixed", "age_group"],
         rates={"adoption_rate": ADOPTION, "euthanasia_rate": EUTHANASIA, "natural_death_rate": NATURAL_DEATH},
         int_means={"avg_stay_days": "stay_days"},
         float_means={"avg_weight": "cleaned_weight"},
-        order=["upkindnm", "is_mixed", "age_group", "total_cases", "avg_weight", "avg_stay_days",
+        order=[*by, "upkindnm", "is_mixed", "age_group", "total_cases", "avg_weight", "avg_stay_days",
                "adoption_rate", "euthanasia_rate", "natural_death_rate"],
-    ).orderBy("upkindnm", "is_mixed", "age_group")
+    ).orderBy(*by, "upkindnm", "is_mixed", "age_group")
 
 
-def keyword_stats_of(clean: DataFrame) -> DataFrame:
+def keyword_stats_of(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcomes and mean notice length per trait class, by mean length."""
-    labelled = clean.select(trait_class().alias("detailed_trait"), "stay_days", "processState")
+    labelled = clean.select(*by, trait_class().alias("detailed_trait"), "stay_days", "processState")
     return outcome_summary(
-        labelled, ["detailed_trait"],
+        labelled, [*by, "detailed_trait"],
         rates={"adoption_rate": ADOPTION, "euthanasia_probability": EUTHANASIA},
         int_means={"avg_stay_days": "stay_days"},
-        order=["detailed_trait", "total_cases", "avg_stay_days", "adoption_rate", "euthanasia_probability"],
-    ).orderBy("avg_stay_days", "detailed_trait")
+        order=[*by, "detailed_trait", "total_cases", "avg_stay_days", "adoption_rate", "euthanasia_probability"],
+    ).orderBy(*by, "avg_stay_days", "detailed_trait")
 
 
-def timeline_stats_of(clean: DataFrame) -> DataFrame:
+def timeline_stats_of(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adoptions and euthanasias per notice length in days."""
     decided = clean.where(contains_any("processState", [ADOPTION, EUTHANASIA]))
-    return (decided.groupBy("stay_days", outcome_group().alias("status_group"))
+    return (decided.groupBy(*by, "stay_days", outcome_group().alias("status_group"))
             .agg(F.count(F.lit(1)).alias("animal_count"))
-            .orderBy("stay_days", "status_group"))
+            .orderBy(*by, "stay_days", "status_group"))
 
 
-def legal_zone_stats_of(clean: DataFrame) -> DataFrame:
+def legal_zone_stats_of(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcomes per notice-length zone around the legal notice period."""
-    labelled = clean.select(duration_zone().alias("legal_period_zone"), "processState")
+    labelled = clean.select(*by, duration_zone().alias("legal_period_zone"), "processState")
     return outcome_summary(
-        labelled, ["legal_period_zone"], count_name="zone_total_cases",
+        labelled, [*by, "legal_period_zone"], count_name="zone_total_cases",
         rates={"zone_adoption_rate": ADOPTION, "zone_euthanasia_rate": EUTHANASIA},
-    ).orderBy("legal_period_zone")
+    ).orderBy(*by, "legal_period_zone")
 
 
 def region_stats_text_of(region: DataFrame) -> DataFrame:

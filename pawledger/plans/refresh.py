@@ -11,17 +11,19 @@ written one after another, because no step may follow a failed one.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.operators.cleaning import clean_notices
 from pawledger.plans.marts import MARTS
 from pawledger.sources.catalog import publish_table
-from pawledger.sources.storage import input_fingerprint, replace_table, version_name, work_dir
+from pawledger.sources.storage import current_setter, input_fingerprint, replace_table, version_name, work_dir, write_parts
 from pawledger.sources.tables import read_table
 
 CLEAN_TABLE = "notices_clean"
 PUBLISHED_PREFIX = "hive_"
+T = TypeVar("T")
 
 
 class RefreshError(RuntimeError):
@@ -32,7 +34,7 @@ class RefreshError(RuntimeError):
         self.step = step
 
 
-def _step(name: str, fn: Callable[[], str]) -> str:
+def _step(name: str, fn: Callable[[], T]) -> T:
     try:
         return fn()
     except Exception as exc:
@@ -80,10 +82,39 @@ def refresh_from(
     written = {name: (path, spark.read.parquet(path).count()) for name, path in paths.items()}
     if publish:
         for name in marts:
-            _step(f"publish {name}", lambda: publish_table(spark, PUBLISHED_PREFIX + name, written[name][0]) or "")
+            _step(f"publish {name}", lambda: publish_table(spark, PUBLISHED_PREFIX + name, written[name][0]))
     return written
 
 
+def refresh_runs(
+    spark: SparkSession,
+    clean: DataFrame,
+    inputs: str,
+    out_root: str,
+    by: str,
+    landed: Mapping[str, str],
+    marts: Mapping[str, Callable[..., DataFrame]] = MARTS,
+) -> None:
+    """The refresh for many collection runs, one after another.
+
+    ``clean`` holds the cleaned notices of all runs, told apart by the column
+    ``by``, and ``landed`` has the raw landing of each run, in their order.
+    Each table is written for all runs in one job. Then every run in turn
+    replaces landing, cleaned table and marts, and publishes the marts."""
+    write = lambda df, name, inputs: _step(name, lambda: write_parts(df, out_root, name, inputs, by, list(landed)))
+    path, cleaned = write(clean, CLEAN_TABLE, inputs)
+    clean, inputs = spark.read.schema(clean.schema).parquet(path), version_name(path)
+    built = {name: build(clean, [by]) for name, build in marts.items()}
+    written = {name: write(mart, name, inputs)[1] for name, mart in built.items()}
+    columns = {name: mart.drop(by).schema for name, mart in built.items()}
+    make_current = current_setter(spark)
+    for run, landing in landed.items():
+        for folder in (landing, cleaned[run], *[folders[run] for folders in written.values()]):
+            make_current(folder)
+        for name, folders in written.items():
+            _step(f"publish {name}", lambda: publish_table(spark, PUBLISHED_PREFIX + name, folders[run], columns[name]))
+
+
 def written_counts(spark: SparkSession, written: Mapping[str, str]) -> DataFrame:
     """One row per written table with its row count, read from its files."""
     rows = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
