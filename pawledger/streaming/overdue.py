@@ -1,123 +1,87 @@
 """Alerts for notices whose period ends without a reported outcome.
 
-Notices and state changes arrive in any order. The clock is the latest time at
-which a change was received: each notice waits for it with a timer of its own,
-so an alert is raised when its day comes, whether or not anything more arrives
-for that notice. What arrives late is never dropped: it can correct an alert or
+Notices and state changes arrive in any order. The stream keeps, for each
+notice, its first row and its first outcome, and logs them when they change.
+The clock is the latest time at which a change was received. Notices are due at
+midnight: when the clock enters a new day, all of them are looked through, so
+an alert is raised when its day comes, whether or not anything more arrives for
+that notice. What arrives late is never dropped: it can correct an alert or
 withdraw it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from operator import itemgetter
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pawledger.functions.text import contains_any
 from pawledger.operators.cleaning import cleaned_columns, valid_duration
 from pawledger.operators.dedup import last_per_key
 from pawledger.streaming.notices import raw_stream, stream_root
-from pawledger.streaming.sinks import BATCH, batch_log_writer, instant_to_ntz, ntz_to_instant, read_log, run_to_end
+from pawledger.streaming.sinks import BATCH, batch_log_writer, read_log, run_to_end
 from pawledger.streaming.updates import update_stream
 from pawledger.vocabulary import ARRIVAL_ORDER, IN_CARE
 
-# Times are microseconds since 1970; this one stands for "never".
-NEVER = (1 << 63) - 1
-DAY = 86_400_000_000
-
-# The first-arriving row of a notice: its position, its shelter and authority,
-# and when its alert is due.
-FIRST_SCHEMA = T.StructType([
-    T.StructField("load_id", T.LongType()), T.StructField("fetch_year", T.StringType()),
-    T.StructField("page_no", T.IntegerType()), T.StructField("item_no", T.IntegerType()),
-    T.StructField("fetched", T.LongType()), T.StructField("careRegNo", T.StringType()),
-    T.StructField("orgNm", T.StringType()), T.StructField("due", T.LongType())])
-FIRST = FIRST_SCHEMA.fieldNames()
-UNKNOWN = (NEVER, "", 0, 0, 0, None, None, NEVER)
-_position = itemgetter(slice(5))
-
-STATE_SCHEMA = T.StructType([
-    *FIRST_SCHEMA.fields, T.StructField("outcome", T.LongType()), T.StructField("raised", T.BooleanType())])
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("desertionNo", T.StringType()), T.StructField("careRegNo", T.StringType()),
-    T.StructField("orgNm", T.StringType()), T.StructField("due", T.LongType()),
-    T.StructField("outcome", T.LongType()), T.StructField("raised", T.BooleanType())])
-
-
-def _micros(c: str):
-    return F.unix_micros(ntz_to_instant(c))
-
-
-def _notice_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with the time their alert is due: midnight after the notice
-    period if the animal is in care, never if it is not or has no valid period."""
+# What an alert says; without an outcome so far, ``outcome`` is NULL.
+ALERT = ("careRegNo", "orgNm", "due", "outcome")
+_ALERT_FIELDS = [
+    T.StructField("desertionNo", T.StringType()), T.StructField("careRegNo", T.StringType()), T.StructField("orgNm", T.StringType()),
+    T.StructField("due", T.TimestampNTZType()), T.StructField("outcome", T.TimestampNTZType())]
+ALERT_SCHEMA = T.StructType([*_ALERT_FIELDS, T.StructField("raised", T.BooleanType())])
+WATCH_SCHEMA = T.StructType([*_ALERT_FIELDS, T.StructField("heard", T.TimestampNTZType())])
+
+
+def watched_notices(raw: DataFrame, events: DataFrame) -> DataFrame:
+    """Streaming state per notice: its first-arriving row, with the time its
+    alert is due, its first outcome, and when a change was last received. An
+    alert is due at midnight after the notice period if the animal is in care,
+    and never (NULL) if it is not or has no valid period. Outcomes are changes
+    to any state but "in care". In update mode each batch emits the notices for
+    which something arrived."""
     clean = cleaned_columns(raw)
     due = F.when(valid_duration(clean["stay_days"]) & contains_any(clean["processState"], [IN_CARE]),
-                 (F.unix_date(clean["end_date"]).cast("long") + 1) * DAY)
-    return raw.select("desertionNo", *ARRIVAL_ORDER, _micros("fetched_at").alias("fetched"), clean["careRegNo"].alias("careRegNo"),
-                      "orgNm", F.coalesce(due, F.lit(NEVER)).alias("due"), F.lit(NEVER).alias("outcome"))
-
-
-def _outcome_rows(events: DataFrame) -> DataFrame:
-    """When outcomes were received: changes to any state but "in care"."""
-    outcomes = events.where(F.col("desertionNo").isNotNull() & F.col("processState").isNotNull()
-                            & ~contains_any("processState", [IN_CARE]))
-    unknown = [F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(FIRST_SCHEMA, UNKNOWN)]
-    return outcomes.select("desertionNo", *unknown, _micros("received_at").alias("outcome"))
-
-
-def _watch(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a notice's first row and first outcome, and reports its alert when
-    it is raised, changes or is withdrawn."""
-    *first, outcome, raised = state.get if state.exists else (*UNKNOWN, NEVER, False)
-    first = tuple(first)
-    before = (first, outcome) if raised else None
-    for chunk in chunks:
-        if len(chunk):
-            first = min(first, *zip(*(chunk[c].tolist() for c in FIRST)), key=_position)
-            outcome = min(outcome, int(chunk["outcome"].min()))
-    # The clock stands at 0 until a change has been received.
-    clock, due = state.getCurrentWatermarkMs(), first[-1]
-    open_at_due = due != NEVER and outcome >= due
-    raised = open_at_due and 0 < clock and due <= clock * 1000
-    state.update((*first, outcome, raised))
-    if open_at_due and not raised:
-        # A timer runs out once the clock is past it.
-        state.setTimeoutTimestamp(max(due // 1000 - 1, clock, 1))
-    after = (first, outcome) if raised else None
-    changed = [(*key, *first[-3:], outcome, raised)] if after != before else []
-    yield pd.DataFrame(changed, columns=ALERT_SCHEMA.fieldNames())
-
-
-def overdue_alerts(raw: DataFrame, events: DataFrame) -> DataFrame:
-    """Streaming: every change of an alert, from streams of raw notice rows and
-    of state changes."""
-    rows = _notice_rows(raw).unionByName(_outcome_rows(events))
-    # Received times move the clock and go no further. The rows themselves have
-    # no time, because Spark would drop those behind the clock.
-    clock = events.select(ntz_to_instant("received_at").alias("clock")).withWatermark("clock", "0 seconds").where("clock IS NULL")
-    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]
-    timed = clock.select("clock", *nothing).unionByName(rows.withColumn("clock", F.lit(None).cast("timestamp")))
-    return timed.groupBy("desertionNo").applyInPandasWithState(
-        _watch, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+                 F.date_add(clean["end_date"], 1).cast("timestamp_ntz"))
+    first = F.struct(*ARRIVAL_ORDER, "fetched_at", clean["careRegNo"].alias("careRegNo"), "orgNm", due.alias("due"))
+    outcome = F.when(F.col("desertionNo").isNotNull() & F.col("processState").isNotNull()
+                     & ~contains_any("processState", [IN_CARE]), F.col("received_at"))
+    both = raw.select("desertionNo", first.alias("first")).unionByName(
+        events.select("desertionNo", outcome.alias("outcome"), F.col("received_at").alias("heard")), allowMissingColumns=True)
+    return both.groupBy("desertionNo").agg(F.min("first").alias("first"), F.min("outcome").alias("outcome"), F.max("heard").alias("heard"))
+
+
+def alert_changes(watched: DataFrame, alerts: DataFrame, batch: int) -> DataFrame:
+    """The alerts that ``batch`` raises, changes or withdraws, from the log of
+    watched notices up to this batch and the log of earlier alerts."""
+    heard = F.col("heard")
+    clock = watched.agg(F.max(heard).alias("now"), F.max(F.when(F.col(BATCH) < batch, heard)).alias("before")).first()
+    if clock.before and clock.before.date() == clock.now.date():
+        # Without a new day, only what has arrived can change an alert.
+        watched = watched.where(F.col(BATCH) == batch)
+    is_open = (F.col("due") <= F.lit(clock.now and str(clock.now)).cast("timestamp_ntz")) & (F.col("outcome").isNull() | (F.col("outcome") >= F.col("due")))
+    notices = last_per_key(watched, "desertionNo", [BATCH]).withColumn("raised", F.coalesce(is_open, F.lit(False)))
+    standing = last_per_key(alerts, "desertionNo", [BATCH]).where("raised").select(
+        F.col("desertionNo").alias("_id"), F.struct(*ALERT).alias("_before"))
+    changed = ~F.when(F.col("raised"), F.struct(*ALERT)).eqNullSafe(F.col("_before"))
+    return notices.join(standing, F.col("desertionNo").eqNullSafe(F.col("_id")), "left").where(changed).select(*ALERT_SCHEMA.names)
 
 
 def run_overdue_alerts(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the alert stream to the end of what has landed and returns the
     alerts that stand, each with the first outcome received since."""
-    log = f"{root}/log"
-    alerts = overdue_alerts(raw_stream(spark, folder, max_files_per_trigger), update_stream(spark, folder, max_files_per_trigger))
-    run_to_end(alerts, f"{root}/checkpoint", batch_log_writer(log))
+    watch_log, log = f"{root}/watched", f"{root}/log"
+    write_watched = batch_log_writer(watch_log, lambda batch: batch.select("desertionNo", *[f"first.{c}" for c in ALERT[:3]], "outcome", "heard"))
+    write_alerts = batch_log_writer(log)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_watched(batch, batch_id)
+        session = batch.sparkSession
+        write_alerts(alert_changes(read_log(session, watch_log, WATCH_SCHEMA), read_log(session, log, ALERT_SCHEMA), batch_id), batch_id)
+
+    stream = watched_notices(raw_stream(spark, folder, max_files_per_trigger), update_stream(spark, folder, max_files_per_trigger))
+    run_to_end(stream, f"{root}/checkpoint", write, output_mode="update")
     standing = last_per_key(read_log(spark, log, ALERT_SCHEMA), "desertionNo", [BATCH]).where("raised")
-    cleared = F.when(F.col("outcome") != NEVER, F.col("outcome"))
-    return standing.select("desertionNo", "careRegNo", "orgNm", instant_to_ntz(F.timestamp_micros("due")).alias("due_at"),
-                           instant_to_ntz(F.timestamp_micros(cleared)).alias("cleared_at"))
+    return standing.select("desertionNo", "careRegNo", "orgNm", F.col("due").alias("due_at"), F.col("outcome").alias("cleared_at"))
 
 
 def stream_overdue_notices(spark: SparkSession, source_dir: str) -> DataFrame:

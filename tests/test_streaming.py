@@ -335,3 +335,13 @@ def test_live_mart_equals_one_batch_run(spark, folder_name):
 def test_live_mart_of_nothing_is_empty(spark):
     folder = tempfile.mkdtemp(prefix="pawledger-land-")
     assert region_mart.run_region_mart(spark, folder, tempfile.mkdtemp(prefix="pawledger-stream-")).count() == 0
+
+
+def assert_kept_by_spark(stream):
+    """Calling Python for every notice of a batch would take far longer than all else."""
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
+
+
+def test_alerts_do_not_call_python_for_each_notice(spark, source):
+    assert_kept_by_spark(overdue.watched_notices(snotices.raw_stream(spark, source), supdates.update_stream(spark, source)))
