@@ -2,31 +2,27 @@
 
 Two streams follow each other. The first appends the records of admissible
 pages to a store. The second reads that store together with the state changes
-and keeps, for each notice, its first record and its latest state. When either
-changes, the notice is taken out of its authority's counts as it was and
-counted again as it is. A batch therefore costs what has arrived in it, however
-many notices there are, and the mart is published anew after each one.
+and keeps, for each notice, its first record and its latest state, which it
+logs. When something arrives for a notice, it is taken out of its authority's
+counts as it was logged before and counted again as it is. Only the notices of a
+batch are counted anew, and the mart is published after each one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from operator import itemgetter
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pawledger.functions.numbers import half_up_ratio
 from pawledger.functions.text import contains_any
 from pawledger.operators.cleaning import cleaned_columns, valid_duration
+from pawledger.operators.dedup import last_per_key
 from pawledger.sources.catalog import publish_table
 from pawledger.sources.storage import write_version
 from pawledger.streaming.notices import stream_root
 from pawledger.streaming.pages import ingest_pages, output_schema
-from pawledger.streaming.sinks import batch_log_writer, last_batch, ntz_to_instant, read_log, run_to_end
+from pawledger.streaming.sinks import BATCH, batch_log_writer, last_batch, read_log, run_to_end
 from pawledger.streaming.updates import update_stream
 from pawledger.vocabulary import ADOPTION, ARRIVAL_ORDER, EUTHANASIA, NATURAL_DEATH, RETURNED
 
@@ -35,64 +31,40 @@ PUBLISHED_NAME = "live_region_stats"
 # What the mart needs of a record.
 FIELDS = ("desertionNo", "orgNm", "processState", "noticeSdt", "noticeEdt")
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("load_id", T.LongType()), T.StructField("fetch_year", T.StringType()),
-    T.StructField("page_no", T.IntegerType()), T.StructField("item_no", T.IntegerType()),
-    T.StructField("orgNm", T.StringType()), T.StructField("state", T.StringType()), T.StructField("valid", T.BooleanType())])
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("changed", T.LongType()), T.StructField("update_id", T.LongType()), T.StructField("new_state", T.StringType())])
-STATE_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, *CHANGE_SCHEMA.fields])
-RECORD, CHANGE = RECORD_SCHEMA.fieldNames(), CHANGE_SCHEMA.fieldNames()
-
-# These stand behind every record and before every change.
-NO_RECORD = ((1 << 63) - 1, "", 0, 0, None, None, False)
-NO_CHANGE = (-(1 << 63), 0, None)
-_position, _event_time = itemgetter(slice(4)), itemgetter(slice(2))
-
-MOVE_SCHEMA = T.StructType([
-    T.StructField("orgNm", T.StringType()), T.StructField("state", T.StringType()), T.StructField("n", T.LongType())])
+STATE_SCHEMA = T.StructType([
+    T.StructField("desertionNo", T.StringType()), T.StructField("orgNm", T.StringType()), T.StructField("state", T.StringType()),
+    T.StructField("valid", T.BooleanType())])
 
 OUTCOMES = {"adopted": ADOPTION, "euthanised": EUTHANASIA, "returned": RETURNED, "died": NATURAL_DEATH}
 COUNT_SCHEMA = T.StructType([
     T.StructField("orgNm", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("total_cases", *OUTCOMES)]])
 
 
-def _constants(schema: T.StructType, values: tuple) -> list:
-    return [F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(schema, values)]
-
-
-def _counted_as(record: tuple, change: tuple) -> tuple | None:
-    """Authority and state under which a notice counts; None if it does not."""
-    *_, authority, state, valid = record
-    return (authority, state if change[-1] is None else change[-1]) if valid else None
+def notice_states(records: DataFrame, events: DataFrame) -> DataFrame:
+    """Streaming state per notice: its first record and its latest change.
+    Either may come first, and more than once. In update mode each batch emits
+    the notices for which one of them arrived."""
+    clean = cleaned_columns(records)
+    record = F.struct(*ARRIVAL_ORDER, "orgNm", clean["processState"].alias("state"), valid_duration(clean["stay_days"]).alias("valid"))
+    changes = events.where(F.col("desertionNo").isNotNull() & F.col("processState").isNotNull()).select(
+        "desertionNo", F.struct("changed_at", "update_id", "processState").alias("change"))
+    both = records.select("desertionNo", record.alias("record")).unionByName(changes, allowMissingColumns=True)
+    return both.groupBy("desertionNo").agg(F.min("record").alias("record"), F.max("change").alias("change"))
 
 
-def _move(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    values = state.get if state.exists else (*NO_RECORD, *NO_CHANGE)
-    record, change = tuple(values[:len(RECORD)]), tuple(values[len(RECORD):])
-    before = _counted_as(record, change)
-    for chunk in chunks:
-        record = min(record, *zip(*(chunk[c].tolist() for c in RECORD)), key=_position)
-        change = max(change, *zip(*(chunk[c].tolist() for c in CHANGE)), key=_event_time)
-    state.update((*record, *change))
-    after = _counted_as(record, change)
-    moves = [(*counted, n) for counted, n in ((before, -1), (after, 1)) if counted] if before != after else []
-    yield pd.DataFrame(moves, columns=MOVE_SCHEMA.fieldNames())
+def counted_states(batch: DataFrame) -> DataFrame:
+    """Authority and state under which each notice counts, if it is valid."""
+    return batch.select("desertionNo", "record.orgNm", F.coalesce("change.processState", "record.state").alias("state"),
+                        F.coalesce("record.valid", F.lit(False)).alias("valid"))
 
 
-def notice_moves(records: DataFrame, events: DataFrame) -> DataFrame:
-    """Streaming: notices leaving (-1) and entering (1) the counts of an
-    authority and state. Records and changes may come in any order and more
-    than once."""
-    clean = cleaned_columns(records)
-    known = records.select("desertionNo", *ARRIVAL_ORDER, "orgNm", clean["processState"].alias("state"),
-                           F.coalesce(valid_duration(clean["stay_days"]), F.lit(False)).alias("valid"),
-                           *_constants(CHANGE_SCHEMA, NO_CHANGE))
-    changes = events.where(F.col("desertionNo").isNotNull() & F.col("processState").isNotNull()).select(
-        "desertionNo", *_constants(RECORD_SCHEMA, NO_RECORD), F.unix_micros(ntz_to_instant("changed_at")).alias("changed"),
-        "update_id", F.col("processState").alias("new_state"))
-    return known.unionByName(changes).groupBy("desertionNo").applyInPandasWithState(
-        _move, MOVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def notice_moves(states: DataFrame, batch: int) -> DataFrame:
+    """Notices leaving (-1) and entering (1) the counts of an authority and
+    state with ``batch``, from the log of states up to this batch."""
+    after, earlier = states.where(F.col(BATCH) == batch), states.where(F.col(BATCH) < batch)
+    arrived = after.select(F.col("desertionNo").alias("_id"))
+    before = last_per_key(earlier.join(arrived, F.col("desertionNo").eqNullSafe(F.col("_id")), "left_semi"), "desertionNo", [BATCH])
+    return after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1))).where("valid").select("orgNm", "state", "n")
 
 
 def count_moves(moves: DataFrame) -> DataFrame:
@@ -130,13 +102,15 @@ def run_region_mart(spark: SparkSession, folder: str, root: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(f"{root}/store/log/batch=*/attempt=*/*.parquet")
-    write_counts = batch_log_writer(f"{root}/counts", count_moves)
+    log = f"{root}/states"
+    write_states, write_counts = batch_log_writer(log, counted_states), batch_log_writer(f"{root}/counts", count_moves)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_counts(batch, batch_id)
+        write_states(batch, batch_id)
+        write_counts(notice_moves(read_log(batch.sparkSession, log, STATE_SCHEMA), batch_id), batch_id)
         publish_mart(batch.sparkSession, root)
 
-    run_to_end(notice_moves(records, update_stream(spark, folder, max_files_per_trigger)), f"{root}/checkpoint", write)
+    run_to_end(notice_states(records, update_stream(spark, folder, max_files_per_trigger)), f"{root}/checkpoint", write, output_mode="update")
     return spark.read.parquet(publish_mart(spark, root))
 
 

@@ -345,3 +345,8 @@ def assert_kept_by_spark(stream):
 
 def test_alerts_do_not_call_python_for_each_notice(spark, source):
     assert_kept_by_spark(overdue.watched_notices(snotices.raw_stream(spark, source), supdates.update_stream(spark, source)))
+
+
+def test_live_mart_does_not_call_python_for_each_notice(spark, source):
+    records = spark.readStream.schema(spages.output_schema(region_mart.FIELDS)).parquet(source)
+    assert_kept_by_spark(region_mart.notice_states(records, supdates.update_stream(spark, source)))
