@@ -1,15 +1,13 @@
 """An adaptive context-mixing range coder for token ids below 65,536.
 
-Ids are coded in blocks that share nothing. In a block, the ids that last
-followed the same two ids (order 2) and the same one id (order 1) give a
-candidate for the next. How far each order and the block's overall hit rate
-(order 0) are to be trusted is learned; their mixture is the probability with
-which "it is the candidate" is coded. An id that is not the candidate is coded
-by its order-0 frequency in two steps: which of sixteen groups of ids it is in,
-where each block adapts the frequencies, and which id of the group it is.
-
-Every block starts from the same counts of all ids, which are stored once
-beside the blocks, and from nothing else.
+Ids are coded in blocks that share nothing but a model of all ids, which is
+stored once beside them. It holds the id that mostly follows two ids (order 2)
+and one id (order 1), with its share, and how often each id occurs (order 0).
+The surer of the two followers is the candidate for the next id. How far each
+order and the block's overall hit rate are to be trusted is learned in each
+block; their mixture is the probability with which "it is the candidate" is
+coded. Any other id is coded by which of sixteen groups of ids it is in, where
+each block adapts the frequencies, and which id of the group it is.
 
 numpy steps through many blocks at once, one id of each at a time. Only
 integer operations and single float additions, products and quotients decide
@@ -26,12 +24,14 @@ BLOCK_IDS = 1024
 #: Blocks coded side by side.
 LANES = 4096
 
-_CONTEXTS = 2048
+_IDS = 1 << 16
 _GROUPS = 16
-_BITS = 15
-_TOTAL = 1 << _BITS
+# Parts of the range for the candidate and the groups, and parts of a group.
+_BITS, _GROUP_BITS = 15, 14
+_TOTAL, _GROUP_TOTAL = 1 << _BITS, 1 << _GROUP_BITS
 _RATE = 5
 _LOW = np.uint64((1 << 32) - 1)
+_WORD = np.uint64(16)
 # Sixteen 16-bit numbers kept as one item, which numpy moves much faster.
 _ROW = np.dtype("V32")
 # Where each of 16 frequencies begins after symbol s alone was ever seen.
@@ -50,22 +50,26 @@ class _Encoder:
         self.lanes: list[np.ndarray] = []
         self.words: list[np.ndarray] = []
 
-    def code(self, at: slice | np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        part = self.range[at] >> np.uint64(_BITS)
-        low, width = self.low[at] + part * start.astype(np.uint64), part * size.astype(np.uint64)
+    def code(self, n: int, start: np.ndarray, size: np.ndarray) -> None:
+        """Narrows the range of the first ``n`` blocks."""
+        low, width = self.low[:n], self.range[:n]
+        width >>= np.uint64(_BITS + _GROUP_BITS)
+        low += width * start.view(np.uint64)
+        width *= size.view(np.uint64)
         short = np.flatnonzero(width <= _LOW)
-        self.lanes.append((short if isinstance(at, slice) else at[short]).astype(np.int32))
-        self.words.append((low[short] >> np.uint64(32)).astype(np.int64))
-        low[short] = (low[short] & _LOW) << np.uint64(16)
-        width[short] <<= np.uint64(16)
-        self.low[at], self.range[at] = low, width
+        while len(short):
+            self.lanes.append(short.astype(np.uint16))
+            out, wider = low.take(short), width.take(short) << _WORD
+            self.words.append((out >> np.uint64(32)).astype(np.uint32))
+            low[short], width[short] = (out & _LOW) << _WORD, wider
+            short = short[wider <= _LOW]
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """All words, block after block, and how many each block has."""
-        everyone = np.arange(len(self.low), dtype=np.int32)
+        everyone = np.arange(len(self.low), dtype=np.uint16)
         for shift in (32, 16, 0):
             self.lanes.append(everyone)
-            self.words.append(((self.low >> np.uint64(shift)) & np.uint64((1 << 32) - 1 if shift == 32 else 0xFFFF)).astype(np.int64))
+            self.words.append(((self.low >> np.uint64(shift)) & np.uint64((1 << 32) - 1 if shift == 32 else 0xFFFF)).astype(np.uint32))
         lanes, words = np.concatenate(self.lanes), np.concatenate(self.words)
         words = words[np.argsort(lanes, kind="stable")]
         while (over := words >> 16).any():
@@ -83,29 +87,63 @@ class _Decoder:
         self.next = np.cumsum(counts) - counts
         self.range, self.value = np.full(len(counts), 1 << 48, np.uint64), np.zeros(len(counts), np.uint64)
         for _ in range(3):
-            self.value = (self.value << np.uint64(16)) | self.words[self.next]
+            self.value = (self.value << _WORD) | self.words[self.next]
             self.next += 1
 
-    def target(self, at: slice | np.ndarray) -> np.ndarray:
-        """The place of the next symbol among all frequencies."""
-        return np.minimum(self.value[at] // (self.range[at] >> np.uint64(_BITS)), np.uint64(_TOTAL - 1)).astype(np.int32)
-
-    def code(self, at: slice | np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        part = self.range[at] >> np.uint64(_BITS)
-        value, width = self.value[at] - part * start.astype(np.uint64), part * size.astype(np.uint64)
+    def target(self, n: int) -> np.ndarray:
+        """The place of the next id of the first ``n`` blocks among all parts."""
+        # Only damage leaves a range of nothing.
+        found = self.value[:n] // np.maximum(self.range[:n] >> np.uint64(_BITS + _GROUP_BITS), np.uint64(1))
+        return np.minimum(found, np.uint64(_TOTAL * _GROUP_TOTAL - 1)).view(np.int64)
+
+    def code(self, n: int, start: np.ndarray, size: np.ndarray) -> None:
+        value, width = self.value[:n], self.range[:n]
+        width >>= np.uint64(_BITS + _GROUP_BITS)
+        value -= width * start.view(np.uint64)
+        width *= size.view(np.uint64)
         short = np.flatnonzero(width <= _LOW)
-        lanes = short if isinstance(at, slice) else at[short]
-        value[short] = (value[short] << np.uint64(16)) | self.words[np.minimum(self.next[lanes], len(self.words) - 1)]
-        width[short] <<= np.uint64(16)
-        self.next[lanes] += 1
-        self.value[at], self.range[at] = value, width
-
-
-class Frequencies:
-    """The frequencies of ids that every block starts from, derived from the
-    ``counts`` of ids 0, 1, ... in whole numbers."""
-
-    def __init__(self, counts: np.ndarray):
+        while len(short):
+            at, wider = self.next.take(short), width.take(short) << _WORD
+            value[short] = (value.take(short) << _WORD) | self.words.take(at, mode="clip")
+            self.next[short], width[short] = at + 1, wider
+            short = short[(wider <= _LOW) & (wider > 0)]
+
+
+def _followers(context: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each context below 65,536 the id that mostly follows and, in the
+    lowest three bits, its share in eighths; 0 if none came twice."""
+    pairs = np.sort((context.astype(np.uint32) << 16) | ids)
+    first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+    times, pairs = np.diff(first, append=len(pairs)), pairs[first]
+    context = pairs >> 16
+    begin = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+    best = np.maximum.reduceat((times << 16) | (pairs & 0xFFFF), begin) if len(begin) else begin
+    total = np.add.reduceat(times, begin) if len(begin) else begin
+    found = np.zeros(_IDS, np.int32)
+    found[context[begin]] = np.where(best >> 16 > 1, ((best & 0xFFFF) << 3) | np.clip((best >> 16) * 8 // np.maximum(total, 1), 1, 7), 0)
+    return found
+
+
+def _pair(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The context below 65,536 that stands for two ids."""
+    return ((last * np.int32(40503)) ^ (before * np.int32(30011) >> 3)) & (_IDS - 1)
+
+
+def learn(ids: np.ndarray) -> np.ndarray:
+    """What all blocks of ``ids`` share: the followers of two ids and of one,
+    and the count of each id."""
+    wide = ids.astype(np.int32)
+    return np.concatenate([_followers(_pair(wide[1:-1], wide[:-2]), wide[2:].astype(np.uint32)),
+                           _followers(wide[:-1], wide[1:].astype(np.uint32)), np.bincount(ids)])
+
+
+class Shared:
+    """The model that every block starts from, derived in whole numbers from
+    what :func:`learn` found."""
+
+    def __init__(self, learned: np.ndarray):
+        self.after_two, self.after_one = (learned[i * _IDS:(i + 1) * _IDS].astype(np.int32) for i in (0, 1))
+        counts = learned[2 * _IDS:]
         known = np.flatnonzero(counts)
         count = counts[known].astype(np.int64)
         # Half of an id's weight is the same for all, so no group has too many ids.
@@ -116,16 +154,16 @@ class Frequencies:
         mass = upto[ends] - upto[ends - members]
         # Each id has one part of its group's frequencies, and shares the rest by count.
         place = np.arange(len(known)) - (ends - members)[group]
-        start = place + (upto[:-1] - upto[ends - members][group]) * (_TOTAL - members[group]) // np.maximum(mass[group], 1)
+        start = place + (upto[:-1] - upto[ends - members][group]) * (_GROUP_TOTAL - members[group]) // np.maximum(mass[group], 1)
         last = place == members[group] - 1
-        size = np.where(last, _TOTAL, np.roll(start, -1)) - start
+        size = np.where(last, _GROUP_TOTAL, np.roll(start, -1)) - start
         self.group, self.start, self.size = (np.zeros(len(counts), np.int32) for _ in range(3))
         self.group[known], self.start[known], self.size[known] = group, start, size
         # The id at each place among a group's frequencies.
-        self.ids = np.zeros(_GROUPS * _TOTAL, np.int32)
+        self.ids = np.zeros(_GROUPS * _GROUP_TOTAL, np.int32)
         for g in np.flatnonzero(members):
             here = slice(ends[g] - members[g], ends[g])
-            self.ids[g * _TOTAL:(g + 1) * _TOTAL] = np.repeat(known[here], size[here])
+            self.ids[g * _GROUP_TOTAL:(g + 1) * _GROUP_TOTAL] = np.repeat(known[here], size[here])
         before = np.concatenate([[0], np.cumsum(mass)[:-1]])
         self.groups = (np.arange(_GROUPS) + before * (_TOTAL - _GROUPS) // max(int(mass.sum()), 1)).astype(np.int16)
 
@@ -133,72 +171,76 @@ class Frequencies:
 class _Models:
     """What each block has learned so far."""
 
-    def __init__(self, lanes: int, frequencies: Frequencies):
-        # An id and, in the lowest three bits, how often it was right of late.
-        self.after_two, self.after_one = (np.zeros(lanes * _CONTEXTS, np.int32) for _ in range(2))
-        self.trust = [np.full(lanes * 8, 0.3), np.full(lanes * 16, 0.3), np.full(lanes, 0.3)]
-        self.weight = np.full((3, lanes), 1 / 3)
-        self.frequencies = frequencies
-        self.starts = np.tile(frequencies.groups, lanes).view(_ROW)
+    def __init__(self, lanes: int, shared: Shared):
+        self.shared = shared
+        share = ((np.arange(8) + 0.5) / 8).astype(np.float32)
+        self.trust = [np.tile(share, 2 * lanes), np.tile(share, 2 * lanes), np.full(lanes, 0.3, np.float32)]
+        self.weight = np.full((3, lanes), 1 / 3, np.float32)
+        self.starts = np.tile(shared.groups, lanes).view(_ROW)
         self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.lane = np.arange(lanes)
 
-    def step(self, coder: _Encoder | _Decoder, at: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        """Codes one id for each of the first blocks ``at``; returns the ids."""
-        n = len(at)
-        last, before = self.last[:n], self.before[:n]
-        two = at * _CONTEXTS + ((last * 40503 + before * 30011) >> 4) % _CONTEXTS
-        one = at * _CONTEXTS + last % _CONTEXTS
-        second, first = self.after_two.take(two), self.after_one.take(one)
+    def step(self, coder: _Encoder | _Decoder, n: int, ids: np.ndarray | None) -> np.ndarray:
+        """Codes one id for each of the first ``n`` blocks; returns the ids."""
+        shared, at, last = self.shared, self.lane[:n], self.last[:n]
+        second, first = shared.after_two.take(_pair(last, self.before[:n])), shared.after_one.take(last)
         sure_two, sure_one = second & 7, first & 7
-        guess = np.where(sure_two > 0, second, first) >> 3
-        places = (at * 8 + sure_two, at * 16 + sure_one + 8 * (second >> 3 == first >> 3), at)
-        chances = [t.take(p) for t, p in zip(self.trust, places)]
+        guess = np.where(sure_two >= sure_one, second, first) >> 3
+        state = at * 16 + 8 * (second ^ first < 8)
+        places = (state + sure_two, state + sure_one)
+        chances = [self.trust[0].take(places[0]), self.trust[1].take(places[1]), self.trust[2][:n]]
         weight = self.weight[:, :n]
         mixed = weight[0] * chances[0] + weight[1] * chances[1] + weight[2] * chances[2]
-        hits = np.clip((mixed * _TOTAL).astype(np.int32), 32, _TOTAL - 32)
-        everyone = slice(0, n)
-        hit = coder.target(everyone) < hits if ids is None else ids == guess
-        coder.code(everyone, np.where(hit, 0, hits), np.where(hit, hits, _TOTAL - hits))
+        hits = np.clip((mixed * np.float32(_TOTAL)).astype(np.int64), 32, _TOTAL - 64)
 
-        # Each order's weight follows the probability it gave to what came.
-        total = 0.0
-        for k, (chance, place) in enumerate(zip(chances, places)):
-            weight[k] = weight[k] * np.where(hit, chance, 1 - chance) + 0.002
-            total = total + weight[k]
-            self.trust[k][place] = chance + (hit - chance) * 0.06
-        weight /= total
-
-        found = guess.copy() if ids is None else ids
+        # The groups share what the candidate leaves; each has one part at least.
+        rest = _TOTAL - _GROUPS - hits
+        if ids is None:
+            target = coder.target(n)
+            hit = target >> _GROUP_BITS < hits
+        else:
+            hit = ids == guess
+        start, size = np.zeros(n, np.int64), hits << _GROUP_BITS
+        found = guess if ids is None else ids
         missed = np.flatnonzero(~hit)
         if len(missed):
-            found[missed] = self._spell(coder, at[missed], None if ids is None else ids[missed])
-        for table, place, entry in ((self.after_two, two, second), (self.after_one, one, first)):
-            sure = entry & 7
-            right = entry >> 3 == found
-            table[place] = np.where(right, (found << 3) | np.minimum(sure + 1, 7),
-                                    np.where(sure > 1, entry - sure + (sure >> 1), (found << 3) | 1))
+            rows, left, base = _numbers(self.starts.take(missed)), rest.take(missed), hits.take(missed)
+            if ids is None:
+                place = target.take(missed)
+                begins = ((rows * left.astype(np.int32)[:, None]) >> _BITS) + np.arange(_GROUPS, dtype=np.int32)
+                group = (begins <= ((place >> _GROUP_BITS) - base).astype(np.int32)[:, None]).view(np.uint64)
+                group = np.bitwise_count(group).sum(axis=1, dtype=np.int64) - 1
+            else:
+                spelled = ids.take(missed)
+                group = shared.group.take(spelled)
+            entry = 16 * np.arange(len(missed)) + group
+            flat = rows.ravel()
+            begin = group + (flat.take(entry) * left >> _BITS)
+            end = np.where(group < 15, group + 1 + (flat.take(entry + 1, mode="clip") * left >> _BITS), left + _GROUPS)
+            begin, part = (begin + base) << _GROUP_BITS, end - begin
+            if ids is None:
+                spelled = shared.ids.take(group * _GROUP_TOTAL + (place - begin) // part, mode="clip")
+                found[missed] = spelled
+            start[missed] = begin + part * shared.start.take(spelled)
+            size[missed] = part * shared.size.take(spelled)
+            self.starts[missed] = (rows + ((_numbers(_SEEN.take(group)) - rows) >> _RATE)).view(_ROW).ravel()
+        coder.code(n, start, size)
+
+        # Each order's weight follows the probability it gave to what came.
+        came = hit.astype(np.float32)
+        wrong = np.float32(1) - came
+        for k, chance in enumerate(chances):
+            moved = came - chance
+            weight[k] *= np.abs(wrong - chance)
+            weight[k] += np.float32(0.002)
+            moved *= np.float32(0.06)
+            moved += chance
+            self.trust[k][places[k] if k < 2 else slice(0, n)] = moved
+        weight /= weight[0] + weight[1] + weight[2]
         self.before[:n] = last
         self.last[:n] = found
         return found
 
-    def _spell(self, coder: _Encoder | _Decoder, at: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        known = self.frequencies
-        starts = _numbers(self.starts.take(at))
-        if ids is None:
-            below = np.bitwise_count((starts <= coder.target(at).astype(np.int16)[:, None]).view(np.uint64))
-            group = below[:, 0].astype(np.int32) + below[:, 1] - 1
-        else:
-            group = known.group.take(ids)
-        place = 16 * np.arange(len(at)) + group
-        start = starts.ravel().take(place).astype(np.int32)
-        stop = np.where(group < 15, starts.ravel().take(place + 1, mode="clip").astype(np.int32), _TOTAL)
-        coder.code(at, start, stop - start)
-        self.starts[at] = (starts + ((_numbers(_SEEN.take(group)) - starts) >> _RATE)).view(_ROW).ravel()
-        if ids is None:
-            ids = known.ids.take(group * _TOTAL + coder.target(at))
-        coder.code(at, known.start.take(ids), known.size.take(ids))
-        return ids
-
 
 def _lengths(total: int) -> np.ndarray:
     return np.minimum(BLOCK_IDS, total - np.arange(0, total, BLOCK_IDS))
@@ -212,42 +254,42 @@ def checksums(ids: np.ndarray) -> np.ndarray:
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The coded words of all blocks of ``ids``, the number in each block, and
-    the count of each id that decoding needs too."""
+    what :func:`learn` found, which decoding needs too."""
     if len(ids) and not 0 <= int(ids.min()) <= int(ids.max()) < 1 << 16:
         raise ValueError("token ids must be below 65,536")
     words, counts = [np.empty(0, "<u2")], [np.empty(0, np.int64)]
-    known = np.bincount(ids)
-    frequencies = Frequencies(known)
+    learned = learn(ids)
+    shared = Shared(learned)
     for first in range(0, len(ids), BLOCK_IDS * LANES):
         part = ids[first:first + BLOCK_IDS * LANES].astype(np.int32)
         lengths = _lengths(len(part))
-        coder, models = _Encoder(len(lengths)), _Models(len(lengths), frequencies)
+        coder, models = _Encoder(len(lengths)), _Models(len(lengths), shared)
         table = np.zeros((len(lengths), BLOCK_IDS), np.int32)
         table.reshape(-1)[:len(part)] = part
         table = np.ascontiguousarray(table.T)
         for i in range(int(lengths[0])):
             n = int((lengths > i).sum())
-            models.step(coder, np.arange(n), table[i, :n])
+            models.step(coder, n, table[i, :n])
         packed, sizes = coder.finish()
         words.append(packed)
         counts.append(sizes)
-    return np.concatenate(words), np.concatenate(counts), known
+    return np.concatenate(words), np.concatenate(counts), learned
 
 
-def decode(words: np.ndarray, counts: np.ndarray, known: np.ndarray, total: int, sums: np.ndarray) -> np.ndarray:
+def decode(words: np.ndarray, counts: np.ndarray, learned: np.ndarray, total: int, sums: np.ndarray) -> np.ndarray:
     """The ``total`` ids that :func:`encode` coded, given what it returned
-    (``known`` is the count of each id) and their ``sums``. Raises ValueError if a
+    and their ``sums``. Raises ValueError if a
     block does not match its checksum."""
     out, at = [np.empty(0, np.int32)], np.cumsum([0, *counts])
-    frequencies = Frequencies(known)
+    shared = Shared(learned)
     for first in range(0, len(counts), LANES):
         last = min(first + LANES, len(counts))
         lengths = _lengths(total)[first:last]
         coder = _Decoder(words[at[first]:at[last]], np.asarray(counts[first:last], np.int64))
-        models, table = _Models(len(lengths), frequencies), np.zeros((BLOCK_IDS, len(lengths)), np.int32)
+        models, table = _Models(len(lengths), shared), np.zeros((BLOCK_IDS, len(lengths)), np.int32)
         for i in range(int(lengths[0])):
             n = int((lengths > i).sum())
-            table[i, :n] = models.step(coder, np.arange(n), None)
+            table[i, :n] = models.step(coder, n, None)
         out.append(np.ascontiguousarray(table.T).reshape(-1)[:int(lengths.sum())])
     ids = np.concatenate(out)
     bad = np.flatnonzero(checksums(ids) != sums)

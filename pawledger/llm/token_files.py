@@ -1,8 +1,8 @@
 """Documents as token ids in compressed files.
 
 A file holds segments, and a segment holds whole documents: a list of their
-ids and lengths, how often each token id occurs, and the token ids, coded in
-blocks that are checked and decoded on their own. Files follow each other in the order of document ids.
+ids and lengths, what the coder learned from all its token ids, and these ids,
+coded in blocks that are checked and decoded on their own. Files follow each other in the order of document ids.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from pawledger.sources.storage import materialize
 
 # A segment ends with the document that fills it.
 SEGMENT_IDS = token_coder.BLOCK_IDS * token_coder.LANES
-# Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
+# After so many new words a worker forgets those it has not met since as many before.
+CACHED_WORDS = 250_000
+# Words encoded together.
+JOINED_WORDS = 200
 # Texts split into words together.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 
 FILE_SCHEMA = "first long, file string, segment int, offset long, length long, n_ids long"
 
@@ -39,20 +42,36 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Marks that the tokenizer always separates from a letter before them,
+        # so that "end." and "end," need no ids of their own.
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.marks = "".join(m for m in ".,;:!?" if split is not None and len(split.pre_tokenize_str(f"a{m}")) == 2)
+        # Where normalizing and splitting only turn ASCII letters into lower
+        # case, words of these need the tokenizer's model alone.
+        self.model_only = None
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not any(t.content.isalpha() for t in added) and normal is not None and split is not None and normal.normalize_str(f"{ascii_uppercase} {ascii_lowercase}") == (
+                f"{ascii_lowercase} {ascii_lowercase}") and split.pre_tokenize_str(ascii_lowercase) == [(ascii_lowercase, (0, 26))]:
+            self.model_only = Tokenizer.from_str(definition)
+            self.model_only.normalizer, self.model_only.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number for each text."""
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.replace_substring(texts, "\n", " ")
+        if self.marks:
+            texts = pc.replace_substring_regex(texts, rf"(\pL)([{self.marks}]+)( |$)", r"\1 \2\3")
+        words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, distinct
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint16).tobytes()
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        unseen = [w for w in distinct if w not in self.known]
+        self.known.update((w, self.older[w]) for w in unseen if w in self.older)
+        self._learn([w for w in unseen if w not in self.older])
         of_word = [self.known[w] for w in distinct]
         lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 2
         pool, begin = np.frombuffer(b"".join(of_word), np.uint16), np.cumsum(lengths) - lengths
@@ -64,6 +83,34 @@ class WordTokenizer:
         upto = np.concatenate([[0], ends])[last_word]
         return ids, np.diff(upto, prepend=0)
 
+    def _learn(self, words: list[str]) -> None:
+        """Finds the ids of new words."""
+        simple = [w for w in words if w.isascii() and w.isalpha()] if self.model_only else []
+        if simple:
+            lower = [w.lower() for w in simple]
+            found = self._joined(self.model_only, list(dict.fromkeys(lower)))
+            self.known.update((w, found[k]) for w, k in zip(simple, lower) if k in found)
+            words = [w for w in words if w not in self.known]
+        self.known.update(self._joined(self.tokenizer, [w for w in words if w.isalpha()]))
+        words = [w for w in words if w not in self.known]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, np.uint16).tobytes()
+
+    @staticmethod
+    def _joined(tokenizer, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters, encoded many at once, which takes less
+        time. Leaves out groups with words that the tokenizer splits."""
+        ids: dict[str, bytes] = {}
+        for first in range(0, len(words), JOINED_WORDS):
+            group = words[first:first + JOINED_WORDS]
+            found = tokenizer.encode_batch([" ".join(group)], add_special_tokens=False)[0]
+            word_of = found.word_ids
+            sizes = [] if None in word_of else np.bincount(np.array(word_of, np.int64))
+            if len(sizes) == len(group):
+                data, ends = np.array(found.ids, np.uint16).tobytes(), (2 * np.cumsum(sizes)).tolist()
+                ids.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        return ids
+
 
 _WORKER: dict[int, WordTokenizer] = {}
 
@@ -78,16 +125,16 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def _segment(docs: list[tuple[int | None, int]], ids: np.ndarray) -> bytes:
-    words, counts, known = token_coder.encode(ids)
-    parts = [zlib.compress(json.dumps(docs).encode()), zlib.compress(known.astype("<u4").tobytes()), counts.astype("<u4").tobytes(), token_coder.checksums(ids).tobytes(), words.tobytes()]
+    words, counts, learned = token_coder.encode(ids)
+    parts = [zlib.compress(json.dumps(docs).encode()), zlib.compress(learned.astype("<u4").tobytes()), counts.astype("<u4").tobytes(), token_coder.checksums(ids).tobytes(), words.tobytes()]
     return np.array([len(ids), *map(len, parts)], "<u8").tobytes() + b"".join(parts)
 
 
 def _read_segment(data: bytes) -> tuple[list[tuple[int | None, int]], np.ndarray]:
     total, *sizes = np.frombuffer(data, "<u8", 6)
     ends = 48 + np.cumsum([0, *sizes]).astype(int)
-    docs, known, counts, sums, words = (data[a:b] for a, b in zip(ends, ends[1:]))
-    ids = token_coder.decode(np.frombuffer(words, "<u2"), np.frombuffer(counts, "<u4"), np.frombuffer(zlib.decompress(known), "<u4"),
+    docs, learned, counts, sums, words = (data[a:b] for a, b in zip(ends, ends[1:]))
+    ids = token_coder.decode(np.frombuffer(words, "<u2"), np.frombuffer(counts, "<u4"), np.frombuffer(zlib.decompress(learned), "<u4"),
                              int(total), np.frombuffer(sums, "<u4"))
     return [tuple(d) for d in json.loads(zlib.decompress(docs))], ids
 

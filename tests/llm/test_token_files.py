@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from pawledger.llm import token_coder, token_files
 
@@ -34,6 +35,27 @@ def test_repetition_is_cheap_and_damage_is_found():
         token_coder.encode(np.array([1 << 16]))
 
 
+def test_blocks_know_what_follows_elsewhere():
+    # No id comes twice within a block.
+    ids = np.array(list(range(3000)) * 10, np.int32)
+    words, _, _ = token_coder.encode(ids)
+    assert len(words) * 16 < 2 * len(ids)
+
+
+def test_words_are_encoded_once_whatever_mark_follows():
+    text = "End end. end, Énd éND! it's 'end' a?! x.y e\u0301. =\u0338 <|endoftext|>. end"
+    plain = Tokenizer.from_file(FILE)
+    for whole in (False, True):
+        if whole:
+            plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        words = token_files.WordTokenizer(plain.to_str())
+        ids, lengths = words.encode(pa.array([text, "", "end."]))
+        want = [plain.encode(t, add_special_tokens=False).ids for t in (text, "", "end.")]
+        assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(w) for w in want]
+        # A tokenizer that keeps marks at their words gets them whole.
+        assert ("end." in words.known) == whole
+
+
 def test_files_hold_the_ids_of_whole_texts(spark, monkeypatch):
     texts = [None, "", " \n ", "It's the  END.\nOf\tall, isn't it?", "ΣΑΣ ΟΔΟΣ. É é ́x", "<|endoftext|> a<|endoftext|>b",
              "a b\x1cc\x85d", "日本語 テキスト 12345", "word " * 30_000, "same", "same"]
