@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +84,9 @@ def token_file_contents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from the files."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     segments = token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer_file, end_id=2)
-
-    @F.pandas_udf("long")
-    def crc32_of_ids(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: zlib.crc32(i.astype("<u4").tobytes()))
-
-    found = token_files.read_token_files(segments)
-    return found.select(F.col("doc").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"),
-                        crc32_of_ids("ids").alias("ids_crc32"))
+    found = token_files.read_token_files(segments, packed=True)
+    return found.select(F.col("doc").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
 
 
 # Which web pages the corpus takes: host, folder of the path, and verdict.

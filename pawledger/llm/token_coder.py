@@ -38,6 +38,13 @@ _ROW = np.dtype("V32")
 _SEEN = np.array([[i if i <= s else _TOTAL - 16 + i for i in range(16)] for s in range(16)], np.int16).view(_ROW).ravel()
 
 
+def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a // b`` for whole numbers of up to 49 bits with quotients of up to 30
+    and divisors of up to 19 bits, which floats divide exactly enough to cut
+    off the rest, and much faster."""
+    return (a.astype(np.float64) / b).astype(np.int64)
+
+
 def _numbers(rows: np.ndarray) -> np.ndarray:
     return rows.view(np.int16).reshape(-1, 16)
 
@@ -93,8 +100,8 @@ class _Decoder:
     def target(self, n: int) -> np.ndarray:
         """The place of the next id of the first ``n`` blocks among all parts."""
         # Only damage leaves a range of nothing.
-        found = self.value[:n] // np.maximum(self.range[:n] >> np.uint64(_BITS + _GROUP_BITS), np.uint64(1))
-        return np.minimum(found, np.uint64(_TOTAL * _GROUP_TOTAL - 1)).view(np.int64)
+        found = _quotient(self.value[:n].view(np.int64), np.maximum(self.range[:n].view(np.int64) >> (_BITS + _GROUP_BITS), 1))
+        return np.clip(found, 0, _TOTAL * _GROUP_TOTAL - 1)
 
     def code(self, n: int, start: np.ndarray, size: np.ndarray) -> None:
         value, width = self.value[:n], self.range[:n]
@@ -179,6 +186,7 @@ class _Models:
         self.starts = np.tile(shared.groups, lanes).view(_ROW)
         self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
         self.lane = np.arange(lanes)
+        self.row = _GROUPS * self.lane
 
     def step(self, coder: _Encoder | _Decoder, n: int, ids: np.ndarray | None) -> np.ndarray:
         """Codes one id for each of the first ``n`` blocks; returns the ids."""
@@ -205,21 +213,23 @@ class _Models:
         missed = np.flatnonzero(~hit)
         if len(missed):
             rows, left, base = _numbers(self.starts.take(missed)), rest.take(missed), hits.take(missed)
+            flat, row = rows.ravel(), self.row[:len(missed)]
             if ids is None:
                 place = target.take(missed)
-                begins = ((rows * left.astype(np.int32)[:, None]) >> _BITS) + np.arange(_GROUPS, dtype=np.int32)
-                group = (begins <= ((place >> _GROUP_BITS) - base).astype(np.int32)[:, None]).view(np.uint64)
-                group = np.bitwise_count(group).sum(axis=1, dtype=np.int64) - 1
+                inside, group = (place >> _GROUP_BITS) - base, np.zeros(len(missed), np.int64)
+                # The last group that begins at or before the place.
+                for step in (8, 4, 2, 1):
+                    later = group + step
+                    group += step * (later + (flat.take(row + later) * left >> _BITS) <= inside)
             else:
                 spelled = ids.take(missed)
                 group = shared.group.take(spelled)
-            entry = 16 * np.arange(len(missed)) + group
-            flat = rows.ravel()
+            entry = row + group
             begin = group + (flat.take(entry) * left >> _BITS)
             end = np.where(group < 15, group + 1 + (flat.take(entry + 1, mode="clip") * left >> _BITS), left + _GROUPS)
             begin, part = (begin + base) << _GROUP_BITS, end - begin
             if ids is None:
-                spelled = shared.ids.take(group * _GROUP_TOTAL + (place - begin) // part, mode="clip")
+                spelled = shared.ids.take(group * _GROUP_TOTAL + _quotient(place - begin, part), mode="clip")
                 found[missed] = spelled
             start[missed] = begin + part * shared.start.take(spelled)
             size[missed] = part * shared.size.take(spelled)
@@ -268,7 +278,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         table.reshape(-1)[:len(part)] = part
         table = np.ascontiguousarray(table.T)
         for i in range(int(lengths[0])):
-            n = int((lengths > i).sum())
+            n = len(lengths) - int(i >= lengths[-1])
             models.step(coder, n, table[i, :n])
         packed, sizes = coder.finish()
         words.append(packed)
@@ -288,7 +298,7 @@ def decode(words: np.ndarray, counts: np.ndarray, learned: np.ndarray, total: in
         coder = _Decoder(words[at[first]:at[last]], np.asarray(counts[first:last], np.int64))
         models, table = _Models(len(lengths), shared), np.zeros((BLOCK_IDS, len(lengths)), np.int32)
         for i in range(int(lengths[0])):
-            n = int((lengths > i).sum())
+            n = len(lengths) - int(i >= lengths[-1])
             table[i, :n] = models.step(coder, n, None)
         out.append(np.ascontiguousarray(table.T).reshape(-1)[:int(lengths.sum())])
     ids = np.concatenate(out)

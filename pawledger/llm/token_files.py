@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,50 @@ from pawledger.sources.storage import materialize
 
 # A segment ends with the document that fills it.
 SEGMENT_IDS = token_coder.BLOCK_IDS * token_coder.LANES
-# After so many new words a worker forgets those it has not met since as many before.
-CACHED_WORDS = 250_000
+# A worker that would know more words than this forgets all that its present texts lack.
+CACHED_WORDS = 500_000
 # Words encoded together.
 JOINED_WORDS = 200
 # Texts split into words together.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 23
 
 FILE_SCHEMA = "first long, file string, segment int, offset long, length long, n_ids long"
 
 
+class KnownWords:
+    """Distinct words and their ids in a few arrays, which take a small part
+    of the memory of as many strings."""
+
+    def __init__(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids, self.begin, self.size = np.empty(0, np.uint16), np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def __contains__(self, word: str) -> bool:
+        return pc.index(self.words, word).as_py() >= 0
+
+    def add(self, words: pa.Array, ids: np.ndarray, size: np.ndarray) -> None:
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate([self.ids, ids])
+        self.begin, self.size = np.append(self.begin, begin.astype(np.int32)), np.append(self.size, size.astype(np.int32))
+
+    def ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places, and where each word's end."""
+        size = self.size[places]
+        ends = np.cumsum(size, dtype=np.int64)
+        at = np.repeat(self.begin[places] - ends + size, size)
+        at += np.arange(len(at))
+        return self.ids[at], ends
+
+    def only(self, places: np.ndarray) -> KnownWords:
+        kept = KnownWords()
+        kept.add(self.words.take(pa.array(places)), self.ids_of(places)[0], self.size[places])
+        return kept
+
+
 class WordTokenizer:
     """Encodes texts word by word with the tokenizers library, each distinct
     word once. This gives the ids of the whole text for every tokenizer that
@@ -44,72 +79,78 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = KnownWords()
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Marks that the tokenizer always separates from a letter before them,
         # so that "end." and "end," need no ids of their own.
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.marks = "".join(m for m in ".,;:!?" if split is not None and len(split.pre_tokenize_str(f"a{m}")) == 2)
+        self.marks = "".join(m for m in punctuation if split is not None and len(split.pre_tokenize_str(f"a{m}")) == 2
+                             and not any(m in t for t in added))
         # Where normalizing and splitting only turn ASCII letters into lower
         # case, words of these need the tokenizer's model alone.
         self.model_only = None
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if not any(t.content.isalpha() for t in added) and normal is not None and split is not None and normal.normalize_str(f"{ascii_uppercase} {ascii_lowercase}") == (
+        if not any(t.isalpha() for t in added) and normal is not None and split is not None and normal.normalize_str(f"{ascii_uppercase} {ascii_lowercase}") == (
                 f"{ascii_lowercase} {ascii_lowercase}") and split.pre_tokenize_str(ascii_lowercase) == [(ascii_lowercase, (0, 26))]:
-            self.model_only = Tokenizer.from_str(definition)
-            self.model_only.normalizer, self.model_only.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+            self.model_only = Tokenizer(self.tokenizer.model)
+            self.model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number for each text."""
         texts = pc.replace_substring(texts, "\n", " ")
         if self.marks:
-            texts = pc.replace_substring_regex(texts, rf"(\pL)([{self.marks}]+)( |$)", r"\1 \2\3")
+            texts = pc.replace_substring_regex(texts, rf"(\pL)([{re.escape(self.marks)}]+)( |$)", r"\1 \2\3")
         words = pc.split_pattern(texts, " ")
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        unseen = [w for w in distinct if w not in self.known]
-        self.known.update((w, self.older[w]) for w in unseen if w in self.older)
-        self._learn([w for w in unseen if w not in self.older])
-        of_word = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 2
-        pool, begin = np.frombuffer(b"".join(of_word), np.uint16), np.cumsum(lengths) - lengths
-        order = coded.indices.to_numpy()
-        size = lengths[order]
-        ends = np.cumsum(size)
-        ids = pool[np.repeat(begin[order] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
         last_word = np.cumsum(pc.list_value_length(words).to_numpy())
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary
+        if self.model_only:
+            distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
+        distinct = distinct.dictionary_encode()
+        places = self._places(distinct.dictionary.cast(pa.string()))[distinct.indices.to_numpy()]
+        ids, ends = self.known.ids_of(places[coded.indices.to_numpy()])
         upto = np.concatenate([[0], ends])[last_word]
         return ids, np.diff(upto, prepend=0)
 
-    def _learn(self, words: list[str]) -> None:
-        """Finds the ids of new words."""
-        simple = [w for w in words if w.isascii() and w.isalpha()] if self.model_only else []
-        if simple:
-            lower = [w.lower() for w in simple]
-            found = self._joined(self.model_only, list(dict.fromkeys(lower)))
-            self.known.update((w, found[k]) for w, k in zip(simple, lower) if k in found)
-            words = [w for w in words if w not in self.known]
-        self.known.update(self._joined(self.tokenizer, [w for w in words if w.isalpha()]))
-        words = [w for w in words if w not in self.known]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint16).tobytes()
-
-    @staticmethod
-    def _joined(tokenizer, words: list[str]) -> dict[str, bytes]:
-        """The ids of words of letters, encoded many at once, which takes less
-        time. Leaves out groups with words that the tokenizer splits."""
-        ids: dict[str, bytes] = {}
-        for first in range(0, len(words), JOINED_WORDS):
-            group = words[first:first + JOINED_WORDS]
-            found = tokenizer.encode_batch([" ".join(group)], add_special_tokens=False)[0]
-            word_of = found.word_ids
-            sizes = [] if None in word_of else np.bincount(np.array(word_of, np.int64))
-            if len(sizes) == len(group):
-                data, ends = np.array(found.ids, np.uint16).tobytes(), (2 * np.cumsum(sizes)).tolist()
-                ids.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
-        return ids
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is among the known ones."""
+        found = pc.index_in(words, value_set=self.known.words)
+        places, new = found.fill_null(-1).to_numpy().copy(), found.is_null()
+        unseen = np.flatnonzero(new.to_numpy(zero_copy_only=False))
+        if len(self.known) + len(unseen) > CACHED_WORDS:
+            seen = np.flatnonzero(places >= 0)
+            self.known = self.known.only(places[seen])
+            places[seen] = np.arange(len(seen))
+        words = words.filter(new)
+        simple = pc.ascii_is_alpha(words) if self.model_only else pa.array(np.zeros(len(words), bool))
+        letters = pc.and_not(pc.utf8_is_alpha(words), simple)
+        for kind, tokenizer, joined in ((simple, self.model_only, JOINED_WORDS), (letters, self.tokenizer, JOINED_WORDS),
+                                        (pc.invert(pc.or_(simple, letters)), self.tokenizer, 0)):
+            here = np.flatnonzero(kind.to_numpy(zero_copy_only=False))
+            if len(here):
+                places[unseen[here]] = len(self.known) + np.arange(len(here))
+                some = words.filter(kind)
+                self.known.add(some, *self._learn(tokenizer, some, joined))
+        return places
+
+    def _learn(self, tokenizer, words: pa.Array, joined: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new words, and their number for each. Words of letters
+        are encoded many at once, which takes less time, except in groups with
+        words that the tokenizer splits."""
+        ids, sizes = [], []
+        for first in range(0, len(words), joined or 1000):
+            group = words[first:first + (joined or 1000)].to_pylist()
+            if joined:
+                found = tokenizer.encode_batch([" ".join(group)], add_special_tokens=False)[0]
+                word_of = found.word_ids
+                size = [] if None in word_of else np.bincount(np.array(word_of, np.int64))
+                if len(size) == len(group):
+                    ids.append(np.array(found.ids, np.uint16))
+                    sizes.append(size)
+                    continue
+            each = [np.array(f.ids, np.uint16) for f in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+            ids += each
+            sizes.append(np.fromiter(map(len, each), np.int64, len(each)))
+        return np.concatenate(ids), np.concatenate(sizes)
 
 
 _WORKER: dict[int, WordTokenizer] = {}
@@ -202,9 +243,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, text: s
     return segments.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
 
-def read_token_files(segments: DataFrame) -> DataFrame:
+def read_token_files(segments: DataFrame, packed: bool = False) -> DataFrame:
     """``(doc, start, ids)`` for every document of the given segments, decoded
-    from the files. A block that does not match its checksum stops the job."""
+    from the files. A block that does not match its checksum stops the job.
+
+    ``packed`` gives a document's ids as little-endian 32-bit integers in one
+    binary value, which takes less time and memory than an array."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = RangeReader()
@@ -214,12 +258,16 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                 ends = np.cumsum([0, *(n for _, n in docs)])
                 for first in range(0, len(docs), 1000):
                     cut = ends[first:first + 1001]
-                    lists = pa.ListArray.from_arrays(pa.array(cut - cut[0], pa.int32()), pa.array(ids[cut[0]:cut[-1]], pa.int32()))
+                    here, begins = ids[cut[0]:cut[-1]].astype("<i4"), (cut - cut[0]).astype(np.int32)
+                    if packed:
+                        column = pa.Array.from_buffers(pa.binary(), len(cut) - 1, [None, pa.py_buffer(4 * begins), pa.py_buffer(here)])
+                    else:
+                        column = pa.ListArray.from_arrays(pa.array(begins), pa.array(here))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([d for d, _ in docs[first:first + 1000]], pa.int64()), pa.array(start + cut[:-1], pa.int64()), lists],
+                        [pa.array([d for d, _ in docs[first:first + 1000]], pa.int64()), pa.array(start + cut[:-1], pa.int64()), column],
                         ["doc", "start", "ids"])
         read.close()
 
     parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return segments.select("file", "offset", "length", "start").repartition(parts).mapInArrow(
-        run, "doc long, start long, ids array<int>")
+        run, f"doc long, start long, ids {'binary' if packed else 'array<int>'}")

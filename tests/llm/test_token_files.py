@@ -18,7 +18,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     [], [7], [65535, 0] * 5000, list(range(10_000)), [3] * 4097,
     # One id outweighs all others, of which there are as many as there can be.
     [0] * 1_000_000 + list(range(1 << 16))])
-def test_coder_round_trip(ids):
+def test_coder_starttrip(ids):
     ids = np.array(ids, np.int32)
     coded = token_coder.encode(ids)
     assert np.array_equal(token_coder.decode(*coded, len(ids), token_coder.checksums(ids)), ids)
@@ -56,6 +56,25 @@ def test_words_are_encoded_once_whatever_mark_follows():
         assert ("end." in words.known) == whole
 
 
+def test_few_words_stay_known(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 100)
+    plain = Tokenizer.from_file(FILE)
+    words = token_files.WordTokenizer(plain.to_str())
+    for start in "abcde":
+        # Made-up words, of which the next texts share the first twenty.
+        text = " ".join([f"the{c}" for c in "abcdefghijklmnopqrst"] + [f"{start}{c}{end}" for c in "abcdefghijklmnopqrst" for end in ("X", "é", "7")])
+        ids, lengths = words.encode(pa.array([text, text[:50]]))
+        assert ids.tolist() == sum((plain.encode(t, add_special_tokens=False).ids for t in (text, text[:50])), [])
+        assert 80 <= len(words.known) <= 100
+
+
+def test_packed_ids_are_the_same(spark):
+    docs = spark.createDataFrame([(2, "It's the end."), (1, None), (3, "of it " * 3000)], "doc_id long, text string")
+    segments = token_files.write_token_files(docs, FILE, 2)
+    whole = {r.doc: np.array(r.ids, "<u4").tobytes() for r in token_files.read_token_files(segments).collect()}
+    assert {r.doc: bytes(r.ids) for r in token_files.read_token_files(segments, packed=True).collect()} == whole
+
+
 def test_files_hold_the_ids_of_whole_texts(spark, monkeypatch):
     texts = [None, "", " \n ", "It's the  END.\nOf\tall, isn't it?", "ΣΑΣ ΟΔΟΣ. É é ́x", "<|endoftext|> a<|endoftext|>b",
              "a b\x1cc\x85d", "日本語 テキスト 12345", "word " * 30_000, "same", "same"]
